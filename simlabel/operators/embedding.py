@@ -95,3 +95,41 @@ def attach_features(
 ) -> DataFrame:
     """Join per-sentence feature columns back to every row by the sentence key."""
     return rows.join(features.select(key_col, *cols), key_col, "left")
+
+
+def word_lookup(
+    rows: DataFrame,
+    word_vectors: DataFrame,
+    sentence_col: str = "sentence",
+    key_col: str = "sid",
+    dim: int = 16,
+    tokenizer: Callable[[Column], Column] = word_tokens,
+    stop_words=ENGLISH_STOP_WORDS,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+) -> DataFrame:
+    """Per distinct sentence: ``n_words``, ``n_known`` and the ``unknown`` words in text order.
+
+    A word is known when the vector table holds exactly that string with a usable vector.
+    """
+    base = rows.select(key_col, sentence_col).dropDuplicates([key_col]).withColumn(
+        "words", sentence_words(sentence_col, tokenizer, stop_words)
+    )
+    vocab = broadcast_if_small(
+        usable_word_vectors(word_vectors, dim).select("word", F.lit(True).alias("_known")), max_broadcast_words
+    )
+    exploded = base.select(key_col, F.posexplode_outer("words").alias("pos", "word"))
+    per_key = (
+        exploded.join(vocab, "word", "left")
+        .groupBy(key_col)
+        .agg(
+            F.count("word").alias("n_words"),
+            F.count("_known").alias("n_known"),
+            F.collect_list(F.when(F.col("word").isNotNull() & F.col("_known").isNull(), F.struct("pos", "word"))).alias(
+                "_unknown"
+            ),
+        )
+    )
+    unknown = F.transform(F.array_sort("_unknown"), lambda x: x["word"])
+    return base.select(key_col, sentence_col).join(
+        per_key.select(key_col, "n_words", "n_known", unknown.alias("unknown")), key_col, "inner"
+    )

@@ -191,3 +191,24 @@ def class_confusability(centroids: DataFrame, classes: Sequence[ClassCentroid])
     return centroids.select(
         F.col("label").alias("label_a"), F.col("category").alias("category_a"), F.explode(others).alias("_p")
     ).select("label_a", "_p.label_b", "category_a", "_p.category_b", "_p.cosine")
+
+
+def fit_group_centroids(df: DataFrame, group_col: str, unit_col: str, dim: int) -> DataFrame:
+    """Per non-NULL group value: ``n`` rows and the plain mean ``centroid`` of their unit vectors."""
+    sums = (
+        df.where(F.col(group_col).isNotNull())
+        .groupBy(group_col)
+        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(unit_col)[j]).alias(f"_sum{j}") for j in range(dim)])
+    )
+    centroid = F.array(*[F.col(f"_sum{j}") / F.col("n").cast("double") for j in range(dim)])
+    return sums.select(group_col, "n", centroid.alias("centroid"))
+
+
+def collect_classes(centroids: DataFrame, label_col: str, category_col: str | None, max_classes: int) -> list[ClassCentroid]:
+    """Bring a fitted centroid table (one row per class) to the driver, after checking its size."""
+    n = centroids.count()
+    if n > max_classes:
+        raise ValueError(f"{n} classes exceed max_classes={max_classes}")
+    cat = F.col(category_col) if category_col else F.lit(None).cast("string")
+    rows = centroids.select(F.col(label_col).alias("l"), cat.alias("c"), "centroid").orderBy("l").collect()
+    return [ClassCentroid(r["l"], r["c"], tuple(r["centroid"])) for r in rows]

@@ -228,7 +228,7 @@ def train_report_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip-gram vectors trained on the keyed training side's words, saved as a table."""
     rows = labelled_reports(spark, data_dir)
     train = rows.where((F.col("side") == TRAIN) & F.col("category").isNotNull())
-    return fit_trained_vectors(train, new_work_dir(spark, "word_vectors"), dim=DIM, seed=SEED, num_partitions=1)
+    return fit_trained_vectors(train, new_work_dir(spark, "word_vectors"), dim=DIM, seed=SEED)
 
 
 # ---- labels and the model ---------------------------------------------------------------------
@@ -285,7 +285,7 @@ def classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_reports_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct test sentence, with word vectors trained on the training side."""
-    holdout = run_trained_holdout(labelled_reports(spark, data_dir), dim=DIM, seed=SEED, num_partitions=1)
+    holdout = run_trained_holdout(labelled_reports(spark, data_dir), dim=DIM, seed=SEED)
     return holdout.predictions.select("sentence", "prediction", "predicted_category", "score")
 
 

@@ -50,3 +50,16 @@ def read_csv_corpus(spark: SparkSession, path: str, **options: str) -> DataFrame
     keyword options are passed through to the CSV reader.
     """
     return spark.read.options(**{**READ_OPTIONS, **options}).csv(path)
+
+
+def load_labelled_csv(
+    spark: SparkSession, path: str, text_col: str = "descript", category_col: str = "category", **options: str
+) -> DataFrame:
+    """Read a labelled CSV export: ``sentence`` = lower-cased text, ``category`` unchanged.
+
+    Columns are found by header name; all others are ignored.
+    """
+    from pyspark.sql import functions as F
+
+    df = read_csv_corpus(spark, path, **options)
+    return df.select(F.lower(F.col(text_col)).alias("sentence"), F.col(category_col).alias("category"))
