@@ -37,8 +37,8 @@ def sentence_words(
     return drop_stop_words(tokenizer(s), stop_words)
 
 
-def sentence_features(
-    rows: DataFrame,
+def sentence_vectors(
+    sentences: DataFrame,
     word_vectors: DataFrame,
     sentence_col: str = "sentence",
     key_col: str = "sid",
@@ -48,28 +48,25 @@ def sentence_features(
     vectors_checked: bool = False,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
-    """One row per distinct sentence of ``rows``: key, sentence, words, counts, embedding, unit.
+    """Per distinct sentence key: ``n_words``, ``n_known``, ``embedding`` and ``unit``.
 
     ``embedding`` is the sum of the known words' vectors divided by the number of words,
     unknown words included; a sentence with no word or no known word (NULL text too)
     gets ``dim`` zeros.  ``unit`` is the embedding at unit length, zero staying zero.
-    ``n_words`` and ``n_known`` count the words and the known ones, repeats included.
 
-    Plan: one shuffle de-duplicates sentences by key; words are exploded under that key,
-    looked up in the vector table (broadcast when its size allows) and summed per key
-    without a second shuffle, because the exploded rows keep the key's partitioning.
+    Plan: (key, text) pairs are de-duplicated with a hash aggregate; each distinct text
+    is tokenized once and its words are exploded under the 32-character key only, looked
+    up in the vector table (broadcast when its size allows) and summed per key.  The
+    partial sums collapse map-side, so the one shuffle after the lookup moves one small
+    row per distinct sentence.
     """
-    base = rows.select(sentence_col)
-    if key_col not in rows.columns:
-        base = base.withColumn(key_col, sentence_key(sentence_col))
-    else:
-        base = rows.select(key_col, sentence_col)
-    base = base.dropDuplicates([key_col]).withColumn(
-        "words", sentence_words(sentence_col, tokenizer, stop_words)
-    )
+    keyed = sentences if key_col in sentences.columns else sentences.withColumn(key_col, sentence_key(sentence_col))
+    distinct = keyed.select(key_col, sentence_col).distinct()
     vectors = word_vectors if vectors_checked else usable_word_vectors(word_vectors, dim)
     vectors = broadcast_if_small(vectors.select("word", "vector"), max_broadcast_words)
-    exploded = base.select(key_col, F.explode_outer("words").alias("word"))
+    exploded = distinct.select(
+        key_col, F.explode_outer(sentence_words(sentence_col, tokenizer, stop_words)).alias("word")
+    )
     sums = (
         exploded.join(vectors, "word", "left")
         .groupBy(key_col)
@@ -81,13 +78,36 @@ def sentence_features(
     )
     divisor = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     embedding = F.array(*[F.coalesce(F.col(f"_sum{j}"), F.lit(0.0)) / divisor for j in range(dim)])
-    features = sums.select(
+    return sums.select(
         key_col,
         "n_words",
         "n_known",
         F.when(F.col("n_known") > 0, embedding).otherwise(zeros(dim)).alias("embedding"),
     ).withColumn("unit", scale_to_unit("embedding"))
-    return base.join(features, key_col, "inner")
+
+
+def sentence_features(
+    rows: DataFrame,
+    word_vectors: DataFrame,
+    sentence_col: str = "sentence",
+    key_col: str = "sid",
+    dim: int = 16,
+    tokenizer: Callable[[Column], Column] = word_tokens,
+    stop_words=ENGLISH_STOP_WORDS,
+    vectors_checked: bool = False,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+) -> DataFrame:
+    """One row per distinct sentence: key, sentence, words, counts, embedding and unit.
+
+    Like :func:`sentence_vectors`, with the sentence text and its word list attached.
+    """
+    keyed = rows if key_col in rows.columns else rows.withColumn(key_col, sentence_key(sentence_col))
+    distinct = keyed.select(key_col, sentence_col).distinct()
+    vectors = sentence_vectors(
+        distinct, word_vectors, sentence_col, key_col, dim, tokenizer, stop_words, vectors_checked, max_broadcast_words
+    )
+    texts = distinct.withColumn("words", sentence_words(sentence_col, tokenizer, stop_words))
+    return texts.join(vectors, key_col, "inner")
 
 
 def attach_features(

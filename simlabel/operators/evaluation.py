@@ -31,13 +31,16 @@ def scored_counts(
     by: Sequence[str] = (),
     key_col: str = "sid",
     label_col: str = "label",
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Confusion counts ``(*by, label, prediction, n)`` of labelled rows.
 
     Rows are counted per (key, label, *by) before the join, so repeated texts are
-    combined map-side and the join sees one row per distinct combination.
+    combined map-side and the join sees one row per distinct combination.  Rows that
+    are already counted carry their count in ``weight_col``.
     """
-    counts = rows.groupBy(key_col, label_col, *by).agg(F.count(F.lit(1)).alias("_rows"))
+    weight = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    counts = rows.groupBy(key_col, label_col, *by).agg(weight.alias("_rows"))
     joined = counts.join(predictions.select(key_col, "prediction"), key_col, "left")
     return joined.groupBy(*by, F.col(label_col).alias("label"), "prediction").agg(
         F.sum("_rows").cast("bigint").alias("n")
@@ -74,19 +77,18 @@ def accuracy(confusion: DataFrame) -> DataFrame:
 
 
 def _label_totals(confusion: DataFrame) -> DataFrame:
-    """Per label: support (true rows), predicted rows and true positives."""
-    as_true = confusion.select(
-        "label", F.col("n").alias("support"), F.lit(0).cast("bigint").alias("predicted"),
-        F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0).alias("tp"),
-    )
-    as_predicted = confusion.select(
-        F.col("prediction").alias("label"), F.lit(0).cast("bigint").alias("support"),
-        F.col("n").alias("predicted"), F.lit(0).cast("bigint").alias("tp"),
+    """Per label: support (true rows), predicted rows and true positives, in one pass."""
+    n = F.col("n").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    tp = F.when(F.col("label") == F.col("prediction"), n).otherwise(zero)
+    both = F.array(
+        F.struct(F.col("label").alias("l"), n.alias("support"), zero.alias("predicted"), tp.alias("tp")),
+        F.struct(F.col("prediction").alias("l"), zero.alias("support"), n.alias("predicted"), zero.alias("tp")),
     )
     return (
-        as_true.unionByName(as_predicted)
-        .where(F.col("label").isNotNull())
-        .groupBy("label")
+        confusion.select(F.inline(both))
+        .where(F.col("l").isNotNull())
+        .groupBy(F.col("l").alias("label"))
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("support", "predicted", "tp")])
     )
 

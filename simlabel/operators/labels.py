@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fit_label_index(train: DataFrame, category_col: str = "category") -> DataFrame:
+def fit_label_index(train: DataFrame, category_col: str = "category", weight_col: str | None = None) -> DataFrame:
     """One row per distinct non-NULL category: ``category, label, n``.
 
-    ``n`` counts training rows, repeats included; labels follow ``n`` descending, then
+    ``n`` counts training rows, repeats included (or sums ``weight_col`` when the rows
+    are already counted); labels follow ``n`` descending, then
     the category text in code-point order.  Categories are compared exactly, so case and
     trailing spaces make different classes.  The result has one row per class, so the
     final numbering runs over a small table.
@@ -17,7 +18,7 @@ def fit_label_index(train: DataFrame, category_col: str = "category") -> DataFra
     counts = (
         train.where(F.col(category_col).isNotNull())
         .groupBy(F.col(category_col).alias("category"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg((F.sum(weight_col) if weight_col else F.count(F.lit(1))).cast("bigint").alias("n"))
     )
     order = Window.orderBy(F.col("n").desc(), F.col("category").asc())
     return counts.select(

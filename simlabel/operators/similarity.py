@@ -34,32 +34,26 @@ class ClassCentroid:
 
 
 def fit_class_centroids(
-    train: DataFrame,
-    features: DataFrame,
+    counts: DataFrame,
+    vectors: DataFrame,
     index: DataFrame,
     dim: int = 16,
     key_col: str = "sid",
-    category_col: str = "category",
+    rows_col: str = "rows",
 ) -> DataFrame:
     """One row per label: ``label, category, n, centroid, norm``.
 
-    ``train`` holds one row per training row (repeats count) with the sentence key and
-    category; ``features`` holds the unit vector per sentence key.  Rows are first
-    counted per (sentence, category), so a text repeated in many rows is summed once
-    with its count as weight; zero vectors still count in ``n``.
+    ``counts`` holds training rows counted per (sentence key, category) in ``rows_col``,
+    so a text repeated in many rows is summed once with its count as weight; ``vectors``
+    holds the unit vector per sentence key.  Zero vectors still count in ``n``; the
+    centroid is the plain weighted mean, not re-normalised.
     """
-    counts = (
-        train.where(F.col(category_col).isNotNull())
-        .groupBy(key_col, F.col(category_col).alias("category"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    units = features.select(key_col, "unit")
     labels = F.broadcast(index.select("category", "label"))
-    weighted = counts.join(units, key_col, "left").join(labels, "category", "inner")
+    weighted = counts.join(vectors.select(key_col, "unit"), key_col, "left").join(labels, "category", "inner")
     unit = F.coalesce(F.col("unit"), zeros(dim))
     sums = weighted.groupBy("label", "category").agg(
-        F.sum("_rows").alias("n"),
-        *[F.sum(F.col("_rows") * unit[j]).alias(f"_sum{j}") for j in range(dim)],
+        F.sum(rows_col).alias("n"),
+        *[F.sum(F.col(rows_col) * unit[j]).alias(f"_sum{j}") for j in range(dim)],
     )
     centroid = F.array(*[F.col(f"_sum{j}") / F.col("n").cast("double") for j in range(dim)])
     return sums.select(

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from simlabel.functions.text import ENGLISH_STOP_WORDS, word_tokens
 from simlabel.operators.corpus import sentence_key
-from simlabel.operators.embedding import MAX_BROADCAST_WORDS, sentence_features
+from simlabel.operators.embedding import MAX_BROADCAST_WORDS, sentence_features, sentence_vectors
 from simlabel.operators.labels import apply_label_index, fit_label_index
-from simlabel.operators.similarity import ClassCentroid, best_of, class_scores, fit_class_centroids
+from simlabel.operators.similarity import (
+    ClassCentroid,
+    best_of,
+    class_scores,
+    collect_classes,
+    fit_class_centroids,
+)
 from simlabel.operators.word_vectors import usable_word_vectors
 from simlabel.session import new_work_dir
 
@@ -62,15 +68,24 @@ class ClassifierModel:
         """Add ``scores``: per class, the unit vector's dot product with the centroid."""
         return features.withColumn("scores", class_scores(unit_col, self.classes))
 
+    def sentence_scores(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
+        """Per distinct sentence: key, text, unit vector and ``scores`` against every class."""
+        keyed = with_sentence_key(rows, sentence_col, key_col)
+        distinct = keyed.select(key_col, sentence_col).distinct()
+        vectors = sentence_vectors(
+            distinct, self.word_vectors, sentence_col, key_col, self.dim, self.tokenizer, self.stop_words,
+            vectors_checked=True, max_broadcast_words=self.max_broadcast_words,
+        )
+        return self.scores(distinct.join(vectors.select(key_col, "unit"), key_col, "inner"))
+
     def predict(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
         """One row per distinct sentence: ``sid, sentence, prediction, predicted_category, score``.
 
         A tie (equal at 12 decimals) goes to the lowest label, so a sentence with no
         known word scores 0 everywhere and gets label 0.  Negative winners are kept.
         """
-        scored = self.scores(self.features(rows, sentence_col, key_col))
         best = best_of("scores")
-        return scored.select(
+        return self.sentence_scores(rows, sentence_col, key_col).select(
             key_col,
             sentence_col,
             best["label"].alias("prediction"),
@@ -111,28 +126,30 @@ def fit_classifier(
     spark: SparkSession = train.sparkSession
     model_dir = model_dir or new_work_dir(spark, "model")
     vectors = word_vectors if vectors_checked else usable_word_vectors(word_vectors, dim)
-    train = with_sentence_key(
-        train.select(sentence_col, category_col).where(F.col(category_col).isNotNull()), sentence_col
-    ).withColumnRenamed(category_col, "category")
+    keyed = with_sentence_key(
+        train.select(F.col(sentence_col).alias("sentence"), F.col(category_col).alias("category")).where(
+            F.col("category").isNotNull()
+        )
+    )
+    # The only pass over the training rows: counts per (text, category), kept as a table.
+    keyed.groupBy("sid", "sentence", "category").agg(F.count(F.lit(1)).alias("rows")).write.mode(
+        "errorifexists"
+    ).parquet(f"{model_dir}/sentence_counts")
+    counts = spark.read.parquet(f"{model_dir}/sentence_counts")
 
-    fit_label_index(train).write.mode("errorifexists").parquet(f"{model_dir}/label_index")
+    fit_label_index(counts, weight_col="rows").write.mode("errorifexists").parquet(f"{model_dir}/label_index")
     index = spark.read.parquet(f"{model_dir}/label_index")
     num_classes = index.count()
     if num_classes > max_classes:
         raise ValueError(f"{num_classes} classes exceed max_classes={max_classes}")
 
-    features = sentence_features(
-        train, vectors, sentence_col=sentence_col, dim=dim, tokenizer=tokenizer, stop_words=stop_words,
+    units = sentence_vectors(
+        counts, vectors, dim=dim, tokenizer=tokenizer, stop_words=stop_words,
         vectors_checked=True, max_broadcast_words=max_broadcast_words,
     )
-    fit_class_centroids(train, features, index, dim=dim).write.mode("errorifexists").parquet(
-        f"{model_dir}/centroids"
-    )
+    fit_class_centroids(counts, units, index, dim=dim).write.mode("errorifexists").parquet(f"{model_dir}/centroids")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
-    classes = [
-        ClassCentroid(r["label"], r["category"], tuple(r["centroid"]))
-        for r in centroids.select("label", "category", "centroid").orderBy("label").collect()
-    ]
+    classes = _collect_classes(centroids, max_classes)
     return ClassifierModel(
         word_vectors=vectors,
         label_index=index,
@@ -146,12 +163,13 @@ def fit_classifier(
     )
 
 
+def _collect_classes(centroids: DataFrame, max_classes: int) -> list[ClassCentroid]:
+    return collect_classes(centroids, "label", "category", max_classes)
+
+
 def load_classifier(spark: SparkSession, model_dir: str, word_vectors: DataFrame, dim: int = 16) -> ClassifierModel:
     """Re-open a model written by :func:`fit_classifier`."""
     index = spark.read.parquet(f"{model_dir}/label_index")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
-    classes = [
-        ClassCentroid(r["label"], r["category"], tuple(r["centroid"]))
-        for r in centroids.select("label", "category", "centroid").orderBy("label").collect()
-    ]
+    classes = _collect_classes(centroids, MAX_CLASSES)
     return ClassifierModel(usable_word_vectors(word_vectors, dim), index, centroids, classes, model_dir, dim)

@@ -22,9 +22,12 @@ class Holdout:
     model: ClassifierModel
     test: DataFrame
     predictions: DataFrame
+    test_counts: DataFrame
 
     def confusion(self, by: tuple[str, ...] = ()) -> DataFrame:
         """Confusion counts of the test rows, optionally per extra grouping columns."""
+        if not by:
+            return scored_counts(self.test_counts, self.predictions, weight_col="rows")
         return scored_counts(self.test, self.predictions, by=by)
 
     def scored_rows(self) -> DataFrame:
@@ -55,7 +58,8 @@ def run_holdout(
     test = rows.where(F.col(side_col) == TEST)
     model = fit_classifier(train, word_vectors, model_dir=model_dir, **fit_options)
     labelled = model.label(test)
-    return Holdout(model, labelled, model.predict(test))
+    counts = labelled.groupBy("sid", "sentence", "label").agg(F.count(F.lit(1)).alias("rows"))
+    return Holdout(model, labelled, model.predict(counts), counts)
 
 
 def fit_trained_vectors(

@@ -16,7 +16,7 @@ from simlabel.functions.text import lower_text
 from simlabel.operators import corpus, evaluation, quality, similarity
 from simlabel.operators import text as text_ops
 from simlabel.operators.corpus import TEST, TRAIN, sentence_key, split_keyed, split_random_sides
-from simlabel.operators.embedding import attach_features, sentence_features
+from simlabel.operators.embedding import attach_features, sentence_vectors, sentence_words
 from simlabel.operators.labels import apply_label_index, fit_label_index
 from simlabel.operators.word_vectors import (
     normalize_vectors,
@@ -206,22 +206,22 @@ def word_vectors_as_ml_and_back(spark: SparkSession, data_dir: str) -> DataFrame
 def embed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report row: the mean word vector and its unit form."""
     rows = labelled_reports(spark, data_dir)
-    features = sentence_features(rows, word_vectors(spark, data_dir), dim=DIM)
-    return attach_features(rows, features).select("report_id", "embedding", "unit")
+    vectors = sentence_vectors(rows, word_vectors(spark, data_dir), dim=DIM)
+    return attach_features(rows, vectors).select("report_id", "embedding", "unit")
 
 
 def featurize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report row: side, sentence, tokens, words, embedding and unit (supplied vectors)."""
     rows = labelled_reports(spark, data_dir)
-    features = sentence_features(rows, word_vectors(spark, data_dir), dim=DIM)
-    out = attach_features(rows, features, cols=("words", "embedding", "unit"))
-    return text_ops.tokenize(out).select("report_id", "side", "sentence", "tokens", "words", "embedding", "unit")
+    vectors = sentence_vectors(rows, word_vectors(spark, data_dir), dim=DIM)
+    out = text_ops.remove_stop_words(text_ops.tokenize(attach_features(rows, vectors)))
+    return out.select("report_id", "side", "sentence", "tokens", "words", "embedding", "unit")
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: how many report words the supplied vectors know."""
     rows = labelled_reports(spark, data_dir)
-    return quality.vocabulary_coverage(rows, sentence_features(rows, word_vectors(spark, data_dir), dim=DIM))
+    return quality.vocabulary_coverage(rows, sentence_vectors(rows, word_vectors(spark, data_dir), dim=DIM))
 
 
 def train_report_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_classifier(
         rows.where((F.col("side") == TRAIN) & F.col("category").isNotNull()), word_vectors(spark, data_dir), dim=DIM
     )
-    return model.scores(model.features(rows.where(F.col("side") == TEST)))
+    return model.sentence_scores(rows.where(F.col("side") == TEST))
 
 
 def classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:
