@@ -58,10 +58,12 @@ def repeated_rows(df: DataFrame, id_col: str = "report_id") -> DataFrame:
 
 
 def sentence_counts(df: DataFrame, by: tuple[str, ...] = (), key_col: str = "sid") -> DataFrame:
-    """Rows counted per (sentence key, *by), keeping one copy of the sentence text."""
-    return df.groupBy(key_col, *by).agg(
-        F.first("sentence").alias("sentence"), F.count(F.lit(1)).alias("rows")
-    )
+    """Rows counted per (sentence key, text, *by).
+
+    The text is a function of its key, so grouping by both adds no groups; it keeps the
+    aggregation hash-based (a text value as an aggregate buffer would force a sort).
+    """
+    return df.groupBy(key_col, "sentence", *by).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def conflicting_labels(df: DataFrame, key_col: str = "sid") -> DataFrame:
@@ -74,9 +76,8 @@ def conflicting_labels(df: DataFrame, key_col: str = "sid") -> DataFrame:
     per_cat = sentence_counts(usable, ("category",), key_col)
     top = F.min_by(F.struct(F.col("category"), F.col("rows")), F.struct(-F.col("rows"), F.col("category")))
     return (
-        per_cat.groupBy(key_col)
+        per_cat.groupBy(key_col, "sentence")
         .agg(
-            F.first("sentence").alias("sentence"),
             F.sum("rows").cast("bigint").alias("rows"),
             F.array_sort(F.collect_list("category")).alias("categories"),
             top.alias("_top"),
@@ -141,7 +142,7 @@ def vocabulary_counts(
     words = per_sentence.select(
         key_col, "rows", F.explode(sentence_words("sentence", tokenizer, stop_words)).alias("word")
     )
-    in_sentence = words.groupBy(key_col, "word").agg(F.count(F.lit(1)).alias("_occ"), F.first("rows").alias("rows"))
+    in_sentence = words.groupBy(key_col, "rows", "word").agg(F.count(F.lit(1)).alias("_occ"))
     return in_sentence.groupBy("word").agg(
         F.sum(F.col("_occ") * F.col("rows")).cast("bigint").alias("occurrences"),
         F.sum("rows").cast("bigint").alias("reports"),

@@ -173,7 +173,8 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "validated_reports")
     checked.where("valid").drop("valid", "reason").write.parquet(f"{out}/clean")
     checked.where("NOT valid").drop("valid").write.parquet(f"{out}/quarantine")
-    return checked.select("report_id", "valid", "reason").dropDuplicates(["report_id"])
+    # Copies of a report are identical, so distinct rows give one row per report_id.
+    return checked.select("report_id", "valid", "reason").distinct()
 
 
 # ---- word vectors and embeddings -------------------------------------------------------------
