@@ -79,11 +79,16 @@ def classes_literal(classes: Sequence[ClassCentroid]) -> Column:
     return F.array(*items)
 
 
-def class_scores(unit: str | Column, classes: Sequence[ClassCentroid]) -> Column:
-    """Per row, ``array<struct<label, category, score>>`` in label order: unit dot centroid."""
+def class_scores(unit: str | Column, classes: Sequence[ClassCentroid] | Column) -> Column:
+    """Per row, ``array<struct<label, category, score>>`` in label order: unit dot centroid.
+
+    ``classes`` is a fitted class list, or a column holding such an array (for example
+    one model picked per row from a constant map of models).
+    """
     u = F.col(unit) if isinstance(unit, str) else unit
+    fitted = classes if isinstance(classes, Column) else classes_literal(classes)
     return F.transform(
-        classes_literal(classes),
+        fitted,
         lambda c: F.struct(
             c["label"].alias("label"), c["category"].alias("category"), array_dot(u, c["centroid"]).alias("score")
         ),

@@ -173,3 +173,28 @@ def load_classifier(spark: SparkSession, model_dir: str, word_vectors: DataFrame
     centroids = spark.read.parquet(f"{model_dir}/centroids")
     classes = _collect_classes(centroids, MAX_CLASSES)
     return ClassifierModel(usable_word_vectors(word_vectors, dim), index, centroids, classes, model_dir, dim)
+
+
+def classify(
+    train: DataFrame,
+    test: DataFrame,
+    word_vectors: DataFrame | None = None,
+    model_dir: str | None = None,
+    dim: int = 16,
+    seed: int = 123,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Text in, one predicted class per distinct test sentence out.
+
+    ``train`` and ``test`` hold a ``sentence`` column (``train`` also ``category``).
+    Without ``word_vectors``, skip-gram vectors are trained on the training words only.
+    Returns ``sentence, prediction, predicted_category, score``.
+    """
+    from simlabel.plans.experiments import fit_trained_vectors
+
+    model_dir = model_dir or new_work_dir(train.sparkSession, "model")
+    if word_vectors is None:
+        labelled = train.where(F.col("category").isNotNull())
+        word_vectors = fit_trained_vectors(labelled, model_dir, dim=dim, seed=seed, num_partitions=num_partitions)
+    model = fit_classifier(train, word_vectors, model_dir=model_dir, dim=dim)
+    return model.predict(test).select("sentence", "prediction", "predicted_category", "score")

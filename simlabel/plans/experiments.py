@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simlabel.functions.vectors import zeros
 from simlabel.operators.corpus import TEST, TRAIN
-from simlabel.operators.embedding import sentence_words
+from simlabel.operators.embedding import broadcast_if_small, sentence_vectors, sentence_words
+from simlabel.operators.similarity import ClassCentroid, best_of, class_scores, classes_literal
 from simlabel.operators.evaluation import accuracy, class_report, scored_counts
 from simlabel.operators.word_vectors import train_word_vectors
-from simlabel.plans.classifier import ClassifierModel, fit_classifier, with_sentence_key
+from simlabel.plans.classifier import MAX_CLASSES, ClassifierModel, fit_classifier, with_sentence_key
 from simlabel.session import new_work_dir
 
 
@@ -106,28 +108,82 @@ def kfold_accuracy(
     fold_col: str = "fold",
     folds: int = 5,
     work_dir: str | None = None,
+    dim: int = 16,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Per fold f: train on the other folds, test on f; ``fold, train_rows, test_rows, correct, accuracy``.
 
-    Each fold is a full distributed fit and evaluation; the loop runs ``folds`` times.
+    All folds are fitted and scored together in one pass over the rows.  Rows are
+    counted per (fold, text, category) once; each count row then feeds the models of
+    every other fold (an explode over model ids on the aggregated table), so the label
+    indexes and centroids of all models come out of the same aggregations, and each
+    test sentence is scored by its fold's model, picked from a constant map of models.
     """
-    work_dir = work_dir or new_work_dir(rows.sparkSession, "kfold")
+    spark = rows.sparkSession
+    work_dir = work_dir or new_work_dir(spark, "kfold")
     rows = with_sentence_key(rows)
-    results = []
-    for f in range(folds):
-        sided = rows.withColumn("side", F.when(F.col(fold_col) == f, F.lit(TEST)).otherwise(F.lit(TRAIN)))
-        holdout = run_holdout(sided, word_vectors, model_dir=f"{work_dir}/fold={f}")
-        train_rows = holdout.model.label_index.agg(F.sum("n")).first()[0] or 0
-        results.append(
-            accuracy(holdout.confusion()).select(
-                F.lit(f).cast("int").alias("fold"),
-                F.lit(train_rows).cast("bigint").alias("train_rows"),
-                F.col("n").alias("test_rows"),
-                "correct",
-                "accuracy",
-            )
+    rows.groupBy(fold_col, "sid", "sentence", "category").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
+        f"{work_dir}/fold_counts"
+    )
+    counts = spark.read.parquet(f"{work_dir}/fold_counts")
+
+    model_ids = F.array(*[F.lit(m) for m in range(folds)])
+    train = counts.where(F.col("category").isNotNull()).select(
+        F.explode(F.filter(model_ids, lambda m: m != F.col(fold_col))).alias("model"), "sid", "category", "rows"
+    )
+    order = Window.partitionBy("model").orderBy(F.col("n").desc(), F.col("category").asc())
+    index = (
+        train.groupBy("model", "category")
+        .agg(F.sum("rows").cast("bigint").alias("n"))
+        .withColumn("label", (F.row_number().over(order) - 1).cast("int"))
+    )
+    index.write.parquet(f"{work_dir}/label_index")
+    index = spark.read.parquet(f"{work_dir}/label_index")
+
+    units = sentence_vectors(counts, word_vectors, dim=dim)
+    labels = broadcast_if_small(index.select("model", "category", "label"), max_classes * folds)
+    unit = F.coalesce(F.col("unit"), zeros(dim))
+    sums = (
+        train.join(units.select("sid", "unit"), "sid", "left")
+        .join(labels, ["model", "category"], "inner")
+        .groupBy("model", "label", "category")
+        .agg(F.sum("rows").alias("n"), *[F.sum(F.col("rows") * unit[j]).alias(f"_s{j}") for j in range(dim)])
+    )
+    centroid = F.array(*[F.col(f"_s{j}") / F.col("n").cast("double") for j in range(dim)])
+    sums.select("model", "label", "category", "n", centroid.alias("centroid")).write.parquet(f"{work_dir}/centroids")
+    centroids = spark.read.parquet(f"{work_dir}/centroids")
+    by_model: dict[int, list[ClassCentroid]] = {m: [] for m in range(folds)}
+    n_classes = centroids.count()
+    if n_classes > max_classes * folds:
+        raise ValueError(f"{n_classes} classes exceed max_classes={max_classes} per model")
+    train_rows = {m: 0 for m in range(folds)}
+    for r in centroids.collect():
+        by_model[r["model"]].append(ClassCentroid(r["label"], r["category"], tuple(r["centroid"])))
+        train_rows[r["model"]] += r["n"]
+
+    def constant_map(values: dict) -> Column:
+        return F.create_map(*[x for m, v in values.items() for x in (F.lit(m), v)])
+
+    models = constant_map({m: classes_literal(c) for m, c in by_model.items()})
+    sizes = constant_map({m: F.lit(len(c)) for m, c in by_model.items()})
+    test = counts.join(
+        labels.select(F.col("model").alias(fold_col), "category", "label"), [fold_col, "category"], "left"
+    ).withColumn("label", F.coalesce(F.col("label"), F.element_at(sizes, F.col(fold_col))))
+    distinct = counts.select(fold_col, "sid").distinct().join(units.select("sid", "unit"), "sid", "inner")
+    best = best_of(class_scores("unit", F.element_at(models, F.col(fold_col))))
+    predictions = distinct.select(fold_col, "sid", best["label"].alias("prediction"))
+    scored = test.join(predictions, [fold_col, "sid"], "left")
+    return (
+        scored.groupBy(F.col(fold_col).cast("int").alias("fold"))
+        .agg(
+            F.sum("rows").cast("bigint").alias("test_rows"),
+            F.coalesce(F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows"))), F.lit(0))
+            .cast("bigint")
+            .alias("correct"),
+        )
+        .withColumn("train_rows", F.element_at(constant_map({m: F.lit(n) for m, n in train_rows.items()}), F.col("fold")))
+        .select(
+            "fold", F.col("train_rows").cast("bigint").alias("train_rows"), "test_rows", "correct",
+            (F.col("correct") / F.col("test_rows")).alias("accuracy"),
         )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.where(F.col("test_rows") > 0)
+    )
