@@ -27,8 +27,26 @@ def latest_messages(
     return feed.groupBy(key_col).agg(latest.alias("_m")).select(key_col, *[F.col(f"_m.{c}").alias(c) for c in payload])
 
 
-def upsert_latest(current: DataFrame | None, updates: DataFrame, key_col: str = "report_id", **kwargs) -> DataFrame:
-    """The table after merging ``updates`` into ``current``: the later version of each key wins."""
-    columns = kwargs.pop("columns", FEED_COLUMNS)
-    merged = updates.select(*columns) if current is None else current.select(*columns).unionByName(updates.select(*columns))
-    return latest_messages(merged, key_col=key_col, columns=columns, **kwargs)
+def append_changes(updates: DataFrame, table_dir: str, batch: str | int) -> None:
+    """Add one batch of versions to a keyed change table under ``table_dir``.
+
+    Each batch has its own folder named by ``batch``; writing the same batch again
+    replaces that folder, so a retried or replayed batch is applied once.
+    """
+    updates.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch}")
+
+
+def read_current(
+    spark,
+    table_dir: str,
+    key_col: str = "report_id",
+    order_cols: Sequence[str] = ("received_at", "event_id"),
+    columns: Sequence[str] = FEED_COLUMNS,
+) -> DataFrame:
+    """The current table: the latest version of each key over all change sets.
+
+    Because the latest version wins whatever the order of batches, applying batches in
+    any order, in any split, or twice gives the same table.
+    """
+    changes = spark.read.parquet(f"{table_dir}/changes").drop("batch")
+    return latest_messages(changes, key_col=key_col, order_cols=order_cols, columns=columns)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import lower_text
+from simlabel.functions.time import utc_date
 from simlabel.operators.corpus import sentence_key
 from simlabel.operators.embedding import word_lookup
-from simlabel.operators.feed import latest_messages, upsert_latest
+from simlabel.operators.feed import FEED_COLUMNS, append_changes, latest_messages, read_current
 from simlabel.plans.classifier import ClassifierModel, fit_classifier
 from simlabel.plans.experiments import fit_trained_vectors
 from simlabel.session import new_work_dir
@@ -56,11 +57,15 @@ def write_keyed_table(df: DataFrame, path: str, key_col: str = "report_id") -> D
     return df.sparkSession.read.parquet(path)
 
 
-def merge_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every feed message into a current-reports table keyed by report_id."""
-    out = new_work_dir(spark, "current_reports")
-    merged = upsert_latest(None, feed(spark, data_dir))
-    return write_keyed_table(merged, f"{out}/v1").select(
+def merge_feed_versions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert every feed message into a current-reports table keyed by report_id.
+
+    The messages are appended as one change set; the table read back holds the latest
+    message of each report.  Running it again on the same input changes nothing.
+    """
+    table_dir = table_dir or new_work_dir(spark, "current_reports")
+    append_changes(feed(spark, data_dir).select(*FEED_COLUMNS), table_dir, "report_feed")
+    return read_current(spark, table_dir).select(
         "report_id", "event_id", "received_at", "occurred_at", "district", "source", "descript"
     )
 
@@ -113,3 +118,61 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
             F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each message once (redelivered copies are identical), with sentence and its key."""
+    return (
+        messages.select(*FEED_COLUMNS)
+        .distinct()
+        .withColumn("sentence", lower_text("descript"))
+        .withColumn("sid", sentence_key("sentence"))
+    )
+
+
+def amended_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with more than one message: did the latest version change the predicted category?
+
+    One row per such report: the first and latest event ids (ordered by received_at,
+    then event_id), their predicted categories and whether they differ.
+    """
+    model = fit_feed_model(spark, data_dir)
+    messages = distinct_messages(feed(spark, data_dir))
+    predictions = model.predict(messages).select("sid", "prediction", "predicted_category")
+    scored = messages.join(predictions, "sid", "left")
+    order = F.struct("received_at", "event_id")
+    version = F.struct("event_id", "predicted_category")
+    per_report = scored.groupBy("report_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min_by(version, order).alias("_first"),
+        F.max_by(version, order).alias("_latest"),
+    )
+    return per_report.where(F.col("messages") > 1).select(
+        "report_id",
+        F.col("messages").cast("bigint").alias("messages"),
+        F.col("_first.event_id").alias("first_event_id"),
+        F.col("_latest.event_id").alias("latest_event_id"),
+        F.col("_first.predicted_category").alias("first_category"),
+        F.col("_latest.predicted_category").alias("latest_category"),
+        (~F.col("_first.predicted_category").eqNullSafe(F.col("_latest.predicted_category"))).alias("changed"),
+    )
+
+
+def feed_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted-category mix per intake source and UTC day of arrival, to watch for drift.
+
+    Every distinct message counts; ``share`` is its category's part of that source's day.
+    """
+    from pyspark.sql import Window
+
+    model = fit_feed_model(spark, data_dir)
+    messages = distinct_messages(feed(spark, data_dir)).withColumn("day", utc_date("received_at"))
+    counts = messages.groupBy("sid", "source", "day").agg(F.count(F.lit(1)).alias("_rows"))
+    predictions = model.predict(messages).select("sid", "predicted_category")
+    per_category = (
+        counts.join(predictions, "sid", "left")
+        .groupBy("day", "source", "predicted_category")
+        .agg(F.sum("_rows").cast("bigint").alias("messages"))
+    )
+    day_total = F.sum("messages").over(Window.partitionBy("day", "source"))
+    return per_category.withColumn("share", F.col("messages") / day_total)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from simlabel.functions.hashing import hash_bucket
 from simlabel.functions.text import lower_text
+from simlabel.functions.time import utc_month
 from simlabel.operators import corpus, evaluation, quality, similarity
 from simlabel.operators import text as text_ops
 from simlabel.operators.corpus import TEST, TRAIN, sentence_key, split_keyed, split_random_sides
@@ -359,7 +360,7 @@ def metrics_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per UTC calendar month of occurrence."""
     rows = labelled_reports(spark, data_dir, "occurred_at").withColumn(
-        "month", F.trunc(F.to_date(F.col("occurred_at")), "month")
+        "month", utc_month("occurred_at")
     )
     h = run_holdout(rows, word_vectors(spark, data_dir), dim=DIM)
     return evaluation.accuracy_by(h.confusion(("month",)), ["month"])
@@ -392,3 +393,26 @@ def kfold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five keyed folds: per fold, train and test rows, correct rows and accuracy."""
     rows = labelled_reports(spark, data_dir).withColumn("fold", hash_bucket("report_id", "123", 5))
     return kfold_accuracy(rows, word_vectors(spark, data_dir), folds=5)
+
+
+def confused_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Off-diagonal confusion cells with category names and their share of the true class.
+
+    One row per (true label, predicted label) pair that differs and occurs, with
+    ``share`` = its rows / all test rows of the true label, for error review.
+    """
+    h = _holdout(spark, data_dir)
+    confusion = h.confusion()
+    support = evaluation.class_support(confusion)
+    names = F.broadcast(h.model.label_index.select("label", "category"))
+    predicted_names = names.select(F.col("label").alias("prediction"), F.col("category").alias("predicted_category"))
+    return (
+        confusion.where(F.col("label") != F.col("prediction"))
+        .join(support, "label")
+        .join(names, "label", "left")
+        .join(predicted_names, "prediction", "left")
+        .select(
+            "label", "category", "prediction", "predicted_category", "n",
+            (F.col("n") / F.col("support")).alias("share"),
+        )
+    )

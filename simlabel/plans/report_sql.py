@@ -50,7 +50,8 @@ vec AS (
   WHERE vector IS NOT NULL AND len(vector) = 16
     AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))),
 feed_latest AS ({_LATEST_FEED}),
-feed_msgs AS (SELECT DISTINCT event_id, received_at, {_lower('descript')} AS sentence FROM report_feed),
+feed_msgs AS (
+  SELECT DISTINCT event_id, report_id, received_at, source, {_lower('descript')} AS sentence FROM report_feed),
 sent AS (SELECT DISTINCT sentence FROM rows UNION SELECT sentence FROM feed_msgs),
 sent_words AS (SELECT sentence, {_words('sentence')} AS words FROM sent),
 word_rows AS (SELECT sentence, unnest(words) AS word FROM sent_words),
@@ -442,3 +443,40 @@ SELECT s.f AS fold, k.train_rows::BIGINT AS train_rows, count(*)::BIGINT AS test
        count(*) FILTER (s.label = s.prediction) / count(*) AS accuracy
 FROM fscored s JOIN fk k ON k.f = s.f
 GROUP BY s.f, k.train_rows""")
+
+CONFUSED_CATEGORY_PAIRS_SQL = _with(_MODEL_CTES, """,
+cm AS (SELECT label, prediction, count(*) AS n FROM scored GROUP BY label, prediction),
+sup AS (SELECT label, count(*) AS support FROM scored GROUP BY label)
+SELECT cm.label, a.category, cm.prediction, b.category AS predicted_category, cm.n::BIGINT AS n,
+       cm.n / sup.support AS share
+FROM cm JOIN sup USING (label)
+LEFT JOIN label_index a ON a.label = cm.label
+LEFT JOIN label_index b ON b.label = cm.prediction
+WHERE cm.label <> cm.prediction""")
+
+_ALL_MESSAGES_MODEL_CTES = _model_ctes(
+    "SELECT * FROM rows WHERE category IS NOT NULL",
+    "SELECT event_id, report_id, received_at, source, sentence FROM feed_msgs",
+)
+
+AMENDED_REPORT_CHANGES_SQL = _with(_ALL_MESSAGES_MODEL_CTES, """,
+m AS (
+  SELECT t.*, p.predicted_category,
+         row_number() OVER (PARTITION BY report_id ORDER BY received_at, event_id) AS first_rk,
+         row_number() OVER (PARTITION BY report_id ORDER BY received_at DESC, event_id DESC) AS last_rk,
+         count(*) OVER (PARTITION BY report_id) AS messages
+  FROM test t LEFT JOIN preds p ON t.sentence IS NOT DISTINCT FROM p.sentence)
+SELECT f.report_id, f.messages::BIGINT AS messages, f.event_id AS first_event_id, l.event_id AS latest_event_id,
+       f.predicted_category AS first_category, l.predicted_category AS latest_category,
+       f.predicted_category IS DISTINCT FROM l.predicted_category AS changed
+FROM m f JOIN m l ON f.report_id = l.report_id AND l.last_rk = 1
+WHERE f.first_rk = 1 AND f.messages > 1""")
+
+FEED_CATEGORY_SHARES_SQL = _with(_ALL_MESSAGES_MODEL_CTES, """,
+c AS (
+  SELECT CAST(t.received_at AT TIME ZONE 'UTC' AS DATE) AS day, t.source, p.predicted_category, count(*) AS messages
+  FROM test t LEFT JOIN preds p ON t.sentence IS NOT DISTINCT FROM p.sentence
+  GROUP BY 1, 2, 3)
+SELECT day, source, predicted_category, messages::BIGINT AS messages,
+       messages / sum(messages) OVER (PARTITION BY day, source) AS share
+FROM c""")

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import lower_text
+from simlabel.functions.time import utc_date
 from simlabel.operators.corpus import sentence_key
 from simlabel.operators.embedding import MAX_BROADCAST_WORDS, sentence_words
-from simlabel.operators.feed import FEED_COLUMNS, latest_messages
+from simlabel.operators.feed import FEED_COLUMNS, append_changes, latest_messages, read_current
 from simlabel.operators.similarity import best_of, class_scores
 from simlabel.plans.classifier import ClassifierModel
 from simlabel.session import new_work_dir
@@ -100,9 +101,7 @@ def classify_column(model: ClassifierModel, unit: Column) -> Column:
 
 def current_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted predictions table: the latest version of each report over all change sets."""
-    changes = spark.read.parquet(f"{table_dir}/changes")
-    cols = (*PREDICTION_COLUMNS, "received_at")
-    return latest_messages(changes, columns=cols).select(*PREDICTION_COLUMNS)
+    return read_current(spark, table_dir, columns=(*PREDICTION_COLUMNS, "received_at")).select(*PREDICTION_COLUMNS)
 
 
 def score_feed_stream(
@@ -125,7 +124,7 @@ def score_feed_stream(
         scored = latest.select("report_id", "event_id", "received_at", "sid", "sentence").join(
             predictions.select("sid", "prediction", "predicted_category", "score"), "sid", "left"
         )
-        scored.drop("sid").write.mode("overwrite").parquet(f"{table_dir}/changes/batch_id={batch_id}")
+        append_changes(scored.drop("sid"), table_dir, batch_id)
 
     stream = read_stream(spark, source_path, FEED_SCHEMA, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
@@ -157,14 +156,10 @@ def stream_feed_dedup(
     return spark.read.parquet(out_dir)
 
 
-def _utc_day(ts: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
 def _daily_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy(F.window("received_at", "1 day").alias("w"), "predicted_category").agg(
         F.count(F.lit(1)).alias("messages")
-    ).select(_utc_day(F.col("w.start")).alias("day"), "predicted_category", "messages")
+    ).select(utc_date(F.col("w.start")).alias("day"), "predicted_category", "messages")
 
 
 def stream_daily_category_counts(
@@ -229,14 +224,12 @@ def stream_class_centroids(
     )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir}/changes/batch_id={batch_id}"
-        )
+        append_changes(batch.withColumn("batch_id", F.lit(batch_id)), out_dir, batch_id)
 
     run_available(
         sums.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir)
     )
-    changes = spark.read.parquet(f"{out_dir}/changes")
+    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch")
     latest = changes.groupBy("category").agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("c"))
     centroid = F.array(*[F.col(f"c.s{j}") / F.col("c.n").cast("double") for j in range(dim)])
     return latest.select("category", F.col("c.n").cast("bigint").alias("n"), centroid.alias("centroid"))

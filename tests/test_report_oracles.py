@@ -57,6 +57,9 @@ CASES = [
     (feed_stream.stream_daily_category_counts_job, report_sql.DAILY_CATEGORY_COUNTS_SQL),
     (feed_stream.stream_class_centroids_job, report_sql.STREAM_CLASS_CENTROIDS_SQL),
     (shared_jobs.vector_holdout_predictions, shared_sql.VECTOR_HOLDOUT_SQL),
+    (report_jobs.confused_category_pairs, report_sql.CONFUSED_CATEGORY_PAIRS_SQL),
+    (feed_jobs.amended_report_changes, report_sql.AMENDED_REPORT_CHANGES_SQL),
+    (feed_jobs.feed_category_shares, report_sql.FEED_CATEGORY_SHARES_SQL),
 ]
 
 

@@ -59,3 +59,18 @@ def test_dedup_and_centroids_restart(spark, tmp_path, sf0001):
     )
     expected = reports.where(F.col("category").isNotNull()).groupBy("category").count()
     assert {r["category"]: r["n"] for r in got.collect()} == {r["category"]: r["count"] for r in expected.collect()}
+
+
+def test_merge_is_order_and_repeat_free(spark, tmp_path, sf0001):
+    from simlabel.operators.feed import append_changes, read_current
+
+    feed = read_table(spark, sf0001, "report_feed")
+    whole = feed_jobs.merge_feed_versions(spark, sf0001, str(tmp_path / "once"))
+    halves = feed.randomSplit([0.5, 0.5], 7)
+    table = str(tmp_path / "split")
+    append_changes(halves[1], table, "b")
+    append_changes(halves[0], table, "a")
+    append_changes(halves[1], table, "b")
+    split = read_current(spark, table).select(whole.columns)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+    assert whole.count() == feed.select("report_id").distinct().count()
