@@ -153,3 +153,32 @@ def word_lookup(
     return base.select(key_col, sentence_col).join(
         per_key.select(key_col, "n_words", "n_known", unknown.alias("unknown")), key_col, "inner"
     )
+
+
+def model_sentence_vectors(
+    sentences: DataFrame,
+    word2vec,
+    sentence_col: str = "sentence",
+    key_col: str = "sid",
+    tokenizer: Callable[[Column], Column] = word_tokens,
+    stop_words=ENGLISH_STOP_WORDS,
+) -> DataFrame:
+    """Per distinct sentence key: ``n_words``, ``embedding`` and ``unit`` from a fitted Word2Vec model.
+
+    Same values as :func:`sentence_vectors` with the model's vectors (mean over all words,
+    unknown ones included), computed by the model's own transform: each row looks its
+    words up in the model's broadcast vocabulary, so there is no explode and no shuffle
+    after the de-duplication.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    keyed = sentences if key_col in sentences.columns else sentences.withColumn(key_col, sentence_key(sentence_col))
+    words = keyed.select(key_col, sentence_col).distinct().select(
+        key_col, sentence_words(sentence_col, tokenizer, stop_words).alias("_words")
+    )
+    embedded = word2vec.copy().setInputCol("_words").setOutputCol("_embedding").transform(words)
+    return embedded.select(
+        key_col,
+        F.size("_words").cast("bigint").alias("n_words"),
+        vector_to_array("_embedding", dtype="float64").alias("embedding"),
+    ).withColumn("unit", scale_to_unit("embedding"))

@@ -6,7 +6,7 @@ Word2Vec and are turned into the same plain-array table.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def vectors_to_arrays(df: DataFrame, *cols: str) -> DataFrame:
     return df
 
 
-def train_word_vectors(
+def fit_word2vec(
     df: DataFrame,
     words_col: str = "words",
     dim: int = 16,
@@ -58,13 +58,8 @@ def train_word_vectors(
     seed: int = 123,
     num_partitions: int | None = None,
     max_sentence_length: int = 1000,
-) -> DataFrame:
-    """Train skip-gram vectors on the word lists in ``words_col``; one row per vocabulary word.
-
-    Each row is one sentence.  ``num_partitions=None`` trains with the cluster's default
-    parallelism.  MLlib keeps vocabulary x ``dim`` weights on the driver, so for very
-    large vocabularies raise ``min_count`` or supply vectors instead.
-    """
+) -> Word2VecModel:
+    """Fit MLlib's skip-gram Word2Vec on the word lists in ``words_col`` (one sentence per row)."""
     if num_partitions is None:
         num_partitions = df.sparkSession.sparkContext.defaultParallelism
     w2v = Word2Vec(
@@ -78,5 +73,28 @@ def train_word_vectors(
         maxSentenceLength=max_sentence_length,
         inputCol=words_col,
     )
-    model = w2v.fit(df.select(words_col))
+    return w2v.fit(df.select(words_col))
+
+
+def train_word_vectors(
+    df: DataFrame,
+    words_col: str = "words",
+    dim: int = 16,
+    min_count: int = 0,
+    window: int = 5,
+    max_iter: int = 1,
+    step_size: float = 0.025,
+    seed: int = 123,
+    num_partitions: int | None = None,
+    max_sentence_length: int = 1000,
+) -> DataFrame:
+    """Train skip-gram vectors on the word lists in ``words_col``; one row per vocabulary word.
+
+    Each row is one sentence.  ``num_partitions=None`` trains with the cluster's default
+    parallelism.  MLlib keeps vocabulary x ``dim`` weights on the driver, so for very
+    large vocabularies raise ``min_count`` or supply vectors instead.
+    """
+    model = fit_word2vec(
+        df, words_col, dim, min_count, window, max_iter, step_size, seed, num_partitions, max_sentence_length
+    )
     return vectors_to_arrays(model.getVectors(), "vector")

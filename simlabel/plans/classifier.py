@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from simlabel.functions.text import ENGLISH_STOP_WORDS, word_tokens
 from simlabel.operators.corpus import sentence_key
-from simlabel.operators.embedding import MAX_BROADCAST_WORDS, sentence_features, sentence_vectors
+from simlabel.operators.embedding import (
+    MAX_BROADCAST_WORDS,
+    model_sentence_vectors,
+    sentence_features,
+    sentence_vectors,
+)
 from simlabel.operators.labels import apply_label_index, fit_label_index
 from simlabel.operators.similarity import (
     ClassCentroid,
@@ -45,6 +50,7 @@ class ClassifierModel:
     tokenizer: Callable[[Column], Column] = word_tokens
     stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS
     max_broadcast_words: int = MAX_BROADCAST_WORDS
+    word2vec: object | None = None
 
     @property
     def num_classes(self) -> int:
@@ -68,14 +74,18 @@ class ClassifierModel:
         """Add ``scores``: per class, the unit vector's dot product with the centroid."""
         return features.withColumn("scores", class_scores(unit_col, self.classes))
 
+    def sentence_vectors(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
+        """Per distinct sentence key: its embedding and unit vector under this model's word vectors."""
+        return _embed(
+            rows, self.word_vectors, self.word2vec, sentence_col, key_col, self.dim, self.tokenizer,
+            self.stop_words, self.max_broadcast_words,
+        )
+
     def sentence_scores(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
         """Per distinct sentence: key, text, unit vector and ``scores`` against every class."""
         keyed = with_sentence_key(rows, sentence_col, key_col)
         distinct = keyed.select(key_col, sentence_col).distinct()
-        vectors = sentence_vectors(
-            distinct, self.word_vectors, sentence_col, key_col, self.dim, self.tokenizer, self.stop_words,
-            vectors_checked=True, max_broadcast_words=self.max_broadcast_words,
-        )
+        vectors = self.sentence_vectors(distinct, sentence_col, key_col)
         return self.scores(distinct.join(vectors.select(key_col, "unit"), key_col, "inner"))
 
     def predict(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
@@ -98,6 +108,15 @@ class ClassifierModel:
         return apply_label_index(rows, self.label_index, self.num_classes, category_col, on_unseen=on_unseen)
 
 
+def _embed(rows, word_vectors, word2vec, sentence_col, key_col, dim, tokenizer, stop_words, max_broadcast_words):
+    if word2vec is not None:
+        return model_sentence_vectors(rows, word2vec, sentence_col, key_col, tokenizer, stop_words)
+    return sentence_vectors(
+        rows, word_vectors, sentence_col, key_col, dim, tokenizer, stop_words,
+        vectors_checked=True, max_broadcast_words=max_broadcast_words,
+    )
+
+
 def with_sentence_key(rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
     """Add the compact sentence key used by every per-sentence join."""
     if key_col in rows.columns:
@@ -117,9 +136,12 @@ def fit_classifier(
     max_classes: int = MAX_CLASSES,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
     vectors_checked: bool = False,
+    word2vec: object | None = None,
 ) -> ClassifierModel:
     """Fit on ``train`` rows (every row counts, repeats included; NULL categories are skipped).
 
+    ``word2vec``, a fitted MLlib Word2Vec model whose vectors ``word_vectors`` holds,
+    lets sentences be embedded by the model's own transform instead of a word join.
     Writes ``label_index`` and ``centroids`` under ``model_dir`` (a fresh folder under
     the shared folder when not given) and returns the model read back from them.
     """
@@ -143,10 +165,7 @@ def fit_classifier(
     if num_classes > max_classes:
         raise ValueError(f"{num_classes} classes exceed max_classes={max_classes}")
 
-    units = sentence_vectors(
-        counts, vectors, dim=dim, tokenizer=tokenizer, stop_words=stop_words,
-        vectors_checked=True, max_broadcast_words=max_broadcast_words,
-    )
+    units = _embed(counts, vectors, word2vec, "sentence", "sid", dim, tokenizer, stop_words, max_broadcast_words)
     fit_class_centroids(counts, units, index, dim=dim).write.mode("errorifexists").parquet(f"{model_dir}/centroids")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
     classes = _collect_classes(centroids, max_classes)
@@ -160,6 +179,7 @@ def fit_classifier(
         tokenizer=tokenizer,
         stop_words=stop_words,
         max_broadcast_words=max_broadcast_words,
+        word2vec=word2vec,
     )
 
 
@@ -190,11 +210,14 @@ def classify(
     Without ``word_vectors``, skip-gram vectors are trained on the training words only.
     Returns ``sentence, prediction, predicted_category, score``.
     """
-    from simlabel.plans.experiments import fit_trained_vectors
+    from simlabel.plans.experiments import fit_trained_word2vec
 
     model_dir = model_dir or new_work_dir(train.sparkSession, "model")
+    word2vec = None
     if word_vectors is None:
         labelled = train.where(F.col("category").isNotNull())
-        word_vectors = fit_trained_vectors(labelled, model_dir, dim=dim, seed=seed, num_partitions=num_partitions)
-    model = fit_classifier(train, word_vectors, model_dir=model_dir, dim=dim)
+        word_vectors, word2vec = fit_trained_word2vec(
+            labelled, model_dir, dim=dim, seed=seed, num_partitions=num_partitions
+        )
+    model = fit_classifier(train, word_vectors, model_dir=model_dir, dim=dim, word2vec=word2vec)
     return model.predict(test).select("sentence", "prediction", "predicted_category", "score")

@@ -12,7 +12,7 @@ from simlabel.operators.corpus import TEST, TRAIN
 from simlabel.operators.embedding import broadcast_if_small, sentence_vectors, sentence_words
 from simlabel.operators.similarity import ClassCentroid, best_of, class_scores, classes_literal
 from simlabel.operators.evaluation import accuracy, class_report, scored_counts
-from simlabel.operators.word_vectors import train_word_vectors
+from simlabel.operators.word_vectors import fit_word2vec, vectors_to_arrays
 from simlabel.plans.classifier import MAX_CLASSES, ClassifierModel, fit_classifier, with_sentence_key
 from simlabel.session import new_work_dir
 
@@ -64,6 +64,26 @@ def run_holdout(
     return Holdout(model, labelled, model.predict(counts), counts)
 
 
+def fit_trained_word2vec(
+    train: DataFrame,
+    model_dir: str,
+    dim: int = 16,
+    seed: int = 123,
+    num_partitions: int | None = None,
+    **w2v_options,
+):
+    """Train Word2Vec on the words of ``train`` rows; save the model and its vectors table.
+
+    Returns the vectors table (read back) and the fitted model.
+    """
+    words = train.select(sentence_words("sentence").alias("words"))
+    model = fit_word2vec(words, dim=dim, seed=seed, num_partitions=num_partitions, **w2v_options)
+    model.write().save(f"{model_dir}/word2vec")
+    path = f"{model_dir}/word_vectors"
+    vectors_to_arrays(model.getVectors(), "vector").write.mode("errorifexists").parquet(path)
+    return train.sparkSession.read.parquet(path), model
+
+
 def fit_trained_vectors(
     train: DataFrame,
     model_dir: str,
@@ -73,11 +93,7 @@ def fit_trained_vectors(
     **w2v_options,
 ) -> DataFrame:
     """Train word vectors on the words of ``train`` rows, save them as a table and read it back."""
-    words = train.select(sentence_words("sentence").alias("words"))
-    vectors = train_word_vectors(words, dim=dim, seed=seed, num_partitions=num_partitions, **w2v_options)
-    path = f"{model_dir}/word_vectors"
-    vectors.write.mode("errorifexists").parquet(path)
-    return train.sparkSession.read.parquet(path)
+    return fit_trained_word2vec(train, model_dir, dim, seed, num_partitions, **w2v_options)[0]
 
 
 def run_trained_holdout(
@@ -92,8 +108,10 @@ def run_trained_holdout(
     """Like :func:`run_holdout`, with word vectors trained on the training side's words only."""
     model_dir = model_dir or new_work_dir(rows.sparkSession, "model")
     train = rows.where((F.col(side_col) == TRAIN) & F.col("category").isNotNull())
-    vectors = fit_trained_vectors(train, model_dir, dim=dim, seed=seed, num_partitions=num_partitions, **w2v_options)
-    return run_holdout(rows, vectors, side_col=side_col, model_dir=model_dir, dim=dim)
+    vectors, word2vec = fit_trained_word2vec(
+        train, model_dir, dim=dim, seed=seed, num_partitions=num_partitions, **w2v_options
+    )
+    return run_holdout(rows, vectors, side_col=side_col, model_dir=model_dir, dim=dim, word2vec=word2vec)
 
 
 def save_report(report: DataFrame, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from simlabel.operators.corpus import sentence_key
 from simlabel.operators.embedding import word_lookup
 from simlabel.operators.feed import FEED_COLUMNS, append_changes, latest_messages, read_current
 from simlabel.plans.classifier import ClassifierModel, fit_classifier
-from simlabel.plans.experiments import fit_trained_vectors
+from simlabel.plans.experiments import fit_trained_word2vec
 from simlabel.session import new_work_dir
 from simlabel.sources.tables import read_table
 
@@ -100,8 +100,8 @@ def score_feed_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train word vectors on all labelled reports, fit, and classify the latest incoming reports."""
     model_dir = new_work_dir(spark, "model")
     train = labelled_training_rows(spark, data_dir)
-    vectors = fit_trained_vectors(train, model_dir)
-    model = fit_classifier(train, vectors, model_dir=model_dir)
+    vectors, word2vec = fit_trained_word2vec(train, model_dir)
+    model = fit_classifier(train, vectors, model_dir=model_dir, word2vec=word2vec)
     scored = classify_reports(model, latest_reports(feed(spark, data_dir)))
     return write_keyed_table(scored, f"{model_dir}/predictions")
 
