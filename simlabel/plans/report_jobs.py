@@ -171,11 +171,19 @@ def repeated_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report_id: valid and reason; writes clean and quarantine tables."""
     checked = quality.validate_reports(reports(spark, data_dir))
-    out = new_work_dir(spark, "validated_reports")
-    checked.where("valid").drop("valid", "reason").write.parquet(f"{out}/clean")
-    checked.where("NOT valid").drop("valid").write.parquet(f"{out}/quarantine")
+    table = write_split_by_validity(checked, new_work_dir(spark, "validated_reports"))
     # Copies of a report are identical, so distinct rows give one row per report_id.
-    return checked.select("report_id", "valid", "reason").distinct()
+    return table.select("report_id", "valid", "reason").distinct()
+
+
+def write_split_by_validity(checked: DataFrame, path: str) -> DataFrame:
+    """Write checked rows once, split into ``valid=true`` (clean) and ``valid=false`` (quarantine) folders.
+
+    One pass over the input produces both tables; the result is read back from them.
+    """
+    checked.write.partitionBy("valid").parquet(path)
+    table = checked.sparkSession.read.parquet(path)
+    return table.withColumn("valid", F.col("valid").cast("boolean")).select(*checked.columns)
 
 
 # ---- word vectors and embeddings -------------------------------------------------------------
@@ -184,10 +192,8 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_vector_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplied word: valid and reason; writes clean and quarantine tables."""
     checked = validate_word_vectors(word_vectors(spark, data_dir), DIM)
-    out = new_work_dir(spark, "validated_word_vectors")
-    checked.where("valid").select("word", "vector").write.parquet(f"{out}/clean")
-    checked.where("NOT valid").select("word", "vector", "reason").write.parquet(f"{out}/quarantine")
-    return checked.select("word", "valid", "reason")
+    table = write_split_by_validity(checked.select("word", "vector", "valid", "reason"), new_work_dir(spark, "validated_word_vectors"))
+    return table.select("word", "valid", "reason")
 
 
 def normalize_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
