@@ -31,7 +31,7 @@ from simlabel.operators.similarity import (
     fit_class_centroids,
 )
 from simlabel.operators.word_vectors import usable_word_vectors
-from simlabel.session import new_work_dir
+from simlabel.session import materialize, new_work_dir
 
 # Most classes a model may hold: the centroids travel inside the scoring expression.
 MAX_CLASSES = 5000
@@ -84,7 +84,7 @@ class ClassifierModel:
     def sentence_scores(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
         """Per distinct sentence: key, text, unit vector and ``scores`` against every class."""
         keyed = with_sentence_key(rows, sentence_col, key_col)
-        distinct = keyed.select(key_col, sentence_col).distinct()
+        distinct = materialize(keyed.select(key_col, sentence_col).distinct(), "sentences")
         vectors = self.sentence_vectors(distinct, sentence_col, key_col)
         return self.scores(distinct.join(vectors.select(key_col, "unit"), key_col, "inner"))
 

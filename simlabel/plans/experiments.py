@@ -14,7 +14,7 @@ from simlabel.operators.similarity import ClassCentroid, best_of, class_scores,
 from simlabel.operators.evaluation import accuracy, class_report, scored_counts
 from simlabel.operators.word_vectors import fit_word2vec, vectors_to_arrays
 from simlabel.plans.classifier import MAX_CLASSES, ClassifierModel, fit_classifier, with_sentence_key
-from simlabel.session import new_work_dir
+from simlabel.session import materialize, new_work_dir
 
 
 @dataclass
@@ -60,7 +60,8 @@ def run_holdout(
     test = rows.where(F.col(side_col) == TEST)
     model = fit_classifier(train, word_vectors, model_dir=model_dir, **fit_options)
     labelled = model.label(test)
-    counts = labelled.groupBy("sid", "sentence", "label").agg(F.count(F.lit(1)).alias("rows"))
+    # One pass over the test rows: counts per (text, label), kept as a table.
+    counts = materialize(labelled.groupBy("sid", "sentence", "label").agg(F.count(F.lit(1)).alias("rows")), "test_counts")
     return Holdout(model, labelled, model.predict(counts), counts)
 
 

@@ -17,7 +17,7 @@ from simlabel.operators.embedding import word_lookup
 from simlabel.operators.feed import FEED_COLUMNS, append_changes, latest_messages, read_current
 from simlabel.plans.classifier import ClassifierModel, fit_classifier
 from simlabel.plans.experiments import fit_trained_word2vec
-from simlabel.session import new_work_dir
+from simlabel.session import materialize, new_work_dir
 from simlabel.sources.tables import read_table
 
 PREDICTION_COLUMNS = ("report_id", "event_id", "sentence", "prediction", "predicted_category", "score")
@@ -38,9 +38,12 @@ def labelled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_reports(messages: DataFrame) -> DataFrame:
-    """Latest message per report_id, with its lower-cased sentence and sentence key."""
+    """Latest message per report_id, with its lower-cased sentence and sentence key, kept as a table."""
     latest = latest_messages(messages)
-    return latest.withColumn("sentence", lower_text("descript")).withColumn("sid", sentence_key("sentence"))
+    return materialize(
+        latest.withColumn("sentence", lower_text("descript")).withColumn("sid", sentence_key("sentence")),
+        "current_reports",
+    )
 
 
 def classify_reports(model: ClassifierModel, reports: DataFrame) -> DataFrame:
@@ -122,12 +125,13 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message once (redelivered copies are identical), with sentence and its key."""
-    return (
+    distinct = (
         messages.select(*FEED_COLUMNS)
         .distinct()
         .withColumn("sentence", lower_text("descript"))
         .withColumn("sid", sentence_key("sentence"))
     )
+    return materialize(distinct, "feed_messages")
 
 
 def amended_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:

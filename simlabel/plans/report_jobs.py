@@ -283,7 +283,7 @@ def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_classifier(
         rows.where((F.col("side") == TRAIN) & F.col("category").isNotNull()), word_vectors(spark, data_dir), dim=DIM
     )
-    return model.sentence_scores(rows.where(F.col("side") == TEST))
+    return model.sentence_scores(rows.where(F.col("side") == TEST).select("sid", "sentence"))
 
 
 def classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins by runtime size,
 # coalesces small shuffle partitions and splits skewed ones; timestamps are read in UTC.
@@ -41,3 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/simlabel/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and return it read back.
+
+    Used for de-duplicated intermediates that several branches of a plan read: the
+    input is scanned once, later branches read the small written table, and the
+    lineage is cut so a lost executor does not recompute the whole chain.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
