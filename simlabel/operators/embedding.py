@@ -182,3 +182,21 @@ def model_sentence_vectors(
         F.size("_words").cast("bigint").alias("n_words"),
         vector_to_array("_embedding", dtype="float64").alias("embedding"),
     ).withColumn("unit", scale_to_unit("embedding"))
+
+
+def embed_sentences(
+    df: DataFrame,
+    word_vectors: DataFrame,
+    sentence_col: str = "sentence",
+    dim: int = 16,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+) -> DataFrame:
+    """Every row of ``df`` with ``embedding`` and ``unit`` of its sentence added.
+
+    Vectors are computed once per distinct sentence and joined back by the sentence key.
+    """
+    keyed = df.withColumn("_sid", sentence_key(sentence_col))
+    vectors = sentence_vectors(
+        keyed, word_vectors, sentence_col, "_sid", dim, max_broadcast_words=max_broadcast_words
+    )
+    return attach_features(keyed, vectors, key_col="_sid").drop("_sid")

@@ -211,3 +211,16 @@ def collect_classes(centroids: DataFrame, label_col: str, category_col: str | No
     cat = F.col(category_col) if category_col else F.lit(None).cast("string")
     rows = centroids.select(F.col(label_col).alias("l"), cat.alias("c"), "centroid").orderBy("l").collect()
     return [ClassCentroid(r["l"], r["c"], tuple(r["centroid"])) for r in rows]
+
+
+def score_pairs(pairs: DataFrame, left: str, right: str, out: str = "dot") -> DataFrame:
+    """Add the dot product of two vector columns to every row of a table of pairs.
+
+    Both vectors must have the same length; with unit vectors the result is the cosine.
+    The pairs are given, never generated here.
+    """
+    same = F.size(F.col(left)) == F.size(F.col(right))
+    checked = F.when(same, array_dot(left, right)).otherwise(
+        F.raise_error(F.lit(f"{left} and {right} differ in length"))
+    )
+    return pairs.withColumn(out, checked)

@@ -115,6 +115,35 @@ def run_trained_holdout(
     return run_holdout(rows, vectors, side_col=side_col, model_dir=model_dir, dim=dim, word2vec=word2vec)
 
 
+def holdout_experiment(
+    corpus: DataFrame,
+    weights: tuple[float, float] = (0.6, 0.4),
+    seed: int = 123,
+    key: str | None = None,
+    word_vectors: DataFrame | None = None,
+    model_dir: str | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Split, fit on the training side, classify and evaluate the test side; the per-class report.
+
+    ``corpus`` holds a lower-cased ``sentence`` and ``category``.  Without ``key`` the
+    split is the seeded random row split; with it, a hash of ``key`` decides the side, so
+    reruns and other engines agree.  Without ``word_vectors``, skip-gram vectors are
+    trained on the training side's words.  The report is written under the model folder.
+    """
+    from simlabel.operators.corpus import split_keyed, split_random_sides
+
+    if key is None:
+        sided = split_random_sides(corpus, weights, seed)
+    else:
+        sided = split_keyed(corpus, key, train_share=weights[0] / float(sum(weights)), salt=str(seed))
+    if word_vectors is None:
+        h = run_trained_holdout(sided, model_dir=model_dir, seed=seed, num_partitions=num_partitions)
+    else:
+        h = run_holdout(sided, word_vectors, model_dir=model_dir)
+    return save_report(h.report(), f"{h.model.model_dir}/report")
+
+
 def save_report(report: DataFrame, path: str) -> DataFrame:
     """Write a report table and return it read back."""
     report.write.mode("errorifexists").parquet(path)

@@ -43,3 +43,36 @@ def test_classify_trains_vectors_when_none_given(spark):
     got = {r["sentence"]: r for r in classify(train, test, num_partitions=1).collect()}
     assert got["zzz"]["prediction"] == 0 and got["zzz"]["score"] == 0.0
     assert all(-1 - 1e-9 <= r["score"] <= 1 + 1e-9 for r in got.values())
+
+
+def test_embed_sentences_and_score_pairs(spark):
+    from pyspark.sql import functions as F
+
+    from simlabel.operators.embedding import embed_sentences
+    from simlabel.operators.similarity import score_pairs
+
+    vectors = spark.createDataFrame([("east", [2.0, 0.0]), ("slope", [3.0, 4.0])], "word string, vector array<double>")
+    df = spark.createDataFrame([(1, "east"), (2, "slope"), (3, "east"), (4, None)], "id int, sentence string")
+    emb = embed_sentences(df, vectors, dim=2)
+    assert emb.count() == 4 and "_sid" not in emb.columns
+    pairs = emb.alias("a").join(emb.alias("b"), F.col("a.id") + 2 == F.col("b.id")).select(
+        F.col("a.unit").alias("u"), F.col("b.unit").alias("v")
+    )
+    assert sorted(r["dot"] for r in score_pairs(pairs, "u", "v").collect()) == [0.0, 1.0]
+    bad = spark.createDataFrame([([1.0], [1.0, 2.0])], "u array<double>, v array<double>")
+    with pytest.raises(Exception):
+        score_pairs(bad, "u", "v").collect()
+
+
+def test_holdout_experiment_keyed_matches_report(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from simlabel.plans import report_jobs
+    from simlabel.plans.experiments import holdout_experiment
+
+    corpus = report_jobs.reports(spark, sf001).select(
+        "report_id", F.lower("descript").alias("sentence"), "category"
+    )
+    got = holdout_experiment(corpus, key="report_id", word_vectors=report_jobs.word_vectors(spark, sf001))
+    want = report_jobs.holdout_report_fixed_vectors(spark, sf001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
