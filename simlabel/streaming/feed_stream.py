@@ -12,6 +12,8 @@ the latest version of each key over all change sets (merge on read).
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -195,8 +197,14 @@ def stream_daily_category_counts(
         .outputMode("append")
     )
     emitted = spark.read.schema("day date, predicted_category string, messages bigint").parquet(out_dir)
-    whole = spark.read.schema(FEED_SCHEMA).parquet(source_path).dropDuplicates(["event_id"])
-    still_open = _daily_counts(classified(whole)).join(emitted.select("day").distinct(), "day", "left_anti")
+    # Days are emitted in order once the watermark passes them, so the open days are the
+    # ones after the last emitted day; only messages received from then on are re-read.
+    last = emitted.agg(F.max("day")).first()[0]
+    whole = spark.read.schema(FEED_SCHEMA).parquet(source_path)
+    if last is not None:
+        start = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        whole = whole.where(F.col("received_at") >= F.lit(start))
+    still_open = _daily_counts(classified(whole.dropDuplicates(["event_id"])))
     return emitted.unionByName(still_open)
 
 
