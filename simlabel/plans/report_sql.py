@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the report jobs, used to test them.
 
 Each constant computes one job's result from the raw tables registered as views under
 their own names (``crime_reports``, ``word_vectors``, ``report_feed``).  The SQL works

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs on the shared tables, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the jobs on the shared tables, used to test them."""
 
 from __future__ import annotations
 

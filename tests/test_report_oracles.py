@@ -1,4 +1,4 @@
-"""Each report job against its reference SQL in DuckDB, on the sf0.01 tables."""
+"""Each report job against its expected-result SQL in DuckDB, on the sf0.01 tables."""
 
 import pytest
 
@@ -69,5 +69,5 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, con, job, sql):
+def test_job_matches_expected_sql(spark, sf001, con, job, sql):
     assert compare(job(spark, sf001), con, sql) == []
