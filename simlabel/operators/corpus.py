@@ -90,8 +90,20 @@ def split_random_sides(
 
 
 def split_corpus(
-    df: DataFrame, weights: Sequence[float] = (0.6, 0.4), seed: int = 123
+    df: DataFrame, weights: Sequence[float] = (0.6, 0.4), seed: int = 123, key: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Seeded random row split into (train, test), as ``DataFrame.randomSplit`` does it."""
-    train, test = df.randomSplit(list(weights), seed)
-    return train, test
+    """Split into (train, test).
+
+    Without ``key``: the seeded random row split of ``DataFrame.randomSplit``.  With
+    ``key``: a hash of that column (salted with the seed) decides, so the split is
+    repeatable across runs, partitionings and engines, and equal keys share a side.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    share = weights[0] / float(sum(weights))
+    sided = df.withColumn("_side", keyed_side(key, train_share=share, salt=str(seed)))
+    return (
+        sided.where(F.col("_side") == TRAIN).drop("_side"),
+        sided.where(F.col("_side") == TEST).drop("_side"),
+    )

@@ -54,3 +54,14 @@ def test_language_holdout_quality_floor(spark, sf001):
     report = shared_jobs.language_holdout_report(spark, sf001, num_partitions=1).collect()
     assert report[0]["accuracy"] >= 0.95
     assert sum(r["support"] for r in report) == 393
+
+
+def test_split_corpus_keyed_is_disjoint_and_complete(spark, sf001):
+    from simlabel.operators.corpus import split_corpus
+
+    df = report_jobs.reports(spark, sf001).select("report_id")
+    train, test = split_corpus(df, key="report_id")
+    assert train.count() + test.count() == df.count()
+    assert train.join(test, "report_id").count() == 0
+    keyed = {r["report_id"]: r["side"] for r in report_jobs.split_reports_keyed(spark, sf001).collect()}
+    assert all(keyed[r["report_id"]] == "train" for r in train.collect())

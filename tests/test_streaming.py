@@ -74,3 +74,17 @@ def test_merge_is_order_and_repeat_free(spark, tmp_path, sf0001):
     split = read_current(spark, table).select(whole.columns)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
     assert whole.count() == feed.select("report_id").distinct().count()
+
+
+def test_daily_counts_restart(spark, tmp_path, sf0001):
+    from simlabel.streaming.feed_stream import stream_daily_category_counts
+
+    feed = read_table(spark, sf0001, "report_feed")
+    model = feed_jobs.fit_feed_model(spark, sf0001)
+    src, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _write_parts(feed, src, 4, which=range(2))
+    stream_daily_category_counts(spark, src, model, out, ck)
+    _write_parts(feed, src, 4, which=range(2, 4))
+    got = stream_daily_category_counts(spark, src, model, out, ck)
+    assert got.groupBy("day", "predicted_category").count().where("count > 1").count() == 0
+    assert got.agg(F.sum("messages")).first()[0] == feed.select("event_id").distinct().count()
