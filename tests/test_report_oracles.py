@@ -71,3 +71,35 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_expected_sql(spark, sf001, con, job, sql):
     assert compare(job(spark, sf001), con, sql) == []
+
+
+ODD_CASES = [
+    (report_jobs.tokenize_reports_whitespace, report_sql.WHITESPACE_TOKENS_SQL),
+    (report_jobs.conflicting_labels, report_sql.CONFLICTING_LABELS_SQL),
+    (report_jobs.sentences_with_same_words, report_sql.SENTENCES_WITH_SAME_WORDS_SQL),
+    (report_jobs.validate_reports, report_sql.VALIDATE_REPORTS_SQL),
+    (report_jobs.word_vector_validation, report_sql.WORD_VECTOR_VALIDATION_SQL),
+    (report_jobs.vocabulary_coverage, report_sql.VOCABULARY_COVERAGE_SQL),
+    (report_jobs.fit_report_centroids, report_sql.FIT_CLASS_CENTROIDS_SQL),
+    (report_jobs.join_ground_truth, report_sql.JOIN_GROUND_TRUTH_SQL),
+    (report_jobs.holdout_report_fixed_vectors, report_sql.HOLDOUT_REPORT_SQL),
+    (report_jobs.metrics_by_month, report_sql.METRICS_BY_MONTH_SQL),
+    (feed_jobs.score_feed_batch, report_sql.SCORE_FEED_SQL),
+    (feed_jobs.feed_unknown_words, report_sql.FEED_UNKNOWN_WORDS_SQL),
+    (feed_jobs.amended_report_changes, report_sql.AMENDED_REPORT_CHANGES_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scales")
+    return path
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert compare(job(spark, odd_dir), duck(odd_dir), sql) == []
