@@ -47,6 +47,7 @@ def sentence_vectors(
     stop_words=ENGLISH_STOP_WORDS,
     vectors_checked: bool = False,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Per distinct sentence key: ``n_words``, ``n_known``, ``embedding`` and ``unit``.
 
@@ -58,12 +59,17 @@ def sentence_vectors(
     is tokenized once and its words are exploded under the 32-character key only, looked
     up in the vector table (broadcast when its size allows) and summed per key.  The
     partial sums collapse map-side, so the one shuffle after the lookup moves one small
-    row per distinct sentence.
+    row per distinct sentence.  ``broadcast`` records an earlier size check of the vector
+    table; when it is None the table is counted here.
     """
     keyed = sentences if key_col in sentences.columns else sentences.withColumn(key_col, sentence_key(sentence_col))
     distinct = keyed.select(key_col, sentence_col).distinct()
     vectors = word_vectors if vectors_checked else usable_word_vectors(word_vectors, dim)
-    vectors = broadcast_if_small(vectors.select("word", "vector"), max_broadcast_words)
+    vectors = vectors.select("word", "vector")
+    if broadcast is None:
+        vectors = broadcast_if_small(vectors, max_broadcast_words)
+    elif broadcast:
+        vectors = F.broadcast(vectors)
     exploded = distinct.select(
         key_col, F.explode_outer(sentence_words(sentence_col, tokenizer, stop_words)).alias("word")
     )

@@ -205,11 +205,11 @@ def fit_group_centroids(df: DataFrame, group_col: str, unit_col: str, dim: int)
 
 def collect_classes(centroids: DataFrame, label_col: str, category_col: str | None, max_classes: int) -> list[ClassCentroid]:
     """Bring a fitted centroid table (one row per class) to the driver, after checking its size."""
-    n = centroids.count()
-    if n > max_classes:
-        raise ValueError(f"{n} classes exceed max_classes={max_classes}")
     cat = F.col(category_col) if category_col else F.lit(None).cast("string")
-    rows = centroids.select(F.col(label_col).alias("l"), cat.alias("c"), "centroid").orderBy("l").collect()
+    ordered = centroids.select(F.col(label_col).alias("l"), cat.alias("c"), "centroid").orderBy("l")
+    rows = ordered.limit(max_classes + 1).collect()
+    if len(rows) > max_classes:
+        raise ValueError(f"more than max_classes={max_classes} classes")
     return [ClassCentroid(r["l"], r["c"], tuple(r["centroid"])) for r in rows]
 
 

@@ -51,6 +51,7 @@ class ClassifierModel:
     stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS
     max_broadcast_words: int = MAX_BROADCAST_WORDS
     word2vec: object | None = None
+    broadcast_vectors: bool | None = None
 
     @property
     def num_classes(self) -> int:
@@ -78,7 +79,7 @@ class ClassifierModel:
         """Per distinct sentence key: its embedding and unit vector under this model's word vectors."""
         return _embed(
             rows, self.word_vectors, self.word2vec, sentence_col, key_col, self.dim, self.tokenizer,
-            self.stop_words, self.max_broadcast_words,
+            self.stop_words, self.max_broadcast_words, self.broadcast_vectors,
         )
 
     def sentence_scores(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
@@ -108,12 +109,14 @@ class ClassifierModel:
         return apply_label_index(rows, self.label_index, self.num_classes, category_col, on_unseen=on_unseen)
 
 
-def _embed(rows, word_vectors, word2vec, sentence_col, key_col, dim, tokenizer, stop_words, max_broadcast_words):
+def _embed(
+    rows, word_vectors, word2vec, sentence_col, key_col, dim, tokenizer, stop_words, max_broadcast_words, broadcast
+):
     if word2vec is not None:
         return model_sentence_vectors(rows, word2vec, sentence_col, key_col, tokenizer, stop_words)
     return sentence_vectors(
         rows, word_vectors, sentence_col, key_col, dim, tokenizer, stop_words,
-        vectors_checked=True, max_broadcast_words=max_broadcast_words,
+        vectors_checked=True, max_broadcast_words=max_broadcast_words, broadcast=broadcast,
     )
 
 
@@ -161,11 +164,13 @@ def fit_classifier(
 
     fit_label_index(counts, weight_col="rows").write.mode("errorifexists").parquet(f"{model_dir}/label_index")
     index = spark.read.parquet(f"{model_dir}/label_index")
-    num_classes = index.count()
-    if num_classes > max_classes:
-        raise ValueError(f"{num_classes} classes exceed max_classes={max_classes}")
 
-    units = _embed(counts, vectors, word2vec, "sentence", "sid", dim, tokenizer, stop_words, max_broadcast_words)
+    # The vector table's size is checked once; scoring later reuses the decision.
+    broadcast_vectors = None if word2vec is not None else vectors.count() <= max_broadcast_words
+    units = _embed(
+        counts, vectors, word2vec, "sentence", "sid", dim, tokenizer, stop_words, max_broadcast_words,
+        broadcast_vectors,
+    )
     fit_class_centroids(counts, units, index, dim=dim).write.mode("errorifexists").parquet(f"{model_dir}/centroids")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
     classes = _collect_classes(centroids, max_classes)
@@ -180,6 +185,7 @@ def fit_classifier(
         stop_words=stop_words,
         max_broadcast_words=max_broadcast_words,
         word2vec=word2vec,
+        broadcast_vectors=broadcast_vectors,
     )
 
 
