@@ -82,21 +82,31 @@ class ClassifierModel:
             self.stop_words, self.max_broadcast_words, self.broadcast_vectors,
         )
 
-    def sentence_scores(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
-        """Per distinct sentence: key, text, unit vector and ``scores`` against every class."""
+    def sentence_scores(
+        self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid", keep_distinct: bool = True
+    ) -> DataFrame:
+        """Per distinct sentence: key, text, unit vector and ``scores`` against every class.
+
+        With ``keep_distinct`` the distinct sentences are written as a table first, so
+        ``rows`` is scanned once; pass False when ``rows`` is already cached or small.
+        """
         keyed = with_sentence_key(rows, sentence_col, key_col)
-        distinct = materialize(keyed.select(key_col, sentence_col).distinct(), "sentences")
+        distinct = keyed.select(key_col, sentence_col).distinct()
+        if keep_distinct:
+            distinct = materialize(distinct, "sentences")
         vectors = self.sentence_vectors(distinct, sentence_col, key_col)
         return self.scores(distinct.join(vectors.select(key_col, "unit"), key_col, "inner"))
 
-    def predict(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
+    def predict(
+        self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid", keep_distinct: bool = True
+    ) -> DataFrame:
         """One row per distinct sentence: ``sid, sentence, prediction, predicted_category, score``.
 
         A tie (equal at 12 decimals) goes to the lowest label, so a sentence with no
         known word scores 0 everywhere and gets label 0.  Negative winners are kept.
         """
         best = best_of("scores")
-        return self.sentence_scores(rows, sentence_col, key_col).select(
+        return self.sentence_scores(rows, sentence_col, key_col, keep_distinct).select(
             key_col,
             sentence_col,
             best["label"].alias("prediction"),

@@ -121,12 +121,15 @@ def score_feed_stream(
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = latest_messages(batch).withColumn("sentence", lower_text("descript"))
-        latest = latest.withColumn("sid", sentence_key("sentence"))
-        predictions = model.predict(latest)
-        scored = latest.select("report_id", "event_id", "received_at", "sid", "sentence").join(
-            predictions.select("sid", "prediction", "predicted_category", "score"), "sid", "left"
-        )
-        append_changes(scored.drop("sid"), table_dir, batch_id)
+        latest = latest.withColumn("sid", sentence_key("sentence")).persist()
+        try:
+            predictions = model.predict(latest, keep_distinct=False)
+            scored = latest.select("report_id", "event_id", "received_at", "sid", "sentence").join(
+                predictions.select("sid", "prediction", "predicted_category", "score"), "sid", "left"
+            )
+            append_changes(scored.drop("sid"), table_dir, batch_id)
+        finally:
+            latest.unpersist()
 
     stream = read_stream(spark, source_path, FEED_SCHEMA, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
