@@ -11,7 +11,7 @@ from simlabel.functions.vectors import zeros
 from simlabel.operators.corpus import TEST, TRAIN
 from simlabel.operators.embedding import broadcast_if_small, sentence_vectors, sentence_words
 from simlabel.operators.similarity import ClassCentroid, best_of, class_scores, classes_literal
-from simlabel.operators.evaluation import accuracy, class_report, scored_counts
+from simlabel.operators.evaluation import class_report, scored_counts
 from simlabel.operators.word_vectors import fit_word2vec, vectors_to_arrays
 from simlabel.plans.classifier import MAX_CLASSES, ClassifierModel, fit_classifier, with_sentence_key
 from simlabel.session import materialize, new_work_dir
