@@ -39,7 +39,7 @@ def apply_label_index(
     ``on_unseen`` decides what happens to a category that is not in the index, or NULL:
     'keep' gives it label ``num_classes`` (one extra label, counted wrong later), 'skip'
     drops the row, and 'error' stops the job.  The index has one row per class and is
-    broadcast.
+    broadcast; fitting checks its size against the class limit.
     """
     lookup = F.broadcast(index.select(F.col("category").alias("_cat"), F.col("label").alias("_label")))
     joined = df.join(lookup, df[category_col].eqNullSafe(lookup["_cat"]), "left").drop("_cat")

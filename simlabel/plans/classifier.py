@@ -174,6 +174,9 @@ def fit_classifier(
 
     fit_label_index(counts, weight_col="rows").write.mode("errorifexists").parquet(f"{model_dir}/label_index")
     index = spark.read.parquet(f"{model_dir}/label_index")
+    # The index is broadcast below and in scoring, so its size is checked first.
+    if index.limit(max_classes + 1).count() > max_classes:
+        raise ValueError(f"more than max_classes={max_classes} classes")
 
     # The vector table's size is checked once; scoring later reuses the decision.
     broadcast_vectors = None if word2vec is not None else vectors.count() <= max_broadcast_words

@@ -25,7 +25,7 @@ from simlabel.operators.word_vectors import (
     validate_word_vectors,
     vectors_to_arrays,
 )
-from simlabel.plans.classifier import fit_classifier
+from simlabel.plans.classifier import MAX_CLASSES, fit_classifier
 from simlabel.plans.experiments import (
     Holdout,
     fit_trained_vectors,
@@ -259,8 +259,11 @@ def apply_report_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "label_index")
     index.write.parquet(path)
     index = spark.read.parquet(path)
+    num_classes = index.count()
+    if num_classes > MAX_CLASSES:
+        raise ValueError(f"{num_classes} classes exceed {MAX_CLASSES}")
     test = rows.where(F.col("side") == TEST)
-    return apply_label_index(test, index, index.count()).select("report_id", "category", "label")
+    return apply_label_index(test, index, num_classes).select("report_id", "category", "label")
 
 
 def fit_report_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
