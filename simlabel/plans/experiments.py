@@ -62,7 +62,7 @@ def run_holdout(
     labelled = model.label(test)
     # One pass over the test rows: counts per (text, label), kept as a table.
     counts = materialize(labelled.groupBy("sid", "sentence", "label").agg(F.count(F.lit(1)).alias("rows")), "test_counts")
-    return Holdout(model, labelled, model.predict(counts), counts)
+    return Holdout(model, labelled, model.predict(counts, keep_distinct=False), counts)
 
 
 def fit_trained_word2vec(

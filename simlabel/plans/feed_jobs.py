@@ -47,8 +47,12 @@ def latest_reports(messages: DataFrame) -> DataFrame:
 
 
 def classify_reports(model: ClassifierModel, reports: DataFrame) -> DataFrame:
-    """One prediction per report: its sentence is classified once per distinct text."""
-    predictions = model.predict(reports)
+    """One prediction per report: its sentence is classified once per distinct text.
+
+    ``reports`` is a written table (see :func:`latest_reports`), so it is read twice
+    rather than copied again.
+    """
+    predictions = model.predict(reports, keep_distinct=False)
     return reports.select("report_id", "event_id", "sid", "sentence").join(
         predictions.select("sid", "prediction", "predicted_category", "score"), "sid", "left"
     ).select(*PREDICTION_COLUMNS)
@@ -142,7 +146,7 @@ def amended_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = fit_feed_model(spark, data_dir)
     messages = distinct_messages(feed(spark, data_dir))
-    predictions = model.predict(messages).select("sid", "prediction", "predicted_category")
+    predictions = model.predict(messages, keep_distinct=False).select("sid", "prediction", "predicted_category")
     scored = messages.join(predictions, "sid", "left")
     order = F.struct("received_at", "event_id")
     version = F.struct("event_id", "predicted_category")
@@ -172,7 +176,7 @@ def feed_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_feed_model(spark, data_dir)
     messages = distinct_messages(feed(spark, data_dir)).withColumn("day", utc_date("received_at"))
     counts = messages.groupBy("sid", "source", "day").agg(F.count(F.lit(1)).alias("_rows"))
-    predictions = model.predict(messages).select("sid", "predicted_category")
+    predictions = model.predict(messages, keep_distinct=False).select("sid", "predicted_category")
     per_category = (
         counts.join(predictions, "sid", "left")
         .groupBy("day", "source", "predicted_category")
