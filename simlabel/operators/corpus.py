@@ -45,6 +45,30 @@ def sentence_key(sentence: str | Column = "sentence") -> Column:
     return F.coalesce(F.md5(s), F.lit("null"))
 
 
+def distinct_sentences(rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
+    """Distinct (key, text) pairs; the key is computed after de-duplication when missing."""
+    if key_col in rows.columns:
+        return rows.select(key_col, sentence_col).distinct()
+    return rows.select(sentence_col).distinct().withColumn(key_col, sentence_key(sentence_col))
+
+
+def count_by_sentence(
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    sentence_col: str = "sentence",
+    key_col: str = "sid",
+    out: str = "rows",
+) -> DataFrame:
+    """Rows counted per (text, *by), with the sentence key added to the counted table.
+
+    Grouping hashes the text once per row; the MD5 key is then computed once per
+    distinct combination instead of once per row.
+    """
+    keys = [key_col] if key_col in rows.columns else []
+    counts = rows.groupBy(*keys, sentence_col, *by).agg(F.count(F.lit(1)).alias(out))
+    return counts if keys else counts.withColumn(key_col, sentence_key(sentence_col))
+
+
 def keyed_side(
     key: str | Column,
     train_share: float = 0.6,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from simlabel.functions.text import ENGLISH_STOP_WORDS, drop_stop_words, word_tokens
 from simlabel.functions.vectors import scale_to_unit, zeros
-from simlabel.operators.corpus import sentence_key
+from simlabel.operators.corpus import distinct_sentences, sentence_key
 from simlabel.operators.word_vectors import usable_word_vectors
 
 # Largest word-vector table joined by broadcast; above it the word join shuffles.
@@ -62,8 +62,7 @@ def sentence_vectors(
     row per distinct sentence.  ``broadcast`` records an earlier size check of the vector
     table; when it is None the table is counted here.
     """
-    keyed = sentences if key_col in sentences.columns else sentences.withColumn(key_col, sentence_key(sentence_col))
-    distinct = keyed.select(key_col, sentence_col).distinct()
+    distinct = distinct_sentences(sentences, sentence_col, key_col)
     vectors = word_vectors if vectors_checked else usable_word_vectors(word_vectors, dim)
     vectors = vectors.select("word", "vector")
     if broadcast is None:
@@ -107,8 +106,7 @@ def sentence_features(
 
     Like :func:`sentence_vectors`, with the sentence text and its word list attached.
     """
-    keyed = rows if key_col in rows.columns else rows.withColumn(key_col, sentence_key(sentence_col))
-    distinct = keyed.select(key_col, sentence_col).distinct()
+    distinct = distinct_sentences(rows, sentence_col, key_col)
     vectors = sentence_vectors(
         distinct, word_vectors, sentence_col, key_col, dim, tokenizer, stop_words, vectors_checked, max_broadcast_words
     )
@@ -178,8 +176,7 @@ def model_sentence_vectors(
     """
     from pyspark.ml.functions import vector_to_array
 
-    keyed = sentences if key_col in sentences.columns else sentences.withColumn(key_col, sentence_key(sentence_col))
-    words = keyed.select(key_col, sentence_col).distinct().select(
+    words = distinct_sentences(sentences, sentence_col, key_col).select(
         key_col, sentence_words(sentence_col, tokenizer, stop_words).alias("_words")
     )
     embedded = word2vec.copy().setInputCol("_words").setOutputCol("_embedding").transform(words)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import ENGLISH_STOP_WORDS, word_tokens
-from simlabel.operators.corpus import TEST, TRAIN
+from simlabel.operators.corpus import TEST, TRAIN, count_by_sentence
 from simlabel.operators.embedding import sentence_words
 
 
@@ -58,12 +58,8 @@ def repeated_rows(df: DataFrame, id_col: str = "report_id") -> DataFrame:
 
 
 def sentence_counts(df: DataFrame, by: tuple[str, ...] = (), key_col: str = "sid") -> DataFrame:
-    """Rows counted per (sentence key, text, *by).
-
-    The text is a function of its key, so grouping by both adds no groups; it keeps the
-    aggregation hash-based (a text value as an aggregate buffer would force a sort).
-    """
-    return df.groupBy(key_col, "sentence", *by).agg(F.count(F.lit(1)).alias("rows"))
+    """Rows counted per (text, *by) with the sentence key; a hash aggregate keyed on the text."""
+    return count_by_sentence(df, by, "sentence", key_col)
 
 
 def conflicting_labels(df: DataFrame, key_col: str = "sid") -> DataFrame:
@@ -102,22 +98,26 @@ def split_balance(df: DataFrame, side_col: str = "side") -> DataFrame:
     )
 
 
-def train_test_overlap(df: DataFrame, side_col: str = "side", key_col: str = "sid") -> DataFrame:
-    """How many test rows and distinct test texts repeat a training text exactly."""
+def train_test_overlap(df: DataFrame, side_col: str = "side") -> DataFrame:
+    """How many test rows and distinct test texts repeat a training text exactly.
+
+    Both sides are reduced to distinct texts (with row counts) before they are joined.
+    """
     train_keys = (
         df.where(
             (F.col(side_col) == TRAIN) & F.col("category").isNotNull() & F.col("sentence").isNotNull()
         )
-        .select(key_col)
+        .select("sentence")
         .distinct()
         .withColumn("_seen", F.lit(True))
     )
     test = (
         df.where(F.col(side_col) == TEST)
-        .groupBy(key_col)
-        .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.col("sentence").isNotNull()).alias("_has_text"))
+        .groupBy("sentence")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_has_text", F.col("sentence").isNotNull())
     )
-    joined = test.join(train_keys, key_col, "left")
+    joined = test.join(train_keys, "sentence", "left")
     seen = F.coalesce(F.col("_seen"), F.lit(False)) & F.col("_has_text")
     return joined.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
@@ -166,7 +166,7 @@ def approx_vocabulary_size(
 
 def vocabulary_coverage(df: DataFrame, features: DataFrame, key_col: str = "sid") -> DataFrame:
     """Per category (NULL one group): rows, words, known words, coverage and rows with no known word."""
-    counts = df.groupBy(key_col, "category").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = count_by_sentence(df, ("category",), key_col=key_col, out="_rows")
     joined = counts.join(features.select(key_col, "n_words", "n_known"), key_col, "left")
     rows = F.col("_rows")
     return (

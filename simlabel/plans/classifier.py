@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import ENGLISH_STOP_WORDS, word_tokens
-from simlabel.operators.corpus import sentence_key
+from simlabel.operators.corpus import count_by_sentence, distinct_sentences, sentence_key
 from simlabel.operators.embedding import (
     MAX_BROADCAST_WORDS,
     model_sentence_vectors,
@@ -90,8 +90,7 @@ class ClassifierModel:
         With ``keep_distinct`` the distinct sentences are written as a table first, so
         ``rows`` is scanned once; pass False when ``rows`` is already cached or small.
         """
-        keyed = with_sentence_key(rows, sentence_col, key_col)
-        distinct = keyed.select(key_col, sentence_col).distinct()
+        distinct = distinct_sentences(rows, sentence_col, key_col)
         if keep_distinct:
             distinct = materialize(distinct, "sentences")
         vectors = self.sentence_vectors(distinct, sentence_col, key_col)
@@ -161,15 +160,11 @@ def fit_classifier(
     spark: SparkSession = train.sparkSession
     model_dir = model_dir or new_work_dir(spark, "model")
     vectors = word_vectors if vectors_checked else usable_word_vectors(word_vectors, dim)
-    keyed = with_sentence_key(
-        train.select(F.col(sentence_col).alias("sentence"), F.col(category_col).alias("category")).where(
-            F.col("category").isNotNull()
-        )
+    labelled = train.select(F.col(sentence_col).alias("sentence"), F.col(category_col).alias("category")).where(
+        F.col("category").isNotNull()
     )
     # The only pass over the training rows: counts per (text, category), kept as a table.
-    keyed.groupBy("sid", "sentence", "category").agg(F.count(F.lit(1)).alias("rows")).write.mode(
-        "errorifexists"
-    ).parquet(f"{model_dir}/sentence_counts")
+    count_by_sentence(labelled, ("category",)).write.mode("errorifexists").parquet(f"{model_dir}/sentence_counts")
     counts = spark.read.parquet(f"{model_dir}/sentence_counts")
 
     fit_label_index(counts, weight_col="rows").write.mode("errorifexists").parquet(f"{model_dir}/label_index")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simlabel.functions.vectors import zeros
-from simlabel.operators.corpus import TEST, TRAIN
+from simlabel.operators.corpus import TEST, TRAIN, count_by_sentence
 from simlabel.operators.embedding import broadcast_if_small, sentence_vectors, sentence_words
 from simlabel.operators.similarity import ClassCentroid, best_of, class_scores, classes_literal
 from simlabel.operators.evaluation import class_report, scored_counts
@@ -26,15 +26,20 @@ class Holdout:
     predictions: DataFrame
     test_counts: DataFrame
 
+    @property
+    def keyed_test(self) -> DataFrame:
+        """The labelled test rows with their sentence key, for per-row joins."""
+        return with_sentence_key(self.test)
+
     def confusion(self, by: tuple[str, ...] = ()) -> DataFrame:
         """Confusion counts of the test rows, optionally per extra grouping columns."""
         if not by:
             return scored_counts(self.test_counts, self.predictions, weight_col="rows")
-        return scored_counts(self.test, self.predictions, by=by)
+        return scored_counts(count_by_sentence(self.test, ("label", *by)), self.predictions, by=by, weight_col="rows")
 
     def scored_rows(self) -> DataFrame:
         """Every test row with its true label and the prediction of its sentence."""
-        return self.test.join(
+        return self.keyed_test.join(
             self.predictions.select("sid", "prediction", "predicted_category", "score"), "sid", "left"
         )
 
@@ -55,13 +60,12 @@ def run_holdout(
     Every test row is evaluated, repeats included; a category the training side never
     saw, and NULL, gets the extra label K.
     """
-    rows = with_sentence_key(rows)
     train = rows.where((F.col(side_col) == TRAIN) & F.col("category").isNotNull())
     test = rows.where(F.col(side_col) == TEST)
     model = fit_classifier(train, word_vectors, model_dir=model_dir, **fit_options)
     labelled = model.label(test)
     # One pass over the test rows: counts per (text, label), kept as a table.
-    counts = materialize(labelled.groupBy("sid", "sentence", "label").agg(F.count(F.lit(1)).alias("rows")), "test_counts")
+    counts = materialize(count_by_sentence(labelled, ("label",)), "test_counts")
     return Holdout(model, labelled, model.predict(counts, keep_distinct=False), counts)
 
 
@@ -169,10 +173,7 @@ def kfold_accuracy(
     """
     spark = rows.sparkSession
     work_dir = work_dir or new_work_dir(spark, "kfold")
-    rows = with_sentence_key(rows)
-    rows.groupBy(fold_col, "sid", "sentence", "category").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
-        f"{work_dir}/fold_counts"
-    )
+    count_by_sentence(rows, (fold_col, "category")).write.parquet(f"{work_dir}/fold_counts")
     counts = spark.read.parquet(f"{work_dir}/fold_counts")
 
     model_ids = F.array(*[F.lit(m) for m in range(folds)])

@@ -16,7 +16,7 @@ from simlabel.functions.text import lower_text
 from simlabel.functions.time import utc_month
 from simlabel.operators import corpus, evaluation, quality, similarity
 from simlabel.operators import text as text_ops
-from simlabel.operators.corpus import TEST, TRAIN, sentence_key, split_keyed, split_random_sides
+from simlabel.operators.corpus import TEST, TRAIN, split_keyed, split_random_sides
 from simlabel.operators.embedding import attach_features, sentence_vectors
 from simlabel.operators.labels import apply_label_index, fit_label_index
 from simlabel.operators.word_vectors import (
@@ -25,7 +25,7 @@ from simlabel.operators.word_vectors import (
     validate_word_vectors,
     vectors_to_arrays,
 )
-from simlabel.plans.classifier import MAX_CLASSES, fit_classifier
+from simlabel.plans.classifier import MAX_CLASSES, fit_classifier, with_sentence_key
 from simlabel.plans.experiments import (
     Holdout,
     fit_trained_vectors,
@@ -52,10 +52,9 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_reports(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """report_id, sentence (lower-cased descript), category, sentence key and keyed side."""
+    """report_id, sentence (lower-cased descript), category and keyed side."""
     df = reports(spark, data_dir).select("report_id", "descript", "category", *extra)
-    df = df.withColumn("sentence", lower_text("descript")).withColumn("sid", sentence_key("sentence"))
-    return split_keyed(df, "report_id")
+    return split_keyed(df.withColumn("sentence", lower_text("descript")), "report_id")
 
 
 def _holdout(spark: SparkSession, data_dir: str, *extra: str) -> Holdout:
@@ -215,14 +214,14 @@ def embed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report row: the mean word vector and its unit form."""
     rows = labelled_reports(spark, data_dir)
     vectors = sentence_vectors(rows, word_vectors(spark, data_dir), dim=DIM)
-    return attach_features(rows, vectors).select("report_id", "embedding", "unit")
+    return attach_features(with_sentence_key(rows), vectors).select("report_id", "embedding", "unit")
 
 
 def featurize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report row: side, sentence, tokens, words, embedding and unit (supplied vectors)."""
     rows = labelled_reports(spark, data_dir)
     vectors = sentence_vectors(rows, word_vectors(spark, data_dir), dim=DIM)
-    out = text_ops.remove_stop_words(text_ops.tokenize(attach_features(rows, vectors)))
+    out = text_ops.remove_stop_words(text_ops.tokenize(attach_features(with_sentence_key(rows), vectors)))
     return out.select("report_id", "side", "sentence", "tokens", "words", "embedding", "unit")
 
 
@@ -286,7 +285,7 @@ def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_classifier(
         rows.where((F.col("side") == TRAIN) & F.col("category").isNotNull()), word_vectors(spark, data_dir), dim=DIM
     )
-    return model.sentence_scores(rows.where(F.col("side") == TEST).select("sid", "sentence"))
+    return model.sentence_scores(rows.where(F.col("side") == TEST).select("sentence"))
 
 
 def classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +325,9 @@ def prediction_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row with its true label and its sentence's prediction."""
     h = _holdout(spark, data_dir)
-    return evaluation.join_ground_truth(h.test, h.predictions).select("report_id", "sentence", "label", "prediction")
+    return evaluation.join_ground_truth(h.keyed_test, h.predictions).select(
+        "report_id", "sentence", "label", "prediction"
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
