@@ -201,12 +201,29 @@ def _collect_classes(centroids: DataFrame, max_classes: int) -> list[ClassCentro
     return collect_classes(centroids, "label", "category", max_classes)
 
 
-def load_classifier(spark: SparkSession, model_dir: str, word_vectors: DataFrame, dim: int = 16) -> ClassifierModel:
-    """Re-open a model written by :func:`fit_classifier`."""
+def load_classifier(
+    spark: SparkSession,
+    model_dir: str,
+    word_vectors: DataFrame,
+    dim: int = 16,
+    max_classes: int = MAX_CLASSES,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+) -> ClassifierModel:
+    """Re-open a model written by :func:`fit_classifier` from its label index and centroid tables."""
     index = spark.read.parquet(f"{model_dir}/label_index")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
-    classes = _collect_classes(centroids, MAX_CLASSES)
-    return ClassifierModel(usable_word_vectors(word_vectors, dim), index, centroids, classes, model_dir, dim)
+    classes = collect_classes(centroids, "label", "category", max_classes)
+    vectors = usable_word_vectors(word_vectors, dim)
+    return ClassifierModel(
+        word_vectors=vectors,
+        label_index=index,
+        centroids=centroids,
+        classes=classes,
+        model_dir=model_dir,
+        dim=dim,
+        max_broadcast_words=max_broadcast_words,
+        broadcast_vectors=vectors.count() <= max_broadcast_words,
+    )
 
 
 def classify(

@@ -255,9 +255,12 @@ def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _feed_model(spark: SparkSession, data_dir: str) -> ClassifierModel:
+    """Fit on all labelled reports, then load the written model tables for the stream."""
+    from simlabel.plans.classifier import load_classifier
     from simlabel.plans.feed_jobs import fit_feed_model
 
-    return fit_feed_model(spark, data_dir)
+    fitted = fit_feed_model(spark, data_dir)
+    return load_classifier(spark, fitted.model_dir, read_table(spark, data_dir, "word_vectors"), fitted.dim)
 
 
 def score_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
