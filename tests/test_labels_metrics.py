@@ -78,3 +78,21 @@ def test_metrics_match_mllib(spark, confusion):
     assert s["weighted_recall"] == pytest.approx(s["accuracy"])
     assert s["weighted_precision"] == pytest.approx(mllib.weightedPrecision)
     assert s["weighted_f1"] == pytest.approx(mllib.weightedFMeasure())
+
+
+def test_label_index_matches_string_indexer(spark, sf001):
+    from pyspark.ml.feature import StringIndexer
+    from pyspark.sql import functions as F
+
+    from simlabel.plans import report_jobs
+
+    rows = report_jobs.labelled_reports(spark, sf001)
+    train = rows.where((F.col("side") == "train") & F.col("category").isNotNull())
+    ours = {r["category"]: r["label"] for r in fit_label_index(train).collect()}
+    twin = StringIndexer(inputCol="category", outputCol="idx", stringOrderType="frequencyDesc").fit(train)
+    assert {c: i for i, c in enumerate(twin.labels)} == ours
+
+    test = rows.where(F.col("side") == "test").where(F.col("category").isin(list(ours)))
+    mine = apply_label_index(test, fit_label_index(train), len(ours))
+    theirs = twin.transform(mine)
+    assert theirs.where(F.col("idx").cast("int") != F.col("label")).count() == 0
