@@ -73,3 +73,13 @@ def test_repeated_training_rows_each_count(spark, vectors):
     c = fit_classifier(train, vectors, dim=2).centroids.first()["centroid"]
     assert c == pytest.approx([0.75, 0.25])
     assert train.where(F.col("category") == "A").count() == 4
+
+
+def test_empty_training_side(spark, vectors):
+    df = spark.createDataFrame([("test", "A", "east"), ("test", None, "north")], "side string, category string, sentence string")
+    h = run_holdout(df, vectors, dim=2)
+    assert h.model.num_classes == 0
+    preds = h.predictions.collect()
+    assert len(preds) == 2 and all(r["prediction"] is None for r in preds)
+    acc = accuracy(h.confusion()).first()
+    assert (acc["n"], acc["correct"]) == (2, 0)
