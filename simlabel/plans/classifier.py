@@ -19,8 +19,8 @@ from simlabel.operators.corpus import count_by_sentence, distinct_sentences, sen
 from simlabel.operators.embedding import (
     MAX_BROADCAST_WORDS,
     model_sentence_vectors,
-    sentence_features,
     sentence_vectors,
+    sentence_words,
 )
 from simlabel.operators.labels import apply_label_index, fit_label_index
 from simlabel.operators.similarity import (
@@ -59,17 +59,9 @@ class ClassifierModel:
 
     def features(self, rows: DataFrame, sentence_col: str = "sentence", key_col: str = "sid") -> DataFrame:
         """Per distinct sentence of ``rows``: key, sentence, words, embedding and unit vector."""
-        return sentence_features(
-            rows,
-            self.word_vectors,
-            sentence_col=sentence_col,
-            key_col=key_col,
-            dim=self.dim,
-            tokenizer=self.tokenizer,
-            stop_words=self.stop_words,
-            vectors_checked=True,
-            max_broadcast_words=self.max_broadcast_words,
-        )
+        distinct = distinct_sentences(rows, sentence_col, key_col)
+        texts = distinct.withColumn("words", sentence_words(sentence_col, self.tokenizer, self.stop_words))
+        return texts.join(self.sentence_vectors(distinct, sentence_col, key_col), key_col, "inner")
 
     def scores(self, features: DataFrame, unit_col: str = "unit") -> DataFrame:
         """Add ``scores``: per class, the unit vector's dot product with the centroid."""
@@ -181,7 +173,7 @@ def fit_classifier(
     )
     fit_class_centroids(counts, units, index, dim=dim).write.mode("errorifexists").parquet(f"{model_dir}/centroids")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
-    classes = _collect_classes(centroids, max_classes)
+    classes = collect_classes(centroids, "label", "category", max_classes)
     return ClassifierModel(
         word_vectors=vectors,
         label_index=index,
@@ -197,10 +189,6 @@ def fit_classifier(
     )
 
 
-def _collect_classes(centroids: DataFrame, max_classes: int) -> list[ClassCentroid]:
-    return collect_classes(centroids, "label", "category", max_classes)
-
-
 def load_classifier(
     spark: SparkSession,
     model_dir: str,

@@ -94,3 +94,10 @@ def test_scores_bounded_and_units_normed(spark, sf001):
     emb = report_jobs.embed_reports(spark, sf001)
     norms = emb.select(F.sqrt(F.aggregate("unit", F.lit(0.0), lambda a, x: a + x * x)).alias("n"))
     assert norms.where((F.abs(F.col("n") - 1) > 1e-9) & (F.col("n") != 0)).count() == 0
+
+
+def test_features_carry_words_and_units(spark, model):
+    rows = spark.createDataFrame([("the east",), ("slope unknown",), (None,)], "sentence string")
+    got = {r["sentence"]: (r["words"], r["unit"]) for r in model.features(rows).collect()}
+    assert got["the east"][0] == ["east"] and got["the east"][1] == pytest.approx([1.0, 0.0])
+    assert got[None] == ([], [0.0, 0.0])
