@@ -14,17 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import lower_text
 from simlabel.functions.time import utc_date
 from simlabel.operators.corpus import sentence_key
-from simlabel.operators.embedding import MAX_BROADCAST_WORDS, sentence_words
+from simlabel.operators.embedding import MAX_BROADCAST_WORDS
 from simlabel.operators.feed import FEED_COLUMNS, append_changes, latest_messages, read_current
-from simlabel.operators.similarity import best_of, class_scores
 from simlabel.plans.classifier import ClassifierModel
 from simlabel.session import new_work_dir
 from simlabel.sources.tables import read_table, table_stream_path
@@ -53,51 +50,6 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
-# ---- per-row embedding inside a streaming plan --------------------------------------------------------
-
-
-def unit_embedding_udf(spark: SparkSession, word_vectors: DataFrame, dim: int, max_words: int = MAX_BROADCAST_WORDS):
-    """A pandas UDF from a word list to its unit-length mean word vector.
-
-    The mean divides by all words, unknown ones included; no known word gives zeros.
-
-    A streaming plan cannot de-duplicate sentences and re-aggregate word rows without
-    state, so the lookup runs per row against a broadcast copy of the vector table,
-    whose size is checked first.  Only the dictionary lookup and the mean run in Python,
-    one Arrow batch at a time.
-    """
-    vectors = word_vectors.select("word", "vector")
-    n = vectors.count()
-    if n > max_words:
-        raise ValueError(f"{n} word vectors exceed the broadcast limit {max_words}")
-    table = {r["word"]: np.asarray(r["vector"], dtype=np.float64) for r in vectors.toLocalIterator()}
-    shared = spark.sparkContext.broadcast(table)
-
-    @F.pandas_udf("array<double>")
-    def mean_vector(words: pd.Series) -> pd.Series:
-        lookup = shared.value
-        out = []
-        for ws in words:
-            total = np.zeros(dim)
-            count = 0 if ws is None else len(ws)
-            for w in ws if count else ():
-                v = lookup.get(w)
-                if v is not None:
-                    total = total + v
-            if count:
-                total = total / count
-            norm = float(np.sqrt(np.dot(total, total)))
-            out.append(total / norm if norm > 0 else total)
-        return pd.Series(out)
-
-    return mean_vector
-
-
-def classify_column(model: ClassifierModel, unit: Column) -> Column:
-    """The best class struct (label, category, score) of a unit-vector column."""
-    return best_of(class_scores(unit, model.classes))
-
-
 # ---- classified upserts ---------------------------------------------------------------------------------
 
 
@@ -167,6 +119,43 @@ def _daily_counts(classified: DataFrame) -> DataFrame:
     ).select(utc_date(F.col("w.start")).alias("day"), "predicted_category", "messages")
 
 
+CLASSIFIED_SCHEMA = "event_id bigint, received_at timestamp, predicted_category string"
+
+
+def classify_feed_stream(
+    spark: SparkSession,
+    source_path: str,
+    model: ClassifierModel,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+) -> None:
+    """Append every incoming message with its predicted category to a classified-messages table.
+
+    Each micro-batch is classified with the batch model (distinct texts only, no Python)
+    and written as its own change set, so a replayed batch replaces its own output.
+    """
+    def classify(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.select(
+            "event_id", "received_at", lower_text("descript").alias("sentence")
+        ).withColumn("sid", sentence_key("sentence")).persist()
+        try:
+            predictions = model.predict(messages, keep_distinct=False).select("sid", "predicted_category")
+            classified = messages.join(predictions, "sid", "left").select("event_id", "received_at", "predicted_category")
+            append_changes(classified, table_dir, batch_id)
+        finally:
+            messages.unpersist()
+
+    stream = read_stream(spark, source_path, FEED_SCHEMA, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(classify).option("checkpointLocation", checkpoint_dir))
+
+
+def _daily_counts(classified: DataFrame) -> DataFrame:
+    return classified.groupBy(F.window("received_at", "1 day").alias("w"), "predicted_category").agg(
+        F.count(F.lit(1)).alias("messages")
+    ).select(utc_date(F.col("w.start")).alias("day"), "predicted_category", "messages")
+
+
 def stream_daily_category_counts(
     spark: SparkSession,
     source_path: str,
@@ -178,37 +167,35 @@ def stream_daily_category_counts(
 ) -> DataFrame:
     """Messages per UTC day of received_at and predicted category, emitted once a day is final.
 
-    Copies are dropped within the lateness allowance, each message is classified, and the
-    day windows are appended when the watermark passes them.  When the input is bounded
-    and fully read, the days still open are closed by the same aggregation over the whole
-    input, restricted to days the stream has not emitted.
+    Two streams: the first classifies incoming messages into ``<out_dir>/classified``;
+    the second reads that table as a stream, drops copies within the lateness
+    allowance and appends day windows to ``<out_dir>/days`` when the watermark passes
+    them.  When the input is bounded and fully read, the days still open are closed by
+    the same aggregation over the messages received after the last emitted day.
     """
-    embed = unit_embedding_udf(spark, model.word_vectors, model.dim)
-
-    def classified(df: DataFrame) -> DataFrame:
-        words = sentence_words(lower_text("descript"), model.tokenizer, model.stop_words)
-        with_unit = df.withColumn("_unit", embed(words))
-        return with_unit.withColumn("predicted_category", classify_column(model, F.col("_unit"))["category"])
-
-    stream = read_stream(spark, source_path, FEED_SCHEMA, max_files_per_trigger)
+    classified_dir, days_dir = f"{out_dir}/classified", f"{out_dir}/days"
+    classify_feed_stream(
+        spark, source_path, model, classified_dir, f"{checkpoint_dir}/classify", max_files_per_trigger
+    )
+    changes = f"{classified_dir}/changes/batch=*"
+    stream = spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(changes)
     deduped = stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
     run_available(
-        _daily_counts(classified(deduped))
+        _daily_counts(deduped)
         .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
+        .option("path", days_dir)
+        .option("checkpointLocation", f"{checkpoint_dir}/count")
         .outputMode("append")
     )
-    emitted = spark.read.schema("day date, predicted_category string, messages bigint").parquet(out_dir)
+    emitted = spark.read.schema("day date, predicted_category string, messages bigint").parquet(days_dir)
     # Days are emitted in order once the watermark passes them, so the open days are the
     # ones after the last emitted day; only messages received from then on are re-read.
     last = emitted.agg(F.max("day")).first()[0]
-    whole = spark.read.schema(FEED_SCHEMA).parquet(source_path)
+    tail = spark.read.schema(CLASSIFIED_SCHEMA).parquet(changes)
     if last is not None:
         start = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-        whole = whole.where(F.col("received_at") >= F.lit(start))
-    still_open = _daily_counts(classified(whole.dropDuplicates(["event_id"])))
-    return emitted.unionByName(still_open)
+        tail = tail.where(F.col("received_at") >= F.lit(start))
+    return emitted.unionByName(_daily_counts(tail.dropDuplicates(["event_id"])))
 
 
 def stream_class_centroids(
@@ -220,30 +207,42 @@ def stream_class_centroids(
     dim: int = 16,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Per category, the running row count and sum of unit vectors as streaming state.
+    """Per category, running row counts and sums of unit vectors, kept as per-batch partial sums.
 
-    Each micro-batch writes the categories it changed; the current centroids are the
-    latest sums per category divided by their counts.  Rows with NULL category are skipped.
+    Each micro-batch counts its rows per (text, category), embeds the distinct texts and
+    writes one partial (count and vector sum per category) under its batch id; a
+    replayed batch replaces its own partial, so nothing is counted twice.  The current
+    centroids are the summed partials divided by the summed counts.  Rows with NULL
+    category are skipped.
     """
+    from simlabel.operators.corpus import count_by_sentence
+    from simlabel.operators.embedding import sentence_vectors
     from simlabel.operators.word_vectors import usable_word_vectors
 
-    embed = unit_embedding_udf(spark, usable_word_vectors(word_vectors, dim), dim)
-    stream = read_stream(spark, source_path, REPORT_SCHEMA, max_files_per_trigger).where(F.col("category").isNotNull())
-    units = stream.select("category", embed(sentence_words(lower_text("descript"))).alias("unit"))
-    sums = units.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(F.col("unit")[j]).alias(f"s{j}") for j in range(dim)]
-    )
+    vectors = usable_word_vectors(word_vectors, dim)
+    small = vectors.count() <= MAX_BROADCAST_WORDS
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch.withColumn("batch_id", F.lit(batch_id)), out_dir, batch_id)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("category").isNotNull()).select(lower_text("descript").alias("sentence"), "category")
+        counts = count_by_sentence(rows, ("category",)).persist()
+        try:
+            units = sentence_vectors(counts, vectors, dim=dim, vectors_checked=True, broadcast=small)
+            partial = counts.join(units.select("sid", "unit"), "sid", "left").groupBy("category").agg(
+                F.sum("rows").alias("n"),
+                *[F.sum(F.col("rows") * F.col("unit")[j]).alias(f"s{j}") for j in range(dim)],
+            )
+            append_changes(partial, out_dir, batch_id)
+        finally:
+            counts.unpersist()
 
-    run_available(
-        sums.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir)
+    stream = read_stream(spark, source_path, REPORT_SCHEMA, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint_dir))
+    partials = spark.read.parquet(f"{out_dir}/changes").drop("batch")
+    totals = partials.groupBy("category").agg(
+        F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)]
     )
-    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch")
-    latest = changes.groupBy("category").agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("c"))
-    centroid = F.array(*[F.col(f"c.s{j}") / F.col("c.n").cast("double") for j in range(dim)])
-    return latest.select("category", F.col("c.n").cast("bigint").alias("n"), centroid.alias("centroid"))
+    centroid = F.array(*[F.col(f"s{j}") / F.col("n").cast("double") for j in range(dim)])
+    return totals.select("category", F.col("n").cast("bigint").alias("n"), centroid.alias("centroid"))
 
 
 # ---- jobs over a data folder --------------------------------------------------------------------------------
