@@ -48,8 +48,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Used for de-duplicated intermediates that several branches of a plan read: the
     input is scanned once, later branches read the small written table, and the
-    lineage is cut so a lost executor does not recompute the whole chain.
+    lineage is cut so a lost executor does not recompute the whole chain.  An empty
+    table reads back empty.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
