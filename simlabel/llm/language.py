@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import WordTable, id_and_text
+from simlabel.llm.texts import WordTable, id_and_text, slices
 
 # Documents of each language that the character models are fitted on, picked by hash.
 FIT_DOCUMENTS = 1500
@@ -116,7 +116,7 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable.of(key, lambda: (models.words, len(languages)))
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text in batch.column(1).to_pylist():
                 rows = table.rows((text or b"").split())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simlabel.llm.components import connected_components
-from simlabel.llm.texts import id_and_text, join_few, mix, word_hashes
+from simlabel.llm.texts import id_and_text, join_few, mix, slices, word_hashes
 from simlabel.session import materialize
 
 SHINGLE_WORDS = 5
@@ -59,7 +59,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each text: the size of its set, a digest of the set, and a number for each band."""
-    for batch in batches:
+    for batch in slices(batches):
         sizes, digests, bands = [], [], []
         for text in batch.column(1).to_pylist():
             found = shingles(text)

@@ -38,7 +38,7 @@ class WordIds(Remembered):
     PLAIN = re.compile(f"([a-zß-öø-ÿ]+)|[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(SIGNS)}]*")
 
     def __init__(self, definition: str):
-        super().__init__(self.encode_word)
+        super().__init__(self.encode_word, limit=800_000)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -48,11 +48,13 @@ class WordIds(Remembered):
 
     def encode_word(self, word: bytes) -> bytes:
         text = word.decode()
+        if text.isascii() and text.isalpha() and text.islower():
+            return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
         plain = self.PLAIN.fullmatch(text)
         if plain is None:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         elif plain[1]:
-            ids = [t.id for t in self.model.tokenize(text if text.isascii() else text.translate(self.as_bytes))]
+            ids = [t.id for t in self.model.tokenize(text.translate(self.as_bytes))]
         else:
             letters = text.rstrip(self.SIGNS)
             signs = text[len(letters) :]

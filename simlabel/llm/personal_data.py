@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simlabel.llm.texts import id_and_text
+from simlabel.llm.texts import id_and_text, slices
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
@@ -101,7 +101,7 @@ class Field:
 def count_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often tokens of each shape, and pairs of tokens, have which labels."""
     counts: Counter = Counter()
-    for batch in batches:
+    for batch in slices(batches):
         for text in batch.column(0).to_pylist():
             field = Field(text)
             labels = field.labels(pattern_spans(text))
@@ -187,7 +187,7 @@ def find_personal_data(docs: DataFrame, model: Potentials, id_col: str = "doc_id
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             spans = [model.spans((t or b"").decode()) for t in batch.column(1).to_pylist()]
             spans = [[dict(zip(("kind", "start", "end", "pattern"), s)) for s in found] for found in spans]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.bool_())]))
@@ -212,7 +212,7 @@ def redact(docs: DataFrame, model: Potentials, text_col: str = "text") -> DataFr
         return text and "".join(out) + text[at:]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             at = batch.schema.get_field_index(text_col)
             yield batch.set_column(at, batch.schema.field(at), pa.array(map(clean, batch.column(at).to_pylist()), pa.string()))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import RollingHash, id_and_text, join_few, word_hashes
+from simlabel.llm.texts import RollingHash, id_and_text, join_few, slices, word_hashes
 from simlabel.session import materialize
 
 SPANS = "spans array<struct<first:int,last:int>>"
@@ -41,7 +41,7 @@ def half_windows(hashes: np.ndarray, window: int) -> dict[str, np.ndarray]:
 
 def find_halves(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     kinds = {"half": np.int64, "around": np.int64, "first": np.int32, "last": np.int32}
-    for batch in batches:
+    for batch in slices(batches):
         found, ids = [], []
         for i, text in zip(*(c.to_pylist() for c in batch.columns)):
             words = (text or b"").split()
@@ -81,7 +81,7 @@ def merge_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each text without the words of windows that start within its spans."""
-    for batch in batches:
+    for batch in slices(batches):
         counts, removed, texts = [], [], []
         for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             words = (text or b"").split()

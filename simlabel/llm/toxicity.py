@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import WordTable, id_and_text
+from simlabel.llm.texts import WordTable, id_and_text, slices
 from simlabel.session import materialize
 
 # Labelled texts of each class that the model is fitted on, picked by the hash of their id.
@@ -55,7 +55,7 @@ def learn_lexicon(labelled: DataFrame, entries: int = LEXICON_ENTRIES) -> dict[s
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 words = {plain(w) for w in (text or b"").decode().split()} - {""}
                 found = list(set().union(*map(beginnings, words)))
@@ -105,7 +105,7 @@ def measure(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable.of(key, lambda: (lambda words: [word_numbers(w, lexicon) for w in words], 6))
-        for batch in batches:
+        for batch in slices(batches):
             found = [features(table.rows((t or b"").split())) for t in batch.column(len(kept)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.float64()))], [*kept, "features"])
 
