@@ -62,7 +62,7 @@ class Encoder:
             self.made.setdefault(vocabulary[a + b], (r, *pair))
         self.sizes = [len(t) for t in self.tokens]
         self.follows = Remembered(lambda pair: self.may_follow(pair >> 20, pair & 0xFFFFF))
-        self.pieces = Remembered(self.encode_piece)
+        self.pieces = Remembered(self.encode_piece, limit=700_000)
         self.automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             if i not in self.made or self.may_follow(*self.made[i][1:], self.made[i][0]):

@@ -82,7 +82,7 @@ class WordTable(dict):
 
     _last: tuple[str, WordTable] | None = None
 
-    def __init__(self, compute: Callable, width: int, limit: int = 400_000):
+    def __init__(self, compute: Callable, width: int, limit: int = 800_000):
         super().__init__()
         self.compute, self.limit, self.new = compute, limit, []
         self.values = np.zeros((1024, width), np.float32)
