@@ -34,8 +34,13 @@ def scale_to_unit(a: str | Column) -> Column:
     """Divide each element by the Euclidean length; an all-zero or empty array is unchanged."""
     arr = _col(a)
     norm = l2_norm(arr)
-    return F.when(norm > 0, F.transform(arr, lambda x: x / norm)).otherwise(
-        F.transform(arr, lambda x: x * F.lit(0.0))
+    # Squares of very small or large elements leave the range of doubles; dividing by the largest first keeps them in.
+    peak = F.array_max(F.transform(arr, F.abs))
+    scaled = F.transform(arr, lambda x: x / peak)
+    return (
+        F.when((norm > 1e-140) & (norm < 1e140), F.transform(arr, lambda x: x / norm))
+        .when(peak > 0, F.transform(scaled, lambda x: x / l2_norm(scaled)))
+        .otherwise(F.transform(arr, lambda x: x * F.lit(0.0)))
     )
 
 

@@ -12,6 +12,7 @@ no shuffle, and it grows linearly with the number of sentences.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -48,7 +49,7 @@ def fit_class_centroids(
     holds the unit vector per sentence key.  Zero vectors still count in ``n``; the
     centroid is the plain weighted mean, not re-normalised.
     """
-    labels = F.broadcast(index.select("category", "label"))
+    labels = index.select("category", "label")
     weighted = counts.join(vectors.select(key_col, "unit"), key_col, "left").join(labels, "category", "inner")
     unit = F.coalesce(F.col("unit"), zeros(dim))
     sums = weighted.groupBy("label", "category").agg(
@@ -67,16 +68,11 @@ def fit_class_centroids(
 def classes_literal(classes: Sequence[ClassCentroid]) -> Column:
     """The fitted classes as one constant ``array<struct<label, category, centroid>>``."""
     items = [
-        F.struct(
-            F.lit(c.label).cast("int").alias("label"),
-            F.lit(c.category).cast("string").alias("category"),
-            F.array(*[F.lit(float(x)) for x in c.centroid]).cast("array<double>").alias("centroid"),
-        )
+        {"label": c.label, "category": c.category, "centroid": [float(x) for x in c.centroid]}
         for c in sorted(classes, key=lambda c: c.label)
     ]
-    if not items:
-        return F.array().cast("array<struct<label:int,category:string,centroid:array<double>>>")
-    return F.array(*items)
+    # One JSON text, parsed once while planning, keeps the plan small with thousands of classes.
+    return F.from_json(F.lit(json.dumps(items)), "array<struct<label:int,category:string,centroid:array<double>>>")
 
 
 def class_scores(unit: str | Column, classes: Sequence[ClassCentroid] | Column) -> Column:
@@ -203,13 +199,11 @@ def fit_group_centroids(df: DataFrame, group_col: str, unit_col: str, dim: int)
     return sums.select(group_col, "n", centroid.alias("centroid"))
 
 
-def collect_classes(centroids: DataFrame, label_col: str, category_col: str | None, max_classes: int) -> list[ClassCentroid]:
-    """Bring a fitted centroid table (one row per class) to the driver, after checking its size."""
+def collect_classes(centroids: DataFrame, label_col: str, category_col: str | None) -> list[ClassCentroid]:
+    """Bring a fitted centroid table, one row per class, to the driver."""
     cat = F.col(category_col) if category_col else F.lit(None).cast("string")
     ordered = centroids.select(F.col(label_col).alias("l"), cat.alias("c"), "centroid").orderBy("l")
-    rows = ordered.limit(max_classes + 1).collect()
-    if len(rows) > max_classes:
-        raise ValueError(f"more than max_classes={max_classes} classes")
+    rows = ordered.collect()
     return [ClassCentroid(r["l"], r["c"], tuple(r["centroid"])) for r in rows]
 
 

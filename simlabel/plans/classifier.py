@@ -33,8 +33,6 @@ from simlabel.operators.similarity import (
 from simlabel.operators.word_vectors import usable_word_vectors
 from simlabel.session import materialize, new_work_dir
 
-# Most classes a model may hold: the centroids travel inside the scoring expression.
-MAX_CLASSES = 5000
 
 
 @dataclass
@@ -137,7 +135,6 @@ def fit_classifier(
     dim: int = 16,
     tokenizer: Callable[[Column], Column] = word_tokens,
     stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS,
-    max_classes: int = MAX_CLASSES,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
     vectors_checked: bool = False,
     word2vec: object | None = None,
@@ -161,9 +158,6 @@ def fit_classifier(
 
     fit_label_index(counts, weight_col="rows").write.mode("errorifexists").parquet(f"{model_dir}/label_index")
     index = spark.read.parquet(f"{model_dir}/label_index")
-    # The index is broadcast below and in scoring, so its size is checked first.
-    if index.limit(max_classes + 1).count() > max_classes:
-        raise ValueError(f"more than max_classes={max_classes} classes")
 
     # The vector table's size is checked once; scoring later reuses the decision.
     broadcast_vectors = None if word2vec is not None else vectors.count() <= max_broadcast_words
@@ -173,7 +167,7 @@ def fit_classifier(
     )
     fit_class_centroids(counts, units, index, dim=dim).write.mode("errorifexists").parquet(f"{model_dir}/centroids")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
-    classes = collect_classes(centroids, "label", "category", max_classes)
+    classes = collect_classes(centroids, "label", "category")
     return ClassifierModel(
         word_vectors=vectors,
         label_index=index,
@@ -194,13 +188,12 @@ def load_classifier(
     model_dir: str,
     word_vectors: DataFrame,
     dim: int = 16,
-    max_classes: int = MAX_CLASSES,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> ClassifierModel:
     """Re-open a model written by :func:`fit_classifier` from its label index and centroid tables."""
     index = spark.read.parquet(f"{model_dir}/label_index")
     centroids = spark.read.parquet(f"{model_dir}/centroids")
-    classes = collect_classes(centroids, "label", "category", max_classes)
+    classes = collect_classes(centroids, "label", "category")
     vectors = usable_word_vectors(word_vectors, dim)
     return ClassifierModel(
         word_vectors=vectors,

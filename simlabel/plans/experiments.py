@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from simlabel.functions.vectors import zeros
 from simlabel.operators.corpus import TEST, TRAIN, count_by_sentence
-from simlabel.operators.embedding import broadcast_if_small, sentence_vectors, sentence_words
+from simlabel.operators.embedding import sentence_vectors, sentence_words
 from simlabel.operators.similarity import ClassCentroid, best_of, class_scores, classes_literal
 from simlabel.operators.evaluation import class_report, scored_counts
 from simlabel.operators.word_vectors import fit_word2vec, vectors_to_arrays
-from simlabel.plans.classifier import MAX_CLASSES, ClassifierModel, fit_classifier, with_sentence_key
+from simlabel.plans.classifier import ClassifierModel, fit_classifier, with_sentence_key
 from simlabel.session import materialize, new_work_dir
 
 
@@ -138,7 +138,8 @@ def holdout_experiment(
     from simlabel.operators.corpus import split_keyed, split_random_sides
 
     if key is None:
-        sided = split_random_sides(corpus, weights, seed)
+        # Written once: read again with other input splits, the random sides would differ.
+        sided = materialize(split_random_sides(corpus, weights, seed), "random_sides")
     else:
         sided = split_keyed(corpus, key, train_share=weights[0] / float(sum(weights)), salt=str(seed))
     if word_vectors is None:
@@ -161,7 +162,6 @@ def kfold_accuracy(
     folds: int = 5,
     work_dir: str | None = None,
     dim: int = 16,
-    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Per fold f: train on the other folds, test on f; ``fold, train_rows, test_rows, correct, accuracy``.
 
@@ -190,7 +190,7 @@ def kfold_accuracy(
     index = spark.read.parquet(f"{work_dir}/label_index")
 
     units = sentence_vectors(counts, word_vectors, dim=dim)
-    labels = broadcast_if_small(index.select("model", "category", "label"), max_classes * folds)
+    labels = index.select("model", "category", "label")
     unit = F.coalesce(F.col("unit"), zeros(dim))
     sums = (
         train.join(units.select("sid", "unit"), "sid", "left")
@@ -202,9 +202,6 @@ def kfold_accuracy(
     sums.select("model", "label", "category", "n", centroid.alias("centroid")).write.parquet(f"{work_dir}/centroids")
     centroids = spark.read.parquet(f"{work_dir}/centroids")
     by_model: dict[int, list[ClassCentroid]] = {m: [] for m in range(folds)}
-    n_classes = centroids.count()
-    if n_classes > max_classes * folds:
-        raise ValueError(f"{n_classes} classes exceed max_classes={max_classes} per model")
     train_rows = {m: 0 for m in range(folds)}
     for r in centroids.collect():
         by_model[r["model"]].append(ClassCentroid(r["label"], r["category"], tuple(r["centroid"])))

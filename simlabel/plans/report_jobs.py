@@ -19,13 +19,14 @@ from simlabel.operators import text as text_ops
 from simlabel.operators.corpus import TEST, TRAIN, split_keyed, split_random_sides
 from simlabel.operators.embedding import attach_features, sentence_vectors
 from simlabel.operators.labels import apply_label_index, fit_label_index
+from simlabel.operators.similarity import score_pairs
 from simlabel.operators.word_vectors import (
     normalize_vectors,
     usable_word_vectors,
     validate_word_vectors,
     vectors_to_arrays,
 )
-from simlabel.plans.classifier import MAX_CLASSES, fit_classifier, with_sentence_key
+from simlabel.plans.classifier import fit_classifier, with_sentence_key
 from simlabel.plans.experiments import (
     Holdout,
     fit_trained_vectors,
@@ -34,7 +35,7 @@ from simlabel.plans.experiments import (
     run_trained_holdout,
     save_report,
 )
-from simlabel.session import new_work_dir
+from simlabel.session import materialize, new_work_dir
 from simlabel.sources.tables import read_table
 
 DIM = 16
@@ -181,7 +182,7 @@ def write_split_by_validity(checked: DataFrame, path: str) -> DataFrame:
     One pass over the input produces both tables; the result is read back from them.
     """
     checked.write.partitionBy("valid").parquet(path)
-    table = checked.sparkSession.read.parquet(path)
+    table = checked.sparkSession.read.schema(checked.schema).parquet(path)
     return table.withColumn("valid", F.col("valid").cast("boolean")).select(*checked.columns)
 
 
@@ -217,6 +218,17 @@ def embed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_features(with_sentence_key(rows), vectors).select("report_id", "embedding", "unit")
 
 
+def incident_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine between the texts of every two offences filed under one incident."""
+    # An incident holds a handful of offences, so pairs grow with the incidents.
+    incidents = reports(spark, data_dir).select("incident_id", "report_id").distinct()
+    units = embed_reports(spark, data_dir).select("report_id", "unit").dropDuplicates(["report_id"])
+    offences = materialize(incidents.join(units, "report_id"), "offence_vectors")
+    first, second = (offences.select("incident_id", F.col("report_id").alias(f"report_{s}"), F.col("unit").alias(s)) for s in "ab")
+    pairs = first.join(second, "incident_id").where("report_a < report_b")
+    return score_pairs(pairs, "a", "b").select("incident_id", "report_a", "report_b", "dot")
+
+
 def featurize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report row: side, sentence, tokens, words, embedding and unit (supplied vectors)."""
     rows = labelled_reports(spark, data_dir)
@@ -259,8 +271,6 @@ def apply_report_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index.write.parquet(path)
     index = spark.read.parquet(path)
     num_classes = index.count()
-    if num_classes > MAX_CLASSES:
-        raise ValueError(f"{num_classes} classes exceed {MAX_CLASSES}")
     test = rows.where(F.col("side") == TEST)
     return apply_label_index(test, index, num_classes).select("report_id", "category", "label")
 
@@ -394,7 +404,8 @@ def holdout_report_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: random 60/40 split (seed 123), trained vectors, per-class report table."""
     rows = reports(spark, data_dir).select("report_id", "descript", "category").where(F.col("category").isNotNull())
     rows = rows.withColumn("sentence", lower_text("descript"))
-    rows = split_random_sides(rows, (0.6, 0.4), SEED)
+    # Written once: read again with other input splits, the random sides would differ.
+    rows = materialize(split_random_sides(rows, (0.6, 0.4), SEED), "random_sides")
     h = run_trained_holdout(rows, dim=DIM, seed=SEED)
     return save_report(h.report(), f"{h.model.model_dir}/report")
 

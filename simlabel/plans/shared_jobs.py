@@ -14,7 +14,6 @@ from simlabel.functions.text import lower_text
 from simlabel.functions.vectors import scale_to_unit, valid_vector
 from simlabel.operators.corpus import TEST, TRAIN, split_keyed
 from simlabel.operators.similarity import best_of, class_scores, collect_classes, fit_group_centroids
-from simlabel.plans.classifier import MAX_CLASSES
 from simlabel.plans.experiments import run_trained_holdout, save_report
 from simlabel.sources.tables import read_table
 
@@ -48,7 +47,7 @@ def vector_holdout_predictions(spark: SparkSession, data_dir: str, dim: int = EM
     usable = emb.where(valid_vector(vec, dim)).select("vec_id", "label", scale_to_unit(vec).alias("unit"))
     sided = split_keyed(usable, "vec_id")
     centroids = fit_group_centroids(sided.where(F.col("side") == TRAIN), "label", "unit", dim)
-    classes = collect_classes(centroids, "label", None, MAX_CLASSES)
+    classes = collect_classes(centroids, "label", None)
     best = best_of(class_scores("unit", classes))
     return sided.where(F.col("side") == TEST).select(
         "vec_id", "label", best["label"].alias("prediction"), best["score"].alias("score")

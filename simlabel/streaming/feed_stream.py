@@ -37,9 +37,15 @@ REPORT_SCHEMA = (
 PREDICTION_COLUMNS = ("report_id", "event_id", "sentence", "prediction", "predicted_category", "score")
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files under ``path`` as a stream, in file order, with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files under ``path`` as a stream with a declared schema.
+
+    By default a micro-batch takes every file that has arrived, so a backlog uses the whole cluster.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def run_available(writer) -> None:
@@ -64,7 +70,7 @@ def score_feed_stream(
     model: ClassifierModel,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Classify incoming messages as they arrive and upsert them by report_id, later message wins.
 
@@ -93,24 +99,31 @@ def stream_feed_dedup(
     source_path: str,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = "1 hour",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Pass each message on once: redelivered copies (same event_id) are dropped.
 
-    De-duplication state is kept for ``lateness`` past the newest received_at seen, so it
-    stays bounded; the file sink with its checkpoint writes each message exactly once.
+    Copies share their received_at, so a batch is compared with the stored messages of its
+    own days alone, however late its files arrive.  Each batch has a folder of its own; a
+    batch replayed after a failure is compared with the other batches and overwrites it.
     """
+    stored = f"{FEED_SCHEMA}, batch bigint, day date"
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["event_id"]).withColumn("day", utc_date(F.col("received_at"))).persist()
+        try:
+            days = [r["day"] for r in fresh.select("day").distinct().collect()]
+            earlier = spark.read.schema(stored).parquet(out_dir).where((F.col("batch") != batch_id) & F.col("day").isin(days))
+            new = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
+            new.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/batch={batch_id}")
+        finally:
+            fresh.unpersist()
+
+    # Makes the folder, so that the first batch finds an empty table.
+    spark.createDataFrame([], stored).write.mode("append").partitionBy("batch", "day").parquet(out_dir)
     stream = read_stream(spark, source_path, FEED_SCHEMA, max_files_per_trigger)
-    deduped = stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    run_available(
-        deduped.select("event_id", *[c for c in FEED_COLUMNS if c != "event_id"])
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return spark.read.parquet(out_dir)
+    run_available(stream.writeStream.foreachBatch(pass_on).option("checkpointLocation", checkpoint_dir))
+    return spark.read.schema(stored).parquet(out_dir).select("event_id", *[c for c in FEED_COLUMNS if c != "event_id"])
 
 
 def _daily_counts(classified: DataFrame) -> DataFrame:
@@ -128,7 +141,7 @@ def classify_feed_stream(
     model: ClassifierModel,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Append every incoming message with its predicted category to a classified-messages table.
 
@@ -163,7 +176,7 @@ def stream_daily_category_counts(
     out_dir: str,
     checkpoint_dir: str,
     lateness: str = "1 hour",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Messages per UTC day of received_at and predicted category, emitted once a day is final.
 
@@ -205,7 +218,7 @@ def stream_class_centroids(
     out_dir: str,
     checkpoint_dir: str,
     dim: int = 16,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per category, running row counts and sums of unit vectors, kept as per-batch partial sums.
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from simlabel.plans import feed_jobs
@@ -88,3 +89,16 @@ def test_daily_counts_restart(spark, tmp_path, sf0001):
     got = stream_daily_category_counts(spark, src, model, out, ck)
     assert got.groupBy("day", "predicted_category").count().where("count > 1").count() == 0
     assert got.agg(F.sum("messages")).first()[0] == feed.select("event_id").distinct().count()
+
+
+@pytest.mark.parametrize("order", ["received_at", "report_id"])
+def test_dedup_keeps_every_message_of_many_files(spark, tmp_path, sf0001, order):
+    feed = read_table(spark, sf0001, "report_feed")
+    part = F.ntile(4).over(Window.orderBy(order)) if order == "received_at" else F.pmod(F.hash(order), F.lit(4)) + 1
+    parts = feed.withColumn("file", part).persist()
+    src, out, ck = (str(tmp_path / d) for d in ("feed", "out", "ck"))
+    for files in ([4, 2], [1, 3]):  # the restart finds older files
+        for n in files:
+            parts.where(F.col("file") == n).drop("file").coalesce(1).write.parquet(f"{src}/part={n}")
+        got = stream_feed_dedup(spark, src, out, ck, max_files_per_trigger=1)
+    assert sorted(map(str, got.collect())) == sorted(map(str, feed.distinct().select(got.columns).collect()))

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from simlabel.functions.vectors import array_dot, l2_norm, scale_to_unit, vector_problem
+from simlabel.operators.similarity import ClassCentroid, best_of, class_scores
 from simlabel.operators.word_vectors import normalize_vectors, validate_word_vectors
 
 
@@ -43,3 +44,15 @@ def test_normalize_vectors_any_length(spark):
     again = normalize_vectors(normalize_vectors(df).select("word", F.col("unit").alias("vector")))
     for r in again.collect():
         assert all(math.isclose(x, y) for x, y in zip(r["unit"], got[r["word"]]))
+
+
+def test_very_small_and_large_vectors_get_unit_length(spark):
+    rows = spark.createDataFrame([([3e-200, 4e-200],), ([3e200, 4e200],), ([0.0, 0.0],)], "v array<double>")
+    got = [r[0] for r in rows.select(scale_to_unit("v")).collect()]
+    assert [[round(x, 12) for x in v] for v in got] == [[0.6, 0.8], [0.6, 0.8], [0.0, 0.0]]
+
+
+def test_thousands_of_classes_can_be_scored(spark):
+    classes = [ClassCentroid(i, f"c{i}", (i / 6000, 1.0)) for i in range(6000)]
+    one = spark.createDataFrame([([1.0, 0.0],)], "u array<double>")
+    assert one.select(best_of(class_scores("u", classes))["category"]).first()[0] == "c5999"
