@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import lower_text
-from simlabel.functions.time import utc_date
+from simlabel.functions.time import utc_date, utc_month
 from simlabel.operators.corpus import sentence_key
 from simlabel.operators.embedding import MAX_BROADCAST_WORDS
 from simlabel.operators.feed import FEED_COLUMNS, append_changes, latest_messages, read_current
@@ -104,23 +104,23 @@ def stream_feed_dedup(
     """Pass each message on once: redelivered copies (same event_id) are dropped.
 
     Copies share their received_at, so a batch is compared with the stored messages of its
-    own days alone, however late its files arrive.  Each batch has a folder of its own; a
+    own months alone, however late its files arrive.  Each batch has a folder of its own; a
     batch replayed after a failure is compared with the other batches and overwrites it.
     """
-    stored = f"{FEED_SCHEMA}, batch bigint, day date"
+    stored = f"{FEED_SCHEMA}, batch bigint, month date"
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["event_id"]).withColumn("day", utc_date(F.col("received_at"))).persist()
+        fresh = batch.dropDuplicates(["event_id"]).withColumn("month", utc_month(F.col("received_at"))).persist()
         try:
-            days = [r["day"] for r in fresh.select("day").distinct().collect()]
-            earlier = spark.read.schema(stored).parquet(out_dir).where((F.col("batch") != batch_id) & F.col("day").isin(days))
+            months = [r["month"] for r in fresh.select("month").distinct().collect()]
+            earlier = spark.read.schema(stored).parquet(out_dir).where((F.col("batch") != batch_id) & F.col("month").isin(months))
             new = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
-            new.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/batch={batch_id}")
+            new.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/batch={batch_id}")
         finally:
             fresh.unpersist()
 
     # Makes the folder, so that the first batch finds an empty table.
-    spark.createDataFrame([], stored).write.mode("append").partitionBy("batch", "day").parquet(out_dir)
+    spark.createDataFrame([], stored).write.mode("append").partitionBy("batch", "month").parquet(out_dir)
     stream = read_stream(spark, source_path, FEED_SCHEMA, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(pass_on).option("checkpointLocation", checkpoint_dir))
     return spark.read.schema(stored).parquet(out_dir).select("event_id", *[c for c in FEED_COLUMNS if c != "event_id"])
