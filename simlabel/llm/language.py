@@ -15,10 +15,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import WordTable, id_and_text, slices
+from simlabel.llm.texts import WordTable, id_and_text, pick_of_each, slices
 
 # Documents of each language that the character models are fitted on, picked by hash.
 FIT_DOCUMENTS = 1500
@@ -62,8 +62,7 @@ class CharacterModels:
 
 def fit(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> CharacterModels:
     """Models from ``doc_id``, ``text``, ``lang``; up to ``documents`` of each language, by the hash of their id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents)
+    picked = pick_of_each(labelled.select("doc_id", "lang"), "lang", documents)
     texts = labelled.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi")
     words = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     padded = words.groupBy("lang", "word").count().withColumn("word", F.concat(F.lit("^^"), "word", F.lit("$")))

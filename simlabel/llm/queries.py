@@ -76,7 +76,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels.where(~held_out()), "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out()))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", predicted)
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Odd multiplier of the rolling hash, and its inverse modulo 2**64.
@@ -42,6 +42,19 @@ def join_few(docs: DataFrame, few: DataFrame, on: str, how: str = "inner") -> Da
     return docs.join(F.broadcast(few) if small else few, on, how)
 
 
+def pick_of_each(rows: DataFrame, kind: str, size: int) -> DataFrame:
+    """Up to ``size`` rows of each ``kind``, those with the least hash of ``doc_id``, numbered from 1 in ``n``.
+
+    ``total`` is the number of rows of that kind.  Rows whose hash is far above what is needed
+    drop out before any are gathered, so a task ranks about twice ``size`` rows, not a whole kind.
+    """
+    totals = rows.groupBy(kind).agg(F.count("*").alias("total"))
+    hashed = rows.join(F.broadcast(totals), kind).withColumn("hash", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40))
+    near = hashed.where(F.col("hash") * F.col("total") <= 2 * size + 100)
+    order = Window.partitionBy(kind).orderBy("hash", "doc_id")
+    return near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= size).drop("hash")
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import WordTable, id_and_text, slices
+from simlabel.llm.texts import WordTable, id_and_text, pick_of_each, slices
 from simlabel.session import materialize
 
 # Labelled texts of each class that the model is fitted on, picked by the hash of their id.
@@ -120,17 +120,17 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None
 
 
-def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
-    """A model from ``doc_id``, ``text`` and ``toxic``; null labels are left out.
+def fit(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); null labels are left out.
 
+    Labels are picked first, so that only the picked texts leave their place.
     Half of the picked texts give the lexicon, and others the trees and the calibration, so
     that each step sees how the one before does on new texts.  Without labels of both
     classes the model scores every text 0.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    numbered = labelled.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).withColumn("n", F.row_number().over(order))
-    picked = numbered.where(F.col("n") <= texts)
-    text = labelled.select("doc_id", labelled["text"].cast("binary").alias("text"))
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    picked = materialize(pick_of_each(known, "toxic", texts), "toxicity-labels")
+    text = docs.select("doc_id", docs["text"].cast("binary").alias("text"))
     sample = materialize(text.join(F.broadcast(picked), "doc_id").select("text", "toxic", "n"), "toxicity-sample")
     if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel({}, None, None)
@@ -140,7 +140,7 @@ def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
     trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(rest.where("n % 4 = 1") if rest.count() > 400 else rest)
     seen = trees.transform(rest.where("n % 4 = 3") if rest.count() > 400 else rest)
     # Toxic texts were picked more often than they occur; weights undo that.
-    shares = {r["toxic"]: r["count"] for r in numbered.groupBy("toxic").count().collect()}
+    shares = {r["toxic"]: r["total"] for r in picked.select("toxic", "total").distinct().collect()}
     weight = F.when(F.col("toxic") == 1, max(1.0, shares[1] / texts)).otherwise(max(1.0, shares[0] / texts))
     points = seen.select(vector_to_array("probability")[1].alias("raw"), F.col("toxic").cast("double").alias("toxic"), weight.alias("weight"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight").fit(points)

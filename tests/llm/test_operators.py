@@ -8,6 +8,7 @@ import pytest
 from simlabel.llm import bpe, exact_dedup, language, near_dedup, packing, personal_data, sharding, substring_dedup, topk_search, toxicity
 from simlabel.llm.components import connected_components
 from simlabel.llm.queries import tokenizer_definition
+from simlabel.llm.texts import pick_of_each
 from tokenizers import Tokenizer
 
 COLUMNS = "doc_id long, text string, kept string, score double"  # the last two have names of results
@@ -163,9 +164,16 @@ def test_language_on_held_out_documents(tables, docs):
     assert {i for i, lang in found.items() if lang == "und"} == {5, 6, 7}
 
 
+def test_picking_of_each_kind(spark):
+    rows = spark.range(6000).selectExpr("id as doc_id", "if(id < 30, 'rare', 'common') as kind")
+    picked = pick_of_each(rows, "kind", 100).toPandas()
+    assert picked.groupby("kind").n.max().to_dict() == {"rare": 30, "common": 100} and len(picked) == 130
+    assert picked.groupby("kind").total.max().to_dict() == {"rare": 30, "common": 5970}
+
+
 def test_toxicity_on_held_out_documents(tables, docs):
     labelled = tables[0].join(tables[1], "doc_id")
-    model = toxicity.fit(labelled.where("doc_id % 4 != 0"))
+    model = toxicity.fit(tables[0], tables[1].where("doc_id % 4 != 0"))
     scored = toxicity.score(labelled.where("doc_id % 4 = 0"), model).join(tables[1], "doc_id").select("toxic", "score").toPandas()
     hit = scored.score >= 0.3
     assert scored[hit].toxic.mean() > 0.8 and hit[scored.toxic == 1].mean() > 0.7
