@@ -11,6 +11,7 @@ their texts, not all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ BANDS, BAND_ROWS = 32, 6
 SIMILARITY = 85
 # Pairs whose signatures agree in less than this share are under the similarity, by six standard deviations.
 LEAST_AGREEMENT = 0.69
+# Least numbers of agreeing values for which pairs are compared, one after the other.
+LEVELS = [round(BANDS * BAND_ROWS * share) for share in (0.97, 0.94, 0.91, 0.88, 0.85, 0.82, 0.78, 0.74)] + [math.ceil(BANDS * BAND_ROWS * LEAST_AGREEMENT)]
 # Texts of a group meet in cells of about so many texts and shingles.
 CELL_TEXTS, CELL_SHINGLES = 2000, 500_000
 
@@ -78,7 +81,7 @@ def links(ids: np.ndarray, texts: list[bytes], second: np.ndarray) -> list[tuple
     sets = [shingles(t) for t in texts]
     signatures = np.array([signature(s) for s in sets]).astype(np.uint8)
     sizes = np.array([len(s) for s in sets])
-    pairs = []
+    agreement = np.zeros((len(sets), len(sets)), np.uint8)  # of a text with later ones; 0: not to be compared
     for i in range(len(sets) - 1):
         if second.any() and second[i]:
             continue
@@ -86,20 +89,18 @@ def links(ids: np.ndarray, texts: list[bytes], second: np.ndarray) -> list[tuple
         if second.any():
             near &= second[i + 1 :]
         others = np.flatnonzero(near) + i + 1
-        agreement = (signatures[others] == signatures[i]).mean(1)
-        promising = agreement >= LEAST_AGREEMENT
-        pairs.append((-agreement[promising], np.full(promising.sum(), i), others[promising]))
-    if not pairs:
-        return []
-    agreement, left, right = map(np.concatenate, zip(*pairs))
-    order = np.argsort(agreement, kind="stable")
+        agreement[i, others] = (signatures[others] == signatures[i]).sum(1)
     root, out = np.arange(len(sets)), []
-    for i, j in zip(left[order].tolist(), right[order].tolist()):
-        if root[i] != root[j]:
-            shared = len(sets[i]) + len(sets[j]) - len(np.union1d(sets[i], sets[j]))
-            if 100 * shared >= SIMILARITY * (len(sets[i]) + len(sets[j]) - shared):
-                root[root == root[j]] = root[i]
-                out.append((int(ids[i]), int(ids[j])))
+    # The closest pairs come first: they connect most texts, and connected ones need no comparison.
+    for level in LEVELS:
+        for i in np.flatnonzero(agreement.max(1, initial=0) >= level).tolist():
+            for j in np.flatnonzero((agreement[i] >= level) & (root != root[i])).tolist():
+                if root[i] != root[j]:
+                    agreement[i, j] = 0  # compared once
+                    shared = len(sets[i]) + len(sets[j]) - len(np.union1d(sets[i], sets[j]))
+                    if 100 * shared >= SIMILARITY * (len(sets[i]) + len(sets[j]) - shared):
+                        root[root == root[j]] = root[i]
+                        out.append((int(ids[i]), int(ids[j])))
     return out
 
 
