@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from simlabel.llm.texts import Remembered
+from simlabel.llm.texts import Remembered, held_by_worker
 
 # How the text is cut before merging: contractions, then letters, digits or signs with one
 # blank before them, then white space.
@@ -112,9 +111,8 @@ class Encoder:
         return b"".join(out)
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+    return held_by_worker(("encoder", definition), lambda: Encoder(definition))
 
 
 def lists(values: list[bytes]) -> pa.ListArray:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import WordTable, id_and_text, pick_of_each, slices
+from simlabel.llm.texts import WordTable, held_by_worker, id_and_text, pick_of_each, slices
 
 # Documents of each language that the character models are fitted on, picked by hash.
 FIT_DOCUMENTS = 1500
@@ -114,7 +114,7 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
     languages, key = models.languages, uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable.of(key, lambda: (models.words, len(languages)))
+        table = held_by_worker(("language", key), lambda: WordTable(models.words, len(languages)))
         for batch in slices(batches):
             out = []
             for text in batch.column(1).to_pylist():

@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from simlabel.llm.bpe import byte_letters
-from simlabel.llm.texts import Remembered
+from simlabel.llm.texts import Remembered, held_by_worker
 
 # Pieces packed together in one task; each group can leave a few sequences part empty.
 GROUP_PIECES = 40_000
@@ -38,7 +37,7 @@ class WordIds(Remembered):
     PLAIN = re.compile(f"([a-zß-öø-ÿ]+)|[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(SIGNS)}]*")
 
     def __init__(self, definition: str):
-        super().__init__(self.encode_word, limit=800_000)
+        super().__init__(self.encode_word)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -65,9 +64,8 @@ class WordIds(Remembered):
         return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
-@lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
-    return WordIds(definition)
+    return held_by_worker(("word ids", definition), lambda: WordIds(definition))
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

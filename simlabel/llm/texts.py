@@ -66,6 +66,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+_held: dict[tuple, object] = {}
+
+
+def held_by_worker(key: tuple, make: Callable):
+    """What ``make`` gives for ``key``, kept by this worker process until it needs another key's.
+
+    Workers outlive the jobs they run.  One model with its remembered words is held at a time,
+    so the memory of a worker doesn't add up over the stages of a job.
+    """
+    if key not in _held:
+        _held.clear()
+        pa.default_memory_pool().release_unused()
+        _held[key] = make()
+    return _held[key]
+
+
 class Remembered(dict):
     """What ``compute`` gives for a word, computed once for each.
 
@@ -93,8 +109,6 @@ class WordTable(dict):
     About ``limit`` words are held.
     """
 
-    _last: tuple[str, WordTable] | None = None
-
     def __init__(self, compute: Callable, width: int, limit: int = 400_000):
         super().__init__()
         self.compute, self.limit, self.new = compute, limit, []
@@ -118,13 +132,6 @@ class WordTable(dict):
             self.new.clear()
         return self.values[at]
 
-    @classmethod
-    def of(cls, key: str, make: Callable[[], tuple[Callable, int]]) -> WordTable:
-        """The table that this worker process keeps for ``key``; another key's is dropped."""
-        if cls._last is None or cls._last[0] != key:
-            cls._last = key, cls(*make())
-        return cls._last[1]
-
 
 class RollingHash:
     """Hashes of any run of consecutive words, from one pass over their word hashes."""

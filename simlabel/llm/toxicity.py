@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import WordTable, id_and_text, pick_of_each, slices
+from simlabel.llm.texts import WordTable, held_by_worker, id_and_text, pick_of_each, slices
 from simlabel.session import materialize
 
 # Labelled texts of each class that the model is fitted on, picked by the hash of their id.
@@ -104,7 +104,7 @@ def measure(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     key = uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable.of(key, lambda: (lambda words: [word_numbers(w, lexicon) for w in words], 6))
+        table = held_by_worker(("toxicity", key), lambda: WordTable(lambda words: [word_numbers(w, lexicon) for w in words], 6))
         for batch in slices(batches):
             found = [features(table.rows((t or b"").split())) for t in batch.column(len(kept)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.float64()))], [*kept, "features"])

@@ -8,7 +8,7 @@ import pytest
 from simlabel.llm import bpe, exact_dedup, language, near_dedup, packing, personal_data, sharding, substring_dedup, topk_search, toxicity
 from simlabel.llm.components import connected_components
 from simlabel.llm.queries import tokenizer_definition
-from simlabel.llm.texts import pick_of_each
+from simlabel.llm.texts import held_by_worker, pick_of_each
 from tokenizers import Tokenizer
 
 COLUMNS = "doc_id long, text string, kept string, score double"  # the last two have names of results
@@ -178,3 +178,15 @@ def test_toxicity_on_held_out_documents(tables, docs):
     hit = scored.score >= 0.3
     assert scored[hit].toxic.mean() > 0.8 and hit[scored.toxic == 1].mean() > 0.7
     assert toxicity.score(docs, model).where("score between 0 and 1").count() == len(TEXTS)
+
+
+def test_worker_holds_one_model_at_a_time():
+    made = []
+
+    def model(name):
+        return held_by_worker((name,), lambda: made.append(name) or [name])
+
+    assert model("a") is model("a")
+    assert model("b") == ["b"]
+    assert model("a") == ["a"]
+    assert made == ["a", "b", "a"]
