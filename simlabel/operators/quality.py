@@ -139,13 +139,15 @@ def vocabulary_counts(
 ) -> DataFrame:
     """Per word: ``occurrences`` over all word lists and ``reports`` = rows containing it."""
     per_sentence = sentence_counts(df, (), key_col)
-    words = per_sentence.select(
-        key_col, "rows", F.explode(sentence_words("sentence", tokenizer, stop_words)).alias("word")
+    # In sorted words, one that differs from the word before it is the sentence's first of its kind.
+    ordered = per_sentence.select("rows", F.array_sort(sentence_words("sentence", tokenizer, stop_words)).alias("_words"))
+    is_first = F.transform(
+        "_words", lambda w, i: F.struct(w.alias("word"), ((i == 0) | (F.get("_words", i - 1) != w)).alias("first"))
     )
-    in_sentence = words.groupBy(key_col, "rows", "word").agg(F.count(F.lit(1)).alias("_occ"))
-    return in_sentence.groupBy("word").agg(
-        F.sum(F.col("_occ") * F.col("rows")).cast("bigint").alias("occurrences"),
-        F.sum("rows").cast("bigint").alias("reports"),
+    words = ordered.select("rows", F.inline(is_first))
+    return words.groupBy("word").agg(
+        F.sum("rows").cast("bigint").alias("occurrences"),
+        F.sum(F.when(F.col("first"), F.col("rows"))).cast("bigint").alias("reports"),
     )
 
 
