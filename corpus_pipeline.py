@@ -34,8 +34,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-copies, keep the document with the smallest id."""
-    return without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+    """Of each group of near-copies, texts that share 80 % of their shingles, keep the document with the smallest id."""
+    return without(docs, near_dedup.near_duplicates(docs, similarity=0.8).where("not kept"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +26,35 @@ from simlabel.llm.texts import id_and_text, join_few, mix, slices, word_hashes
 from simlabel.session import materialize
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 32, 6
-# Texts with 100 * shared shingles >= SIMILARITY * shingles of either are linked.
-SIMILARITY = 85
-# Pairs whose signatures agree in less than this share are under the similarity, by six standard deviations.
-LEAST_AGREEMENT = 0.69
-# Least numbers of agreeing values for which pairs are compared, one after the other.
-LEVELS = [round(BANDS * BAND_ROWS * share) for share in (0.97, 0.94, 0.91, 0.88, 0.85, 0.82, 0.78, 0.74)] + [math.ceil(BANDS * BAND_ROWS * LEAST_AGREEMENT)]
+HASHES = 192  # values of a signature
+MISSED = 1e-6  # chance that two texts of just the similarity share no band
 # Texts of a group meet in cells of about so many texts and shingles.
 CELL_TEXTS, CELL_SHINGLES = 2000, 500_000
 
 _random = np.random.default_rng(20)
-FACTORS = _random.integers(0, 2**31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-SHIFTS = _random.integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
-BAND_FACTORS = _random.integers(0, 2**63, (BANDS, BAND_ROWS)).astype(np.uint64) | np.uint64(1)
+FACTORS = _random.integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+SHIFTS = _random.integers(0, 2**32, HASHES, np.uint32)
+BAND_FACTORS = _random.integers(0, 2**63, HASHES).astype(np.uint64) | np.uint64(1)
 WORD_FACTORS = _random.integers(0, 2**63, SHINGLE_WORDS).astype(np.uint64) | np.uint64(1)
 
 
+def band_shape(similarity: float) -> tuple[int, int]:
+    """Number of bands and values in each: the longest bands that miss few enough similar texts."""
+    for rows in range(HASHES, 0, -1):
+        if (1 - similarity**rows) ** (HASHES // rows) <= MISSED:
+            return HASHES // rows, rows
+    raise ValueError(f"{HASHES} hash functions can't find texts of similarity {similarity}")
+
+
+def agreement_levels(similarity: float) -> list[int]:
+    """Least numbers of agreeing values for which pairs are compared, one after the other.
+
+    Pairs below the last one are under the similarity, by six standard deviations.
+    """
+    least = max(1, math.floor(HASHES * similarity - 6 * math.sqrt(HASHES * similarity * (1 - similarity))))
+    return [*range(round(0.97 * HASHES), least, -7), least]
+
+
 def shingles(text: bytes | None) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a text of fewer words is one shingle, one without words has none."""
     words = word_hashes((text or b"").lower().split())
@@ -60,24 +73,28 @@ def signature(found: np.ndarray) -> np.ndarray:
     return least
 
 
-def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sign(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Of each text: the size of its set, a digest of the set, and a number for each band."""
+    shape = band_shape(similarity)
+    used = math.prod(shape)
+    factors = BAND_FACTORS[:used].reshape(shape)
     for batch in slices(batches):
         sizes, digests, bands = [], [], []
         for text in batch.column(1).to_pylist():
             found = shingles(text)
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            bands.append(mix((signature(found).reshape(BANDS, -1) * BAND_FACTORS).sum(1)).view(np.int64) if len(found) else None)
+            bands.append(mix((signature(found)[:used].reshape(shape) * factors).sum(1)).view(np.int64) if len(found) else None)
         arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "digest", "bands"])
 
 
-def links(ids: np.ndarray, texts: list[bytes], second: np.ndarray) -> list[tuple[int, int]]:
+def links(ids: np.ndarray, texts: list[bytes], second: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Links that connect all similar texts of a task.
 
     ``second`` is true for texts of the second cell; with two cells, only pairs across count.
     """
+    part, whole = Fraction(similarity).limit_denominator(10_000).as_integer_ratio()
     sets = [shingles(t) for t in texts]
     signatures = np.array([signature(s) for s in sets]).astype(np.uint8)
     sizes = np.array([len(s) for s in sets])
@@ -85,42 +102,43 @@ def links(ids: np.ndarray, texts: list[bytes], second: np.ndarray) -> list[tuple
     for i in range(len(sets) - 1):
         if second.any() and second[i]:
             continue
-        near = np.minimum(sizes[i], sizes[i + 1 :]) * 100 >= SIMILARITY * np.maximum(sizes[i], sizes[i + 1 :])
+        near = np.minimum(sizes[i], sizes[i + 1 :]) * whole >= part * np.maximum(sizes[i], sizes[i + 1 :])
         if second.any():
             near &= second[i + 1 :]
         others = np.flatnonzero(near) + i + 1
         agreement[i, others] = (signatures[others] == signatures[i]).sum(1)
     root, out = np.arange(len(sets)), []
     # The closest pairs come first: they connect most texts, and connected ones need no comparison.
-    for level in LEVELS:
+    for level in agreement_levels(similarity):
         for i in np.flatnonzero(agreement.max(1, initial=0) >= level).tolist():
             for j in np.flatnonzero((agreement[i] >= level) & (root != root[i])).tolist():
                 if root[i] != root[j]:
                     agreement[i, j] = 0  # compared once
                     shared = len(sets[i]) + len(sets[j]) - len(np.union1d(sets[i], sets[j]))
-                    if 100 * shared >= SIMILARITY * (len(sets[i]) + len(sets[j]) - shared):
+                    if whole * shared >= part * (len(sets[i]) + len(sets[j]) - shared):
                         root[root == root[j]] = root[i]
                         out.append((int(ids[i]), int(ids[j])))
     return out
 
 
-def link_cells(key: tuple, table: pa.Table) -> pa.Table:
+def link_cells(table: pa.Table, similarity: float) -> pa.Table:
     table = table.sort_by([("cell", "ascending"), ("id", "ascending")])
     cells = table["cell"].to_numpy()
-    found = links(table["id"].to_numpy(), table["text"].to_pylist(), cells > cells[0])
+    found = links(table["id"].to_numpy(), table["text"].to_pylist(), cells > cells[0], similarity)
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.85) -> DataFrame:
     """doc_id, n_shingles, component_id (least id reachable over links) and kept (it is that one).
 
-    Texts with the same set of shingles are linked, too.  A text without words is linked with
+    Texts are linked if they share at least ``similarity`` of the shingles that either has.
+    Those with the same set are linked, too.  A text without words is linked with
     nothing.  Rows that share an id are one document.  A row without an id is kept and linked
     with nothing; its component is null.  An empty table gives no rows.
     """
     rows = id_and_text(docs, id_col, text_col)
-    signed = materialize(rows.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
+    signed = materialize(rows.mapInArrow(lambda b: sign(b, similarity), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
     sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
     firsts = materialize(sets.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")), "distinct-sets")
     buckets = firsts.select("id", F.explode("bands").alias("bucket"))
@@ -133,7 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = join_few(rows.withColumnRenamed("doc_id", "id"), materialize(dealt, "candidate-cells"), "id")
     other = F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other")
     tasks = texts.select("id", "text", "component", "cell", other).withColumns({"i": F.least("cell", "other"), "j": F.greatest("cell", "other")})
-    linked = tasks.drop("other").groupBy("component", "i", "j").applyInArrow(link_cells, "a long, b long")
+    linked = tasks.drop("other").groupBy("component", "i", "j").applyInArrow(lambda table: link_cells(table, similarity), "a long, b long")
     components = connected_components(linked)
     of_set = firsts.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))

@@ -83,7 +83,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near-copies, of which the smallest id stays."""
-    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), similarity=0.85)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from simlabel.llm import bpe, exact_dedup, language, near_dedup, packing, personal_data, sharding, substring_dedup, topk_search, toxicity
@@ -79,6 +80,25 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_from_a_given_similarity(spark):
+    # 200 words have 196 runs of five; 20 more words leave 196 of 216 shared, 45 more 196 of 241 (81 %), 55 more 196 of 251 (78 %).
+    rows = [(1, words(0, 200)), (2, words(0, 220)), (11, words(1000, 200)), (12, words(1000, 245)), (21, words(2000, 200)), (22, words(2000, 255))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def kept(similarity):
+        return {r["doc_id"] for r in near_dedup.near_duplicates(docs, similarity=similarity).where("kept").collect()}
+
+    assert kept(0.85) == {1, 11, 12, 21, 22}
+    assert kept(0.8) == {1, 11, 21, 22}
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 11, 21, 22}
+
+
+@pytest.mark.parametrize("similarity", [0.7, 0.8, 0.85, 0.95])
+def test_bands_find_similar_texts(similarity):
+    bands, rows = near_dedup.band_shape(similarity)
+    assert bands * rows <= near_dedup.HASHES and (1 - similarity**rows) ** bands <= 1e-6
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
