@@ -5,7 +5,8 @@ are the nodes of a random field over the labels of those kinds.  Neighbouring to
 an edge, and so do tokens with the same letters or last digits, however far apart.  The
 potentials are fitted piece by piece on what the patterns find in all documents.  Loopy
 message passing then carries a label from one mention to others that no pattern matches,
-such as a phone number repeated without its area code.
+such as a phone number repeated without its country code.  The patterns say nothing about
+such repeats, so these are left out of the fit, however many documents there are.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ TOKEN = re.compile(r"[^\s@0-9]*[@0-9]\S*")
 BESIDE = "([{<\"'.,;:!?#$%&*|)]}>"
 SIMILAR_DIGITS = 7  # tokens that end in the same so many digits are similar
 ROUNDS = 6
+DIFFERENT = 0.001  # share of repeats that are of another kind than the mention they repeat
 SURE = 0.9  # least probability of a label for a span of its own
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("pattern", T.BooleanType())]))
 
@@ -67,11 +69,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 class Field:
-    """The nodes and edges of one text: shapes, and pairs of neighbouring and of similar tokens."""
+    """The nodes and edges of one text: shapes, and pairs of neighbouring and of similar tokens.
 
-    def __init__(self, text: str):
+    ``labels`` has for each token 0, or 1 and up for the kind of a found span that it lies in.
+    ``joined`` are the tokens right behind another.  ``repeats`` are those that repeat a found
+    number, each with a token of that number; they have no other edges.
+    """
+
+    def __init__(self, text: str, found: list[tuple[int, int, int]]):
         self.spans, self.shapes, self.near, self.similar = [], [], [], []
-        last: dict[str, int] = {}
+        keys, sizes = [], []
         for i, m in enumerate(TOKEN.finditer(text)):
             token = m[0].strip(BESIDE)
             start = m.start() + (m[0].find(token) if token else 0)
@@ -83,13 +90,34 @@ class Field:
             self.shapes.append(f"{min(len(digits), 20)} {token.count('.')} {'@' in token:d}{'+' in token:d}{'-' in token:d}{letters:d}{checked:d}{joined:d}")
             if joined:
                 self.near.append((i - 1, i))
-            key = digits[-SIMILAR_DIGITS:] if len(digits) >= SIMILAR_DIGITS and not letters else token.lower()
-            if key in last:
-                self.similar.append((last[key], i))
-            last[key] = i
-
-    def labels(self, found: list[tuple[int, int, int]]) -> list[int]:
-        """For each token 0, or 1 and up for the kind of a span that it lies in."""
+            keys.append(digits[-SIMILAR_DIGITS:] if len(digits) >= SIMILAR_DIGITS and not letters else token.lower())
+            sizes.append(len(digits))
+        self.joined = {b for _, b in self.near}
+        self.labels = self.label(found)
+        self.repeats = self.find_repeats(keys, sizes)
+        self.near = [(a, b) for a, b in self.near if a not in self.repeats and b not in self.repeats]
+        last: dict[str, int] = {}
+        for i, key in enumerate(keys):
+            if i not in self.repeats:
+                if key in last:
+                    self.similar.append((last[key], i))
+                last[key] = i
+
+    def find_repeats(self, keys: list[str], sizes: list[int]) -> dict[int, int]:
+        """Neighbouring tokens outside the spans that are all similar to tokens of one kind of span, with enough digits together."""
+        known = {keys[i]: i for i in reversed(range(len(keys))) if self.labels[i]}
+        if not known:
+            return {}
+        runs: list[list[int]] = []
+        for i, key in enumerate(keys):
+            if not self.labels[i] and key in known:
+                if i in self.joined and runs and runs[-1][-1] == i - 1 and self.labels[known[keys[i - 1]]] == self.labels[known[key]]:
+                    runs[-1].append(i)
+                else:
+                    runs.append([i])
+        return {i: known[keys[i]] for run in runs if sum(sizes[i] for i in run) >= SIMILAR_DIGITS for i in run}
+
+    def label(self, found: list[tuple[int, int, int]]) -> list[int]:
         out = [0] * len(self.spans)
         for kind, start, end in found:
             for i, (a, b) in enumerate(self.spans):
@@ -99,13 +127,13 @@ class Field:
 
 
 def count_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often tokens of each shape, and pairs of tokens, have which labels."""
+    """How often tokens of each shape, and pairs of tokens, have which labels; repeats have none."""
     counts: Counter = Counter()
     for batch in slices(batches):
         for text in batch.column(0).to_pylist():
-            field = Field(text)
-            labels = field.labels(pattern_spans(text))
-            counts.update(("shape " + shape, 0, label) for shape, label in zip(field.shapes, labels))
+            field = Field(text, pattern_spans(text))
+            labels = field.labels
+            counts.update(("shape " + shape, 0, labels[i]) for i, shape in enumerate(field.shapes) if i not in field.repeats)
             counts.update(("near", labels[a], labels[b]) for a, b in field.near)
             counts.update(("similar", labels[a], labels[b]) for a, b in field.similar)
     rows = [(*key, n) for key, n in counts.items()] or [("near", 0, 0, 0)]
@@ -123,6 +151,7 @@ class Potentials:
         self.unseen = np.full(size, 1 / size)
         self.shape = {p[6:]: (t[0] + 0.1) / (t[0].sum() + 0.1 * size) for p, t in tables.items() if p.startswith("shape ")}
         self.near, self.similar = (self.edge(tables[p]) for p in ("near", "similar"))
+        self.repeat = np.full((size, size), DIFFERENT / (size - 1)) + np.eye(size) * (1 - DIFFERENT - DIFFERENT / (size - 1))
 
     @staticmethod
     def edge(counts: np.ndarray) -> np.ndarray:
@@ -134,6 +163,9 @@ class Potentials:
     def probabilities(self, field: Field) -> np.ndarray:
         """Each token's label probabilities after loopy message passing."""
         nodes = np.array([self.shape.get(s, self.unseen) for s in field.shapes])
+        for i, known in field.repeats.items():
+            # Shapes tell nothing of a repeat, and what it repeats is certain.
+            nodes[i] = self.repeat[field.labels[known]]
         edges = [(a, b, self.near) for a, b in field.near] + [(a, b, self.similar) for a, b in field.similar]
         if not edges:
             return nodes
@@ -157,15 +189,15 @@ class Potentials:
     def spans(self, text: str) -> list[tuple[str, int, int, bool]]:
         """(kind, start, end, whether a pattern found it), by kind and start."""
         found = pattern_spans(text)
-        field = Field(text)
+        field = Field(text, found)
         if not field.spans:
             return []
-        taken, added = field.labels(found), []
+        taken, added = field.labels, []
         likely = self.probabilities(field)
         for i, (start, end) in enumerate(field.spans):
             label = int(likely[i].argmax())
             if label and not taken[i] and likely[i, label] >= SURE and end > start:
-                if added and (i - 1, i) in field.near and added[-1][:1] == (label - 1,) and added[-1][2] == field.spans[i - 1][1]:
+                if added and i in field.joined and added[-1][:1] == (label - 1,) and added[-1][2] == field.spans[i - 1][1]:
                     start = added.pop()[1]
                 added.append((label - 1, start, end))
         every = sorted([(*s, True) for s in found] + [(*s, False) for s in added])

@@ -169,6 +169,18 @@ def test_personal_data(spark, docs):
     assert personal_data.redact(docs, model).where("text is null").count() == 1
 
 
+def test_repeated_numbers_are_found_at_any_size(spark):
+    # Numbers are made up for the test.
+    text = "ring +1 (017) 555-7713 or 017 555-7713, then 555-7713 24 times; +44 20 7946 0958 is 20 7946 0958 in town, room 7946"
+    want = ["+1 (017) 555-7713", "017 555-7713", "555-7713", "+44 20 7946 0958", "20 7946 0958"]
+    unrelated = [(i, f"part {i % 900 + 100}-{i % 9000 + 1000} of {i % 900 + 100} 555-{i % 7000 + 1000} in {i % 90 + 10} {i % 9000 + 1000}") for i in range(10, 20_000)]
+    for others in (unrelated[:3], unrelated):
+        rows = spark.createDataFrame([(1, text), *others], "doc_id long, text string")
+        model = personal_data.fit(rows)
+        assert sorted((s[1], text[s[1] : s[2]]) for s in model.spans(text)) == [(text.index(w + t), w) for w, t in zip(want, (" or", ", then", " 24", " is", " in"))]
+        assert not any(model.spans(t) for _, t in unrelated[:200])
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
