@@ -23,8 +23,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or letters."""
+    """Drop documents in which no language can be told: those without text or letters.
+
+    Without any labelled text no language is known, and every text with letters stays.
+    """
     models = language.fit(docs.where("lang is not null").select("doc_id", "text", "lang"))
+    if not models.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     return without(docs, language.identify(docs, models).where(F.col("lang_pred") == language.UNDETERMINED))
 
 

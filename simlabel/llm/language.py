@@ -44,7 +44,7 @@ class CharacterModels:
         total = sum(letter.values(), np.ones(k))
         # Row 0 stands for trigrams that no language has shown, the last one for words without letters.
         rows = [(n + 2 * letter[g[-1]] / total) / (context[g[:2]] + 2) for g, n in grams.items()]
-        self.rows = np.log(np.reshape([np.full(k, 1 / letters), *rows, np.ones(k)], (-1, k)))
+        self.rows = np.log(np.reshape([np.full(k, 1 / letters), *rows, np.ones(k)], (len(rows) + 2, k)))
         self.row = {gram: i for i, gram in enumerate(grams, 1)}
 
     def words(self, words: list[bytes]) -> np.ndarray:

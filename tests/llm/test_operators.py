@@ -196,6 +196,16 @@ def test_language_on_held_out_documents(tables, docs):
     assert {i for i, lang in found.items() if lang == "und"} == {5, 6, 7}
 
 
+def test_language_without_labelled_texts(spark):
+    schema = "doc_id long, text string, lang string"
+    unlabelled = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "漢字", None)], schema)
+    for docs, left in ((unlabelled, {1, 4}), (spark.createDataFrame([], schema), set())):
+        models = language.fit(docs.where("lang is not null"))
+        found = language.identify(docs, models).collect()
+        assert len(found) == docs.count() and {(r["lang_pred"], r["score"]) for r in found} <= {("und", 0.0)}
+        assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == left
+
+
 def test_picking_of_each_kind(spark):
     rows = spark.range(6000).selectExpr("id as doc_id", "if(id < 30, 'rare', 'common') as kind")
     picked = pick_of_each(rows, "kind", 100).toPandas()
