@@ -6,7 +6,7 @@ one starts, so a lost executor costs at most the work of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlabel.llm import exact_dedup, language, near_dedup, personal_data
@@ -16,10 +16,9 @@ from simlabel.session import materialize
 from simlabel.sources import read_table
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is among the rejected; rows without an id stay."""
-    ids = rejected.where("doc_id is not null").select("doc_id").distinct()
-    return join_few(docs, materialize(ids, "rejected"), "doc_id", "left_anti").select(docs.columns)
+def whole_rows(docs: DataFrame) -> Column:
+    """Each row as a struct, so that what is decided on a row stays with it, whatever its id."""
+    return F.struct(*(docs[c] for c in docs.columns)).alias("doc")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     models = language.fit(docs.where("lang is not null").select("doc_id", "text", "lang"))
     if not models.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    return without(docs, language.identify(docs, models).where(F.col("lang_pred") == language.UNDETERMINED))
+    found = language.identify(docs.select(whole_rows(docs), "text"), models, id_col="doc")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-copies, texts that share 80 % of their shingles, keep the document with the smallest id."""
-    return without(docs, near_dedup.near_duplicates(docs, similarity=0.8).where("not kept"))
+    """Of each group of near-copies, texts that share 80 % of their shingles, keep the document with the smallest id.
+
+    Rows are told apart by a number of their own; those without an id come last.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), whole_rows(docs)), "numbered-texts")
+    found = near_dedup.near_duplicates(rows.select("row", "doc.text"), id_col="row", similarity=0.8)
+    groups = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+    groups = materialize(groups, "near-copies")
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    rejected = materialize(groups.select("row").join(kept, "row", "left_anti"), "rejected")
+    return join_few(rows, rejected, "row", "left_anti").select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from simlabel.llm.texts import WordTable, held_by_worker, id_and_text, pick_of_each, slices
 
@@ -107,6 +108,7 @@ def choose(likelihood: np.ndarray) -> np.ndarray:
 def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred, score, languages (each selected language with its share).
 
+    There is a row for each row of ``docs``; the id may be of any type, a whole row included.
     ``lang_pred`` has the largest share, which is the score times how far the words tell
     languages apart.  A null text or one without letters is ``und`` with score 0, as is every
     text if the models know no language.
@@ -135,5 +137,6 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "lang_pred", "score", "languages"])
 
     rows = id_and_text(docs, id_col, text_col)
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, languages array<struct<lang:string,share:double>>")
+    shares = T.ArrayType(T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())]))
+    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("languages", shares)]
+    return rows.mapInArrow(run, T.StructType([T.StructField("doc_id", rows.schema["doc_id"].dataType), *found]))

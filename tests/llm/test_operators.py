@@ -206,6 +206,17 @@ def test_language_without_labelled_texts(spark):
         assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == left
 
 
+def test_stages_decide_on_rows_not_ids(spark):
+    schema = "doc_id long, text string, lang string"
+    docs = spark.createDataFrame([(1, "some words", "en"), (1, None, "en"), (None, "12", None), (None, "more words", None)], schema)
+    assert {r["text"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {"some words", "more words"}
+    copies = [(9, words(0, 201)), (5, words(0, 200)), (5, words(900, 50)), (None, words(0, 202)), (None, words(700, 50)), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in copies], schema)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {copies[i] for i in (1, 2, 4, 5)}
+
+
 def test_picking_of_each_kind(spark):
     rows = spark.range(6000).selectExpr("id as doc_id", "if(id < 30, 'rare', 'common') as kind")
     picked = pick_of_each(rows, "kind", 100).toPandas()
