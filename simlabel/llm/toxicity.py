@@ -120,12 +120,31 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None
 
 
+def boosting() -> GBTClassifier:
+    return GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1)
+
+
+def cross_scores(one: DataFrame, other: DataFrame) -> DataFrame:
+    """``toxic`` and ``raw`` of the texts in both halves, each scored by trees from the other half.
+
+    A half whose other one is empty has nothing to learn from and scores 0.5.
+    """
+
+    def scored(half: DataFrame, rest: DataFrame) -> DataFrame:
+        if rest.isEmpty():
+            return half.select("toxic", F.lit(0.5).alias("raw"))
+        return boosting().fit(rest).transform(half).select("toxic", vector_to_array("probability")[1].alias("raw"))
+
+    return scored(one, other).union(scored(other, one))
+
+
 def fit(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); null labels are left out.
 
     Labels are picked first, so that only the picked texts leave their place.
-    Half of the picked texts give the lexicon, and others the trees and the calibration, so
-    that each step sees how the one before does on new texts.  Without labels of both
+    Half of the picked texts give the lexicon, and the others the trees.  The calibration uses
+    scores of those others by trees that have not seen them, so that each step sees how the
+    one before does on new texts.  Without labels of both
     classes the model scores every text 0.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -137,12 +156,12 @@ def fit(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) -> ToxicityM
     lexicon = learn_lexicon(sample.where("n % 2 = 0"))
     measured = materialize(measure(sample, lexicon).select("toxic", "n", array_to_vector("features").alias("features")), "toxicity-features")
     rest = measured.where("n % 2 = 1")
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(rest.where("n % 4 = 1") if rest.count() > 400 else rest)
-    seen = trees.transform(rest.where("n % 4 = 3") if rest.count() > 400 else rest)
+    trees = boosting().fit(rest)
+    seen = cross_scores(rest.where("n % 4 = 1"), rest.where("n % 4 = 3"))
     # Toxic texts were picked more often than they occur; weights undo that.
     shares = {r["toxic"]: r["total"] for r in picked.select("toxic", "total").distinct().collect()}
     weight = F.when(F.col("toxic") == 1, max(1.0, shares[1] / texts)).otherwise(max(1.0, shares[0] / texts))
-    points = seen.select(vector_to_array("probability")[1].alias("raw"), F.col("toxic").cast("double").alias("toxic"), weight.alias("weight"))
+    points = seen.select("raw", F.col("toxic").cast("double").alias("toxic"), weight.alias("weight"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight").fit(points)
     return ToxicityModel(lexicon, trees, calibration)
 

@@ -233,6 +233,18 @@ def test_toxicity_on_held_out_documents(tables, docs):
     assert toxicity.score(docs, model).where("score between 0 and 1").count() == len(TEXTS)
 
 
+def test_toxicity_is_not_overconfident_on_few_labels(spark):
+    # Made-up words with labels that have nothing to do with them: no score can be sure.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(["you", "Are", "b4d!", "fine", "SO", "well...", "then"], rng.integers(3, 40))) for _ in range(600)]
+    rows = spark.createDataFrame([(i, t, int(rng.integers(2))) for i, t in enumerate(texts)], "doc_id long, text string, toxic int").coalesce(1)
+    model = toxicity.fit(rows, rows.where("doc_id < 300"))
+    found = toxicity.score(rows.where("doc_id >= 300"), model).join(rows, "doc_id").select("score", "toxic").toPandas()
+    assert ((found.score - found.toxic) ** 2).mean() < 0.28
+    few = toxicity.fit(rows, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int"))
+    assert toxicity.score(rows, few).where("score between 0.4 and 0.6").count() == len(texts)
+
+
 def test_worker_holds_one_model_at_a_time():
     made = []
 
