@@ -8,7 +8,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlabel.llm import bpe, exact_dedup, language, near_dedup, packing, personal_data, sharding, substring_dedup, topk_search, toxicity
+from simlabel.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    lexical_search,
+    licences,
+    near_dedup,
+    packing,
+    personal_data,
+    sharding,
+    substring_dedup,
+    topk_search,
+    toxicity,
+)
 from simlabel.session import materialize
 from simlabel.sources import read_table
 
@@ -109,3 +122,29 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, with the places of three fixed phrases."""
+    found = licences.find_licences(read_table(spark, data_dir, "documents"))
+    phrases = F.filter("matches", lambda m: m["phrase"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(phrases, lambda m: m["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to find test questions in training data."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,34 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 # Id lists and ranges up to this many rows are sent to every executor; longer ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 
+# Turns A-Z to lower case and every other ASCII character that is no letter or digit to a blank.
+LETTERS_AND_DIGITS = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id`` and the UTF-8 bytes of ``text``; other columns, whatever their names, are left out."""
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("binary").alias("text"))
 
 
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Runs of letters and digits, A-Z in lower case; characters outside ASCII count as letters."""
+    return (text or b"").translate(LETTERS_AND_DIGITS).split()
+
+
+def groups_of_texts(batches: Iterable[pa.RecordBatch], limit: int = 4_000_000, rows: int = 1000) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Keys and texts of the first two columns, in groups of about ``limit`` bytes and at most ``rows``.
+
+    The groups bound what a task builds from them at once; a longer text stands alone.
+    """
+    for batch in batches:
+        ends, start = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)), 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = min(max(start + 1, int(np.searchsorted(ends, before + limit, "right"))), start + rows)
+            yield batch.column(0)[start:end], batch.column(1)[start:end].to_pylist()
+            start = end
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, which bound what a task builds from them at once."""
     for batch in batches:
