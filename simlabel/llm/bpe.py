@@ -60,12 +60,12 @@ class Encoder:
             self.rank[pair] = r
             self.made.setdefault(vocabulary[a + b], (r, *pair))
         self.sizes = [len(t) for t in self.tokens]
-        self.follows = Remembered(lambda pair: self.may_follow(pair >> 20, pair & 0xFFFFF))
-        self.pieces = Remembered(self.encode_piece, limit=700_000)
+        self.follows = Remembered(lambda pair: self.may_follow(pair >> 20, pair & 0xFFFFF), limit=20_000_000)
+        self.pieces = Remembered(self.encode_piece, limit=60_000_000)
         self.automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             if i not in self.made or self.may_follow(*self.made[i][1:], self.made[i][0]):
-                self.automaton.add_word(as_bytes[token].decode("latin-1"), i)
+                self.automaton.add_word(as_bytes[token].decode("latin-1"), (i, len(as_bytes[token])))
         self.automaton.make_automaton()
 
     def may_follow(self, left: int, right: int, until: float = float("inf")) -> bool:
@@ -86,18 +86,18 @@ class Encoder:
         return False
 
     def encode_piece(self, piece: str) -> bytes:
-        text = piece.encode().decode("latin-1")
-        last = [-1] * (len(text) + 1)  # the last token of each prefix
-        sizes, follows = self.sizes, self.follows
-        for end, token in self.automaton.iter(text):
-            if last[end + 1] < 0:
-                start = end + 1 - sizes[token]
-                if not start or last[start] >= 0 and follows[last[start] << 20 | token]:
-                    last[end + 1] = token
-        ids, at = [], len(text)
-        while at:
+        text = piece if piece.isascii() else piece.encode().decode("latin-1")
+        follows = self.follows
+        last = {-1: -1}  # the last token of each prefix, by where the prefix ends
+        for end, (token, size) in self.automaton.iter(text):
+            if end not in last:
+                before = last.get(end - size)
+                if before is not None and (before < 0 or follows[before << 20 | token]):
+                    last[end] = token
+        ids, at = [], len(text) - 1
+        while at >= 0:
             ids.append(last[at])
-            at -= sizes[last[at]]
+            at -= self.sizes[last[at]]
         return array("i", ids[::-1]).tobytes()
 
     def encode(self, text: str) -> bytes:

@@ -105,34 +105,36 @@ def choose(likelihood: np.ndarray) -> np.ndarray:
     return out
 
 
+def predict(texts: list[bytes | None], table: WordTable, languages: list[str]) -> Iterator[tuple[str, float, list]]:
+    """Of each text the language with the largest share, a score, and every selected language with its share."""
+    for text in texts:
+        rows = table.rows((text or b"").split())
+        rows = rows[rows.any(1)]
+        if not len(rows):
+            yield UNDETERMINED, 0.0, []
+            continue
+        rows = np.exp(np.maximum(rows - rows.max(1, keepdims=True), -60))
+        shares = choose(rows)
+        top = int(shares.argmax())
+        sure = float((rows[:, top] / rows.sum(1)).mean())
+        yield languages[top], float(shares[top]) * sure, [(languages[i], float(shares[i])) for i in np.flatnonzero(shares)]
+
+
 def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred, score, languages (each selected language with its share).
 
-    There is a row for each row of ``docs``; the id may be of any type, a whole row included.
-    ``lang_pred`` has the largest share, which is the score times how far the words tell
-    languages apart.  A null text or one without letters is ``und`` with score 0, as is every
-    text if the models know no language.
+    There is a row for each row of ``docs``.  ``lang_pred`` has the largest share, which is the
+    score times how far the words tell languages apart.  A null text or one without letters is
+    ``und`` with score 0, as is every text if the models know no language.
     """
     languages, key = models.languages, uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = held_by_worker(("language", key), lambda: WordTable(models.words, len(languages)))
         for batch in slices(batches):
-            out = []
-            for text in batch.column(1).to_pylist():
-                rows = table.rows((text or b"").split())
-                rows = rows[rows.any(1)]
-                if not len(rows):
-                    out.append((UNDETERMINED, 0.0, []))
-                    continue
-                rows = np.exp(np.maximum(rows - rows.max(1, keepdims=True), -60))
-                shares = choose(rows)
-                top = int(shares.argmax())
-                sure = float((rows[:, top] / rows.sum(1)).mean())
-                out.append((languages[top], float(shares[top]) * sure, [(languages[i], float(shares[i])) for i in np.flatnonzero(shares)]))
-            names, scores, sets = zip(*out) if out else ((), (), ())
+            found = list(predict(batch.column(1).to_pylist(), table, languages))
+            names, scores, sets = zip(*found) if found else ((), (), ())
             kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
-            sets = [[{"lang": lang, "share": share} for lang, share in s] for s in sets]
             arrays = [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(sets, kind)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "lang_pred", "score", "languages"])
 
@@ -140,3 +142,16 @@ def identify(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id", t
     shares = T.ArrayType(T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())]))
     found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("languages", shares)]
     return rows.mapInArrow(run, T.StructType([T.StructField("doc_id", rows.schema["doc_id"].dataType), *found]))
+
+
+def drop_undetermined(docs: DataFrame, models: CharacterModels, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows in which :func:`identify` tells no language; each row is judged by itself, whatever its id."""
+    languages, key = models.languages, uuid.uuid4().hex
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = held_by_worker(("language", key), lambda: WordTable(models.words, len(languages)))
+        for batch in slices(batches):
+            texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array([lang != UNDETERMINED for lang, _, _ in predict(texts, table, languages)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

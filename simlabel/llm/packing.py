@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from simlabel.llm.bpe import byte_letters
 from simlabel.llm.texts import Remembered, held_by_worker
+from simlabel.session import materialize
 
 # Pieces packed together in one task; each group can leave a few sequences part empty.
 GROUP_PIECES = 40_000
@@ -141,3 +142,14 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(run, schema)
+
+
+def pack_documents(docs: DataFrame, definition: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """The pieces of :func:`token_pieces` with their ids and their places in packed sequences.
+
+    A sequence is the ids of its pieces, ordered by ``offset``.  Only the lengths are gathered to
+    be packed; the ids are joined to their places afterwards.
+    """
+    numbered = token_pieces(docs, definition, capacity, end_id).withColumn("row", F.monotonically_increasing_id())
+    pieces = materialize(numbered, "token-pieces")
+    return pieces.select("row", "ids").join(pack(pieces.drop("ids"), capacity), "row").drop("row")

@@ -61,18 +61,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *(c.alias(n) for n, c in digests.items()))
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """The documents' tokens packed into sequences of at most 4096, with a checksum of each piece's ids."""
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens packed into sequences of at most 4096, with a checksum of each piece's ids."""
+    docs = read_table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs, tokenizer_definition("word_bpe_49k.json"), capacity=4096, end_id=1)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(materialize(digests, "token-pieces"), capacity=4096)
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens, packed."""
-    return pack_texts(read_table(spark, data_dir, "documents"))
-
-
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the quarter of documents that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

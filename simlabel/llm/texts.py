@@ -7,6 +7,7 @@ space characters and ``bytes.lower()`` changes the letters A-Z alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -108,20 +109,28 @@ def held_by_worker(key: tuple, make: Callable):
 class Remembered(dict):
     """What ``compute`` gives for a word, computed once for each.
 
-    When ``limit`` words have come, those not seen since the last such moment are forgotten.
+    When what is remembered takes about ``limit`` bytes, the words not seen since the last such
+    moment are forgotten, so up to twice as many bytes are held.  Long words, which rarely come
+    again, are not remembered.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    ENTRY, LONG = 100, 200  # bytes of a place in the table, and of a word that is long
+
+    def __init__(self, compute: Callable, limit: int = 40_000_000):
         super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
+        self.compute, self.limit, self.held, self.older = compute, limit, 0, {}
 
     def __missing__(self, word):
         value = self.older.get(word)
         if value is None:
             value = self.compute(word)
-        if len(self) >= self.limit:
-            self.older = dict(self)
+        size = getsizeof(word)
+        if size > self.LONG:
+            return value
+        if self.held >= self.limit:
+            self.older, self.held = dict(self), 0
             self.clear()
+        self.held += size + getsizeof(value) + self.ENTRY
         self[word] = value
         return value
 
