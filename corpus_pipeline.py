@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlabel.llm import exact_dedup, language, near_dedup, personal_data
-from simlabel.llm.queries import pack_texts
+from simlabel.llm import exact_dedup, language, near_dedup, packing, personal_data
+from simlabel.llm.queries import tokenizer_definition
 from simlabel.llm.texts import join_few
 from simlabel.session import materialize
 from simlabel.sources import read_table
@@ -29,8 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     models = language.fit(docs.where("lang is not null").select("doc_id", "text", "lang"))
     if not models.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    found = language.identify(docs.select(whole_rows(docs), "text"), models, id_col="doc")
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id.*")
+    return language.drop_undetermined(docs, models)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +58,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of at most 4096."""
-    return pack_texts(docs)
+    """Place every document's tokens in sequences of at most 4096.
+
+    A row is a document, or a part of one that is longer: its ``ids``, and where they stand
+    (``sequence_id``, ``offset``).  A training sequence is the ids of its rows by ``offset``.
+    """
+    return packing.pack_documents(docs, tokenizer_definition("word_bpe_49k.json"), capacity=4096, end_id=1)
 
 
 STAGES = [
