@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from simlabel.llm.bpe import byte_letters
-from simlabel.llm.texts import Remembered, held_by_worker
+from simlabel.llm.texts import Remembered, held_by_worker, join_few
 from simlabel.session import materialize
 
 # Pieces packed together in one task; each group can leave a few sequences part empty.
@@ -152,4 +152,5 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 4096, end_i
     """
     numbered = token_pieces(docs, definition, capacity, end_id).withColumn("row", F.monotonically_increasing_id())
     pieces = materialize(numbered, "token-pieces")
-    return pieces.select("row", "ids").join(pack(pieces.drop("ids"), capacity), "row").drop("row")
+    placed = materialize(pack(pieces.drop("ids"), capacity), "packed-lengths")
+    return join_few(pieces.select("row", "ids"), placed, "row").drop("row")
