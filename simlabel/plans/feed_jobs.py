@@ -7,7 +7,7 @@ a later ``received_at``).  The latest message per report counts: greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import lower_text
@@ -171,8 +171,6 @@ def feed_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every distinct message counts; ``share`` is its category's part of that source's day.
     """
-    from pyspark.sql import Window
-
     model = fit_feed_model(spark, data_dir)
     messages = distinct_messages(feed(spark, data_dir)).withColumn("day", utc_date("received_at"))
     counts = messages.groupBy("sid", "source", "day").agg(F.count(F.lit(1)).alias("_rows"))
@@ -184,3 +182,11 @@ def feed_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     day_total = F.sum("messages").over(Window.partitionBy("day", "source"))
     return per_category.withColumn("share", F.col("messages") / day_total)
+
+
+def score_feed_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category mix per source and day next to the day's mix over all sources, to spot a channel that drifts."""
+    shares = materialize(feed_category_shares(spark, data_dir), "category_shares")
+    of_category, of_day = Window.partitionBy("day", "predicted_category"), Window.partitionBy("day")
+    day_share = F.sum("messages").over(of_category) / F.sum("messages").over(of_day)
+    return shares.select("source", "day", "predicted_category", "messages", "share", day_share.alias("day_share"))

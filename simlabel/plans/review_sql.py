@@ -59,3 +59,28 @@ WITH trials AS (
 SELECT *, CASE WHEN test_rows > 0 THEN correct / test_rows END AS accuracy,
        model = (SELECT model FROM trials ORDER BY correct DESC, model LIMIT 1) AS chosen
 FROM trials"""
+
+STREAM_REVIEW_ACCURACY_SQL = _with(
+    _model_ctes("SELECT * FROM rows WHERE category IS NOT NULL", "SELECT * FROM feed_msgs"),
+    """,
+reviews AS (SELECT DISTINCT * FROM feed_reviews WHERE category IS NOT NULL),
+judged AS (
+  SELECT r.review_id, r.reviewed_at, r.category, p.predicted_category
+  FROM reviews r JOIN feed_msgs m ON m.report_id = r.report_id AND m.received_at <= r.reviewed_at
+  JOIN preds p ON m.sentence IS NOT DISTINCT FROM p.sentence
+  QUALIFY row_number() OVER (PARTITION BY r.review_id ORDER BY m.received_at DESC, m.event_id DESC) = 1)
+SELECT reviewed_at::DATE AS day, count(*)::BIGINT AS reviews, count(*) FILTER (category = predicted_category)::BIGINT AS correct,
+       count(*) FILTER (category = predicted_category) / count(*) AS accuracy
+FROM judged GROUP BY day""",
+)
+
+SCORE_FEED_BY_SOURCE_SQL = _with(
+    _model_ctes("SELECT * FROM rows WHERE category IS NOT NULL", "SELECT * FROM feed_msgs"),
+    """,
+counts AS (
+  SELECT source, received_at::DATE AS day, predicted_category, count(*)::BIGINT AS messages
+  FROM feed_msgs m JOIN preds p ON m.sentence IS NOT DISTINCT FROM p.sentence GROUP BY ALL)
+SELECT *, messages / sum(messages) OVER (PARTITION BY source, day) AS share,
+       sum(messages) OVER (PARTITION BY day, predicted_category) / sum(messages) OVER (PARTITION BY day) AS day_share
+FROM counts""",
+)

@@ -150,12 +150,11 @@ def classify_feed_stream(
     """
     def classify(batch: DataFrame, batch_id: int) -> None:
         messages = batch.select(
-            "event_id", "received_at", lower_text("descript").alias("sentence")
+            "event_id", "report_id", "received_at", lower_text("descript").alias("sentence")
         ).withColumn("sid", sentence_key("sentence")).persist()
         try:
             predictions = model.predict(messages, keep_distinct=False).select("sid", "predicted_category")
-            classified = messages.join(predictions, "sid", "left").select("event_id", "received_at", "predicted_category")
-            append_changes(classified, table_dir, batch_id)
+            append_changes(messages.join(predictions, "sid", "left").drop("sid", "sentence"), table_dir, batch_id)
         finally:
             messages.unpersist()
 
@@ -163,12 +162,6 @@ def classify_feed_stream(
     run_available(stream.writeStream.foreachBatch(classify).option("checkpointLocation", checkpoint_dir))
 
 
-def _daily_counts(classified: DataFrame) -> DataFrame:
-    return classified.groupBy(F.window("received_at", "1 day").alias("w"), "predicted_category").agg(
-        F.count(F.lit(1)).alias("messages")
-    ).select(utc_date(F.col("w.start")).alias("day"), "predicted_category", "messages")
-
-
 def stream_daily_category_counts(
     spark: SparkSession,
     source_path: str,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("crime_reports", "word_vectors", "report_feed", "documents", "embeddings", "part")
+TABLES = ("crime_reports", "word_vectors", "report_feed", "feed_reviews", "documents", "embeddings", "part")
 
 
 def data_dir(scale: str) -> str:

@@ -3,8 +3,20 @@
 import pytest
 
 from compare import compare, duck
-from simlabel.plans import feed_jobs, report_jobs, report_sql, shared_jobs, shared_sql
-from simlabel.streaming import feed_stream
+from simlabel.plans import (
+    evidence_jobs,
+    evidence_sql,
+    feed_jobs,
+    report_jobs,
+    report_sql,
+    review_jobs,
+    review_sql,
+    search_jobs,
+    search_sql,
+    shared_jobs,
+    shared_sql,
+)
+from simlabel.streaming import feed_stream, review_stream
 
 CASES = [
     (report_jobs.select_labelled_reports, report_sql.SELECT_LABELLED_SQL),
@@ -60,6 +72,15 @@ CASES = [
     (report_jobs.confused_category_pairs, report_sql.CONFUSED_CATEGORY_PAIRS_SQL),
     (feed_jobs.amended_report_changes, report_sql.AMENDED_REPORT_CHANGES_SQL),
     (feed_jobs.feed_category_shares, report_sql.FEED_CATEGORY_SHARES_SQL),
+    (search_jobs.search_then_classify_reports, search_sql.SEARCH_THEN_CLASSIFY_SQL),
+    (evidence_jobs.nearest_training_reports, evidence_sql.NEAREST_TRAINING_REPORTS_SQL),
+    (evidence_jobs.nearest_training_texts_by_words, evidence_sql.NEAREST_TRAINING_TEXTS_BY_WORDS_SQL),
+    (evidence_jobs.prediction_word_contributions, evidence_sql.PREDICTION_WORD_CONTRIBUTIONS_SQL),
+    (review_jobs.feed_review_report, review_sql.FEED_REVIEW_REPORT_SQL),
+    (review_jobs.route_feed_reports, review_sql.ROUTE_FEED_REPORTS_SQL),
+    (review_jobs.retrain_from_reviews, review_sql.RETRAIN_FROM_REVIEWS_SQL),
+    (review_stream.stream_review_accuracy_job, review_sql.STREAM_REVIEW_ACCURACY_SQL),
+    (feed_jobs.score_feed_by_source, review_sql.SCORE_FEED_BY_SOURCE_SQL),
 ]
 
 
@@ -87,6 +108,9 @@ ODD_CASES = [
     (feed_jobs.score_feed_batch, report_sql.SCORE_FEED_SQL),
     (feed_jobs.feed_unknown_words, report_sql.FEED_UNKNOWN_WORDS_SQL),
     (feed_jobs.amended_report_changes, report_sql.AMENDED_REPORT_CHANGES_SQL),
+    (search_jobs.search_then_classify_reports, search_sql.SEARCH_THEN_CLASSIFY_SQL),
+    (evidence_jobs.nearest_training_texts_by_words, evidence_sql.NEAREST_TRAINING_TEXTS_BY_WORDS_SQL),
+    (review_stream.stream_review_accuracy_job, review_sql.STREAM_REVIEW_ACCURACY_SQL),
 ]
 
 
