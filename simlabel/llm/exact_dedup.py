@@ -25,9 +25,10 @@ from pyspark.sql import types as T
 from simlabel.llm.texts import join_few
 from simlabel.session import materialize
 
-# Bytes of text that a task compares at once: a run before the shuffle, a trie after it.
+# Bytes that a task compares at once: a run before the shuffle, a trie after it.
 RUN_BYTES = 48 << 20
 TRIE_BYTES = 96 << 20
+ENTRY_BYTES = 700  # what a row takes besides its text
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -94,8 +95,8 @@ def merge(a: list | None, b: list) -> list:
     return [best[0], a[1] + b[1], a[2] + b[2]]
 
 
-def owners(rows: Iterable[tuple[bytes, list]], limit: int, depth: int = 0) -> Iterator[list]:
-    """What is stored for each distinct key, comparing at most ``limit`` bytes of keys in memory.
+def owners(rows: Iterable[tuple[bytes, list]], limit: int, depth: int = 0, entry: int = ENTRY_BYTES) -> Iterator[list]:
+    """What is stored for each distinct key, holding about ``limit`` bytes of keys and their nodes in memory.
 
     ``depth`` is the key byte by which subtrees are told apart; keys start with a hash, so
     subtrees are of like size.
@@ -108,7 +109,7 @@ def owners(rows: Iterable[tuple[bytes, list]], limit: int, depth: int = 0) -> It
             continue
         node = trie.terminal(key)
         if node.stored is None:
-            weight[branch] = weight.get(branch, 0) + len(key)
+            weight[branch] = weight.get(branch, 0) + len(key) + entry
         node.stored = merge(node.stored, stored)
         if sum(weight.values()) > limit and len(weight) > 1:
             heaviest = max(weight, key=weight.get)
@@ -126,7 +127,7 @@ def owners(rows: Iterable[tuple[bytes, list]], limit: int, depth: int = 0) -> It
     for file in spilled.values():
         with file:
             file.seek(0)
-            yield from owners(unpickled(file), limit, depth + 1)
+            yield from owners(unpickled(file), limit, depth + 1, entry)
 
 
 def unpickled(file) -> Iterator[tuple[bytes, list]]:
@@ -163,7 +164,7 @@ def mark_runs(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str, lar
             nodes.append(node)
             digests.append(digest)
             row += 1
-            size += len(text)
+            size += len(text) + ENTRY_BYTES
         run.append((batch, keys, nodes, digests))
         if size > RUN_BYTES:
             yield from flush(run)

@@ -12,6 +12,7 @@ such repeats, so these are left out of the fit, however many documents there are
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -73,7 +74,7 @@ class Field:
 
     ``labels`` has for each token 0, or 1 and up for the kind of a found span that it lies in.
     ``joined`` are the tokens right behind another.  ``repeats`` are those that repeat a found
-    number, each with a token of that number; they have no other edges.
+    number, each with a token of that number, to which they have their one edge.
     """
 
     def __init__(self, text: str, found: list[tuple[int, int, int]]):
@@ -118,11 +119,12 @@ class Field:
         return {i: known[keys[i]] for run in runs if sum(sizes[i] for i in run) >= SIMILAR_DIGITS for i in run}
 
     def label(self, found: list[tuple[int, int, int]]) -> list[int]:
-        out = [0] * len(self.spans)
+        out, ends = [0] * len(self.spans), [b for _, b in self.spans]
         for kind, start, end in found:
-            for i, (a, b) in enumerate(self.spans):
-                if a < end and start < b and not out[i]:
-                    out[i] = kind + 1
+            i = bisect_right(ends, start)  # the first token that ends behind the start
+            while i < len(ends) and self.spans[i][0] < end:
+                out[i] = out[i] or kind + 1
+                i += 1
         return out
 
 
@@ -151,6 +153,7 @@ class Potentials:
         self.unseen = np.full(size, 1 / size)
         self.shape = {p[6:]: (t[0] + 0.1) / (t[0].sum() + 0.1 * size) for p, t in tables.items() if p.startswith("shape ")}
         self.near, self.similar = (self.edge(tables[p]) for p in ("near", "similar"))
+        self.certain = np.full((size, size), 1e-9) + np.eye(size)
         self.repeat = np.full((size, size), DIFFERENT / (size - 1)) + np.eye(size) * (1 - DIFFERENT - DIFFERENT / (size - 1))
 
     @staticmethod
@@ -160,13 +163,15 @@ class Potentials:
         joint /= joint.sum()
         return joint / np.outer(joint.sum(1), joint.sum(0))
 
-    def probabilities(self, field: Field) -> np.ndarray:
+    def probabilities(self, field: Field, rounds: int = ROUNDS) -> np.ndarray:
         """Each token's label probabilities after loopy message passing."""
-        nodes = np.array([self.shape.get(s, self.unseen) for s in field.shapes])
-        for i, known in field.repeats.items():
-            # Shapes tell nothing of a repeat, and what it repeats is certain.
-            nodes[i] = self.repeat[field.labels[known]]
+        # Shapes tell nothing of a repeat: its label comes over the edge to the mention that it repeats.
+        nodes = [self.unseen if i in field.repeats else self.shape.get(s, self.unseen) for i, s in enumerate(field.shapes)]
+        # What a pattern found is certain: such a mention sends its label from a node of its own.
+        known = {k: len(nodes) + at for at, k in enumerate(dict.fromkeys(field.repeats.values()))}
+        nodes = np.array(nodes + [self.certain[field.labels[k]] for k in known])
         edges = [(a, b, self.near) for a, b in field.near] + [(a, b, self.similar) for a, b in field.similar]
+        edges += [(known[k], i, self.repeat) for i, k in field.repeats.items()]
         if not edges:
             return nodes
         a, b = np.array([e[:2] for e in edges]).T
@@ -175,7 +180,7 @@ class Potentials:
         back = np.roll(np.arange(len(source)), len(edges))
         messages = np.zeros((len(source), nodes.shape[1]))  # logarithms
         logs = np.log(nodes)
-        for _ in range(ROUNDS):
+        for _ in range(rounds):
             beliefs = logs.copy()
             np.add.at(beliefs, target, messages)
             sent = beliefs[source] - messages[back]

@@ -17,30 +17,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simlabel.llm.texts import RollingHash, id_and_text, join_few, slices, word_hashes
+from simlabel.llm.texts import RollingHash, id_and_text, join_few, mix, slices, word_hashes
 from simlabel.session import materialize
 
+SECOND = np.uint64(0xD6E8FEB86659FD93)  # tells the second hash of a word from the first
 SPANS = "spans array<struct<first:int,last:int>>"
 
 
+def both_hashes(hashes: np.ndarray) -> tuple[RollingHash, RollingHash]:
+    """Two independent hashes of passages, 128 bits together: among trillions of passages, 64 bits alone would meet by chance."""
+    return RollingHash(hashes), RollingHash(mix(hashes ^ SECOND))
+
+
 def half_windows(hashes: np.ndarray, window: int) -> dict[str, np.ndarray]:
     """The half windows with the least hash in some full window, of a text with ``hashes`` of its words.
 
     first, last: the starts of the full windows for which it is the least; half: its hash;
-    around: the hash of all words of those full windows.
+    around and again: two hashes of all words of those full windows.
     """
     size = (window + 1) // 2
-    rolling = RollingHash(hashes)
+    rolling, other = both_hashes(hashes)
     halves = rolling.windows(size)
     starts = len(hashes) - window + 1
     least = np.lib.stride_tricks.sliding_window_view(halves, window - size + 1).argmin(1) + np.arange(starts)
     first = np.flatnonzero(np.diff(least, prepend=-1))
     last = np.append(first[1:], starts) - 1
-    return {"half": halves[least[first]], "around": rolling.runs(first, last + window), "first": first, "last": last}
+    around, again = (h.runs(first, last + window) for h in (rolling, other))
+    return {"half": halves[least[first]], "around": around, "again": again, "first": first, "last": last}
 
 
 def find_halves(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    kinds = {"half": np.int64, "around": np.int64, "first": np.int32, "last": np.int32}
+    kinds = {"half": np.int64, "around": np.int64, "again": np.int64, "first": np.int32, "last": np.int32}
     for batch in slices(batches):
         found, ids = [], []
         for i, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -60,8 +67,8 @@ def full_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
             words = (text or b"").split()
             starts = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
             starts = starts[starts <= len(words) - window]
-            found = RollingHash(word_hashes(words)).runs(starts, starts + window).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(starts), i, np.int64), "full": found, "start": starts.astype(np.int32)})
+            full, again = (h.runs(starts, starts + window).view(np.int64) for h in both_hashes(word_hashes(words)))
+            yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(starts), i, np.int64), "full": full, "again": again, "start": starts.astype(np.int32)})
 
 
 def merge_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,19 +107,21 @@ def cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBat
 def repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     """doc_id, spans: where the windows start that a document with a smaller id has, too."""
     rows = rows.where("doc_id is not null")
-    halves = materialize(rows.mapInArrow(lambda b: find_halves(b, window), "doc_id long, half long, around long, first int, last int"), "half-windows")
+    halves = materialize(rows.mapInArrow(lambda b: find_halves(b, window), "doc_id long, half long, around long, again long, first int, last int"), "half-windows")
     ends = {"least": F.min("doc_id"), "most": F.max("doc_id"), "one": F.min("around"), "other": F.max("around")}
     repeated = halves.groupBy("half").agg(*(c.alias(n) for n, c in ends.items())).where("least < most")
-    candidates = halves.join(repeated.select("half", (F.col("one") != F.col("other")).alias("varied")), "half").drop("half")
-    candidates = materialize(candidates, "repeated-half-windows")
-    settled = candidates.join(candidates.groupBy("around").agg(F.min("doc_id").alias("holder")), "around")
+    # Written before it is joined, so that the join can split a half window that very many texts have.
+    repeated = materialize(repeated.select("half", (F.col("one") != F.col("other")).alias("varied")), "repeated-halves")
+    candidates = materialize(join_few(halves, repeated, "half").drop("half"), "repeated-half-windows")
+    holders = materialize(candidates.groupBy("around", "again").agg(F.min("doc_id").alias("holder")), "passage-holders")
+    settled = join_few(candidates, holders, ["around", "again"])
     copied = settled.where("doc_id > holder").select("doc_id", "first", "last")
     spans = F.collect_list(F.struct("first", "last")).alias("spans")
     open_ = materialize(settled.where("doc_id = holder and varied").groupBy("doc_id").agg(spans), "varied-passages")
     texts = join_few(rows, open_, "doc_id").select("doc_id", "text", "spans")
-    full = materialize(texts.mapInArrow(lambda b: full_windows(b, window), "doc_id long, full long, start int"), "full-windows")
-    first = full.groupBy("full").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("most")).where("holder < most")
-    later = full.join(first, "full").where("doc_id > holder").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
+    full = materialize(texts.mapInArrow(lambda b: full_windows(b, window), "doc_id long, full long, again long, start int"), "full-windows")
+    first = full.groupBy("full", "again").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("most")).where("holder < most")
+    later = join_few(full, materialize(first, "repeated-windows"), ["full", "again"]).where("doc_id > holder").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
     return copied.union(later).groupBy("doc_id").agg(spans).mapInArrow(merge_spans, f"doc_id long, {SPANS}")
 
 

@@ -56,7 +56,7 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
         yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
-def join_few(docs: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_few(docs: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join texts to a written table, which is counted first.
 
     Up to ``BROADCAST_ROWS`` rows go to every executor and the texts stay where they are;

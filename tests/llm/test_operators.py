@@ -1,6 +1,7 @@
 """The training-data operators on small made-up tables, against plain Python and exact round trips."""
 
 import os
+import time
 from collections import defaultdict
 
 import corpus_pipeline
@@ -181,6 +182,30 @@ def test_repeated_numbers_are_found_at_any_size(spark):
         assert not any(model.spans(t) for _, t in unrelated[:200])
 
 
+def test_repeats_are_found_by_message_passing(spark):
+    # The number is made up for the test.
+    text = "ring +1 (017) 555-7713 or 017 555-7713"
+    model = personal_data.fit(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    field = personal_data.Field(text, personal_data.pattern_spans(text))
+    likely = [[model.probabilities(field, rounds)[i].max() for i in field.repeats] for rounds in (0, personal_data.ROUNDS)]
+    assert likely[0] and max(likely[0]) < personal_data.SURE < min(likely[1])
+
+
+def test_very_many_finds_take_seconds(spark):
+    # Addresses are made up for the test.
+    text = " ".join(f"a{i}@example.com" for i in range(50_000))
+    model = personal_data.fit(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    start = time.monotonic()
+    assert len(model.spans(text)) == 50_000 and time.monotonic() - start < 30
+
+
+def test_short_texts_count_in_exact_dedup_runs(monkeypatch):
+    rows = [(bytes([i % 251]) + str(i).encode(), [(False, i, i), 1, [i]]) for i in range(20_000)]
+    spilled = []
+    monkeypatch.setattr(exact_dedup.tempfile, "TemporaryFile", lambda make=exact_dedup.tempfile.TemporaryFile: spilled.append(1) or make())
+    assert len(list(exact_dedup.owners(iter(rows), 10_000_000))) == 20_000 and spilled
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
