@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from simlabel.llm.texts import Remembered, held_by_worker
+from simlabel.llm.texts import Remembered, held_by_worker, slices
 
 # How the text is cut before merging: contractions, then letters, digits or signs with one
 # blank before them, then white space.
@@ -147,7 +147,7 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text", ids_col: st
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(definition)
-        for batch in batches:
+        for batch in slices(batches):
             ids = lists([model.encode(t.as_py() or "") for t in batch.column(len(kept))])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], schema.names)
 
@@ -162,7 +162,7 @@ def decode(encoded: DataFrame, definition: str, ids_col: str = "ids", text_col:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(encoder(definition).tokens, pa.binary())
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, joined(batch.column(at), tokens)], schema.names)
 
     return encoded.select(*(encoded[c] for c in kept)).mapInArrow(run, schema)
