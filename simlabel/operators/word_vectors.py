@@ -58,8 +58,15 @@ def fit_word2vec(
     seed: int = 123,
     num_partitions: int | None = None,
     max_sentence_length: int = 1000,
+    max_rows: int | None = None,
 ) -> Word2VecModel:
-    """Fit MLlib's skip-gram Word2Vec on the word lists in ``words_col`` (one sentence per row)."""
+    """Fit MLlib's skip-gram Word2Vec on the word lists in ``words_col`` (one sentence per row).
+
+    With ``max_rows``, a longer table is fitted on a random sample of about so many rows, which
+    bounds the time and, with the words that the sample lacks, the vocabulary.
+    """
+    if max_rows is not None and (rows := df.count()) > max_rows:
+        df = df.sample(max_rows / rows, seed)
     if num_partitions is None:
         num_partitions = df.sparkSession.sparkContext.defaultParallelism
     w2v = Word2Vec(

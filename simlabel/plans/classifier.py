@@ -142,7 +142,8 @@ def fit_classifier(
     """Fit on ``train`` rows (every row counts, repeats included; NULL categories are skipped).
 
     ``word2vec``, a fitted MLlib Word2Vec model whose vectors ``word_vectors`` holds,
-    lets sentences be embedded by the model's own transform instead of a word join.
+    lets sentences be embedded by the model's own transform instead of a word join, unless
+    there are more than ``max_broadcast_words`` words.
     Writes ``label_index`` and ``centroids`` under ``model_dir`` (a fresh folder under
     the shared folder when not given) and returns the model read back from them.
     """
@@ -160,7 +161,9 @@ def fit_classifier(
     index = spark.read.parquet(f"{model_dir}/label_index")
 
     # The vector table's size is checked once; scoring later reuses the decision.
-    broadcast_vectors = None if word2vec is not None else vectors.count() <= max_broadcast_words
+    broadcast_vectors = vectors.count() <= max_broadcast_words
+    if not broadcast_vectors:
+        word2vec = None  # its transform sends every task the whole vocabulary; the words are joined instead
     units = _embed(
         counts, vectors, word2vec, "sentence", "sid", dim, tokenizer, stop_words, max_broadcast_words,
         broadcast_vectors,

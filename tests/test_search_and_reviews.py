@@ -135,3 +135,15 @@ def test_vectors_and_square_matrix_keep_their_values(spark, sf001):
     cells = {(r["label"], r["prediction"]): r["n"] for r in report_jobs.confusion_matrix(spark, sf001).collect()}
     square = report_jobs.confusion_matrix_square(spark, sf001).collect()
     assert {(r["label"], p): n for r in square for p, n in enumerate(tuple(r)[1:]) if n} == cells
+
+
+def test_trained_vectors_of_a_large_vocabulary_are_joined(spark, sf001, tmp_path):
+    from simlabel.plans.classifier import fit_classifier
+    from simlabel.plans.experiments import fit_trained_word2vec
+
+    rows = report_jobs.labelled_reports(spark, sf001).where("category is not null").limit(3000)
+    vectors, word2vec = fit_trained_word2vec(rows, f"{tmp_path}/vectors", num_partitions=1, max_rows=1000)
+    small, large = (fit_classifier(rows, vectors, word2vec=word2vec, max_broadcast_words=n) for n in (10**6, 10))
+    assert small.word2vec is word2vec and large.word2vec is None
+    scores = [{r["sentence"]: r["score"] for r in m.predict(rows).collect()} for m in (small, large)]
+    assert scores[0].keys() == scores[1].keys() and all(abs(scores[0][s] - scores[1][s]) < 1e-5 for s in scores[0])
