@@ -3,8 +3,9 @@
 A text is the set of its shingles, runs of five words.  Each text gets the least values of
 many universal hash functions over its set; texts that agree in a whole band of them meet
 in a bucket.  Buckets that share texts form a group, which holds every linked pair but for
-a chance below one in a million.  Within a group, signatures are compared first and the
-promising pairs then confirmed on their full sets.  A group of more than one cell of texts is
+a chance below one in a million.  Texts made from one template can fill a group without being
+alike, so all but small groups are first parted by rare shingles.  Within a group, signatures
+are compared first and the promising pairs then confirmed on their full sets.  A group of more than one cell of texts is
 split, and every two of its cells meet in a task.  Tasks report no more links than connect
 their texts, not all pairs.
 """
@@ -18,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simlabel.llm.components import connected_components
@@ -28,6 +29,7 @@ from simlabel.session import materialize
 SHINGLE_WORDS = 5
 HASHES = 192  # values of a signature
 MISSED = 1e-6  # chance that two texts of just the similarity share no band
+SMALL_GROUP = 100  # texts that are compared two by two at once
 # Texts of a group meet in cells of about so many texts and shingles.
 CELL_TEXTS, CELL_SHINGLES = 2000, 500_000
 
@@ -129,6 +131,38 @@ def link_cells(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def meetings(rows: DataFrame, key: str) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all ids with the same ``key``: each with the least of them."""
+    least = rows.groupBy(key).agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last").select(key, "b")
+    return rows.join(least, key).select(F.col("id").alias("a"), "b")
+
+
+def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 200):
+        found = [shingles(text).view(np.int64) for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+
+
+def part_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """id, component: groups of ``texts`` (id, text) that hold every linked pair; texts without a partner are left out.
+
+    With all shingles in one order, the rarest first, linked texts share one among the first of
+    both: a text that lacks them all in common shares too few of the others.  What a template
+    gives to all its texts comes last in that order and connects none of them.
+    """
+    listed = texts.select("id", "text").mapInArrow(list_shingles, "id long, shingles array<long>")
+    # Rows are numbered, as several may share an id; before they are exploded, so that a number stays with its text.
+    numbered = listed.select("id", "shingles", F.monotonically_increasing_id().alias("row"))
+    found = materialize(numbered.select("id", "row", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "group-shingles")
+    counts = materialize(found.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-shingles")
+    row = Window.partitionBy("row")
+    # Shingles that no other text has come first; they connect nothing and are only counted.
+    place = F.row_number().over(row.orderBy("texts", "shingle")) + F.col("size") - F.count("*").over(row)
+    least_shared = F.ceil(F.col("size") * similarity - 1e-6)
+    first = join_few(found, counts, "shingle").withColumn("place", place).where(F.col("place") <= F.col("size") - least_shared + 1)
+    return connected_components(meetings(materialize(first.select("id", "shingle"), "rare-shingles"), "shingle"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.85) -> DataFrame:
     """doc_id, n_shingles, component_id (least id reachable over links) and kept (it is that one).
 
@@ -142,15 +176,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
     firsts = materialize(sets.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")), "distinct-sets")
     buckets = firsts.select("id", F.explode("bands").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last").select("bucket", "b")
-    met = buckets.join(leaders, "bucket").select(F.col("id").alias("a"), "b")
-    groups = materialize(connected_components(met).join(firsts.select("id", "size"), "id"), "candidate-groups")
+    met = materialize(connected_components(meetings(buckets, "bucket")), "bucket-groups")
+    large = met.groupBy("component").count().where(F.col("count") > SMALL_GROUP).select("component")
+    texts = rows.withColumnRenamed("doc_id", "id")
+    parted = part_by_rare_shingles(join_few(texts, materialize(met.join(large, "component").select("id"), "large-groups"), "id"), similarity)
+    together = met.join(large, "component", "left_anti").select("id", "component").union(parted.select("id", "component"))
+    groups = materialize(together.join(firsts.select("id", "size"), "id"), "candidate-groups")
     cells = F.greatest(F.ceil(F.count("*") / CELL_TEXTS), F.ceil(F.sum("size") / CELL_SHINGLES)).cast("int")
     cell = F.pmod(F.xxhash64("id"), F.col("cells")).cast("int")
     dealt = groups.join(groups.groupBy("component").agg(cells.alias("cells")), "component").select("id", "component", "cells", cell.alias("cell"))
-    texts = join_few(rows.withColumnRenamed("doc_id", "id"), materialize(dealt, "candidate-cells"), "id")
+    dealt_texts = join_few(texts, materialize(dealt, "candidate-cells"), "id")
     other = F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other")
-    tasks = texts.select("id", "text", "component", "cell", other).withColumns({"i": F.least("cell", "other"), "j": F.greatest("cell", "other")})
+    tasks = dealt_texts.select("id", "text", "component", "cell", other).withColumns({"i": F.least("cell", "other"), "j": F.greatest("cell", "other")})
     linked = tasks.drop("other").groupBy("component", "i", "j").applyInArrow(lambda table: link_cells(table, similarity), "a long, b long")
     components = connected_components(linked)
     of_set = firsts.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))

@@ -94,6 +94,39 @@ def test_near_duplicates_from_a_given_similarity(spark):
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 11, 21, 22}
 
 
+def test_texts_of_a_template_are_not_compared(spark):
+    # Each text has 140 words of the template and 60 of its own; every tenth also has a near-copy.
+    texts = [(i, words(0, 140) + " " + words(1000 + 100 * i, 60)) for i in range(600)]
+    copies = [(1000 + i, t + " end") for i, t in texts[::10]]
+    rows = spark.createDataFrame(texts + copies, "id long, text string")
+    parted = near_dedup.part_by_rare_shingles(rows.withColumn("text", rows.text.cast("binary")), 0.85)
+    assert sorted(map(tuple, parted.collect())) == sorted(p for i, _ in texts[::10] for p in ((i, i), (1000 + i, i)))
+    found = near_dedup.near_duplicates(rows, id_col="id").where("not kept").select("doc_id", "component_id")
+    assert sorted(map(tuple, found.collect())) == [(1000 + i, i) for i, _ in texts[::10]]
+
+
+def test_parted_groups_hold_all_links(spark, monkeypatch):
+    # Chains of texts that each lose a few words of the one before, around the least similarity.
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(12):
+        text = list(map(str, rng.integers(0, 10**6, 150)))
+        for _ in range(12):
+            texts.append(" ".join(text))
+            at = int(rng.integers(0, len(text) - 12))
+            text[at : at + int(rng.integers(1, 12))] = map(str, rng.integers(0, 10**6, 3))
+    sets = [set(near_dedup.shingles(t.encode()).tolist()) for t in texts]
+    component = list(range(len(texts)))
+    for j, b in enumerate(sets):
+        for i, a in enumerate(sets[:j]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                old, new = sorted((component[i], component[j]), reverse=True)
+                component = [new if c == old else c for c in component]
+    monkeypatch.setattr(near_dedup, "SMALL_GROUP", 1)
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(component)) and len(set(component)) < len(texts)
+
+
 @pytest.mark.parametrize("similarity", [0.7, 0.8, 0.85, 0.95])
 def test_bands_find_similar_texts(similarity):
     bands, rows = near_dedup.band_shape(similarity)
