@@ -1,32 +1,33 @@
 """Exact top-k inner products by an impact-ordered, score-at-a-time index.
 
-Queries and candidates are dealt into blocks of bounded size, and every block of queries
-meets every block of candidates once.  There the candidates are indexed: a posting segment
-lists the vectors that share one quantised value (its impact) in one dimension.  Segments
-are processed from the largest impact down, adding to the scores of all queries, until the
-bounds on what is left prove that few candidates can still be among the best; those are
-scored exactly.
+Candidates are dealt into blocks of bounded size.  Each goes to one task, which indexes it
+once and lets the queries stream past: a posting segment lists the vectors that share one
+quantised value (its impact) in one dimension.  Segments are processed from the largest
+impact down, adding to the scores of some queries at a time, until the bounds on what is
+left prove that few candidates can still be among the best; those are scored exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STEP = 8  # values are quantised to multiples of it
-QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
+CANDIDATE_BLOCK, QUERIES_AT_ONCE = 16384, 128
 # Processing stops once at most so many candidates a query, times k, can be among its best.
 FEW = 8
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """Rows of vectors, shorter ones filled with zeros."""
+def matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
+    """Rows of vectors, shorter ones filled with zeros; with ``width``, longer ones are cut there."""
     lengths = np.diff(np.asarray(column.offsets)) if len(column) else np.zeros(0, int)
-    out = np.zeros((len(column), lengths.max(initial=0)), np.int64)
+    out = np.zeros((len(column), max(width or 0, lengths.max(initial=0))), np.int64)
     out[np.arange(out.shape[1]) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
-    return out
+    return out[:, :width]
 
 
 def segments(vectors: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
@@ -40,10 +41,11 @@ def segments(vectors: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     return [(int(values[s]), int(dims[s]), r) for s, r in zip(starts, np.split(rows, starts[1:]))]
 
 
-def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of queries and vectors and their scores: every pair that is among a query's k best here."""
-    dims = max(queries.shape[1], vectors.shape[1])
-    queries, vectors = (np.pad(m, ((0, 0), (0, dims - m.shape[1]))) for m in (queries, vectors))
+def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, postings: list, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of queries and vectors and their scores: every pair that is among a query's k best here.
+
+    ``postings`` are the segments of ``vectors``, which have as many dimensions as the queries.
+    """
     own = np.nonzero(ids[:, None] == query_ids)
     scores = np.zeros((len(vectors), len(queries)))
     length = np.sqrt((queries.astype(float) ** 2).sum(1))
@@ -59,7 +61,7 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
         found[own] = False
         return found
 
-    for impact, d, rows in segments(vectors):
+    for impact, d, rows in postings:
         if level is not None and abs(impact) <= level / 2:
             possible = candidates()
             if possible.sum() <= few:
@@ -78,6 +80,34 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     return q[place < k], v[place < k], exact[place < k]
 
 
+def search_blocks(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best of each block for each query; rows come by block, candidates before queries."""
+    current, held, postings = None, [], None
+    for batch in batches:
+        block, asks = (batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("block", "asks"))
+        changes = np.flatnonzero(np.diff(block) | np.diff(asks)) + 1
+        for start, end in zip([0, *changes], [*changes, len(batch)]):
+            if start == end:
+                continue
+            part = batch.slice(start, end - start)
+            if block[start] != current:
+                current, held, postings = block[start], [], None
+            if not asks[start]:
+                held.append(part.select(["vec_id", "vector"]))
+                continue
+            if not held:
+                continue
+            if postings is None:
+                table = pa.Table.from_batches(held).combine_chunks()
+                ids, vectors = table["vec_id"].to_numpy(), matrix(table["vector"].combine_chunks())
+                postings = segments(vectors)
+            for at in range(0, len(part), QUERIES_AT_ONCE):
+                some = part.slice(at, QUERIES_AT_ONCE)
+                query_ids = some["vec_id"].to_numpy()
+                q, v, score = best(matrix(some["vector"], vectors.shape[1]), query_ids, vectors, ids, postings, k)
+                yield pa.RecordBatch.from_pydict({"query_id": query_ids[q], "vec_id": ids[v], "score": score})
+
+
 def usable(vector: Column) -> Column:
     """True for vectors without null or non-finite components."""
     return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -92,18 +122,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     filled with zeros.  Scores must fit into 53 bits.  Without candidates there are no rows.
     """
     q, c = (t.select(t["vec_id"], t["vector"]).dropna() for t in (queries, candidates))
-    q_blocks, c_blocks = q.count() // QUERY_BLOCK + 1, c.count() // CANDIDATE_BLOCK + 1
-
-    def dealt(t: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return t.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(own), every.alias(other)).groupBy("q_block", "c_block")
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        (query_ids, vectors), (ids, others) = ((t["vec_id"].to_numpy(), matrix(t["vector"].combine_chunks())) for t in (left, right))
-        found = best(vectors, query_ids, others, ids, k) if len(ids) and len(query_ids) else [np.zeros(0, np.int64)] * 3
-        return pa.table({"query_id": query_ids[found[0]], "vec_id": ids[found[1]], "score": found[2]})
-
-    pairs = dealt(q, "q_block", q_blocks, "c_block", c_blocks).cogroup(dealt(c, "c_block", c_blocks, "q_block", q_blocks))
-    found = pairs.applyInArrow(search, "query_id long, vec_id long, score long")
+    rows = c.count()
+    # Small tables are dealt into smaller blocks, so that every core has one.
+    cores = c.sparkSession.sparkContext.defaultParallelism
+    blocks = max(rows // CANDIDATE_BLOCK, min(cores, rows // 1024)) + 1
+    dealt = c.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "vec_id", "vector")
+    asked = q.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "vec_id", "vector")
+    by_block = dealt.union(asked).repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    found = by_block.mapInArrow(lambda b: search_blocks(b, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

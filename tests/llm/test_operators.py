@@ -193,6 +193,25 @@ def test_top_k(spark):
     assert got == want
 
 
+def test_top_k_over_many_blocks(spark, monkeypatch):
+    """Blocks that end within a batch, more queries than are taken at once, and vectors of different lengths."""
+    rng = np.random.default_rng(4)
+    vectors = [rng.integers(-99, 99, n).tolist() for n in rng.integers(0, 9, 1200)]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>")
+    monkeypatch.setattr(topk_search, "CANDIDATE_BLOCK", 100)
+    got = {tuple(r) for r in topk_search.top_k(rows.where("vec_id % 4 = 0"), rows, 3).collect()}
+    full = np.array([v + [0] * (8 - len(v)) for v in vectors])
+    want = set()
+    for q in range(0, 1200, 4):
+        scores = full @ full[q]
+        order = [i for i in np.lexsort((np.arange(1200), -scores)) if i != q][:3]
+        want |= {(q, r, int(i), int(scores[i])) for r, i in enumerate(order, 1)}
+    assert got == want
+    empty = rows.selectExpr("vec_id", "slice(vector, 1, 0) vector").where("vec_id < 3")
+    assert {tuple(r) for r in topk_search.top_k(rows.where("vec_id = 7"), empty, 2).collect()} == {(7, 1, 0, 0), (7, 2, 1, 0)}
+    assert topk_search.top_k(rows, rows.limit(0), 3).count() == topk_search.top_k(rows.limit(0), rows, 3).count() == 0
+
+
 def test_personal_data(spark, docs):
     # Addresses and numbers are made up for the test.
     text = "ask a.b@example.com or +1 (017) 555-7713, 10.0.0.256, 10.0.0.25 é 4111 1111 1111 1111."
