@@ -1,16 +1,17 @@
 """Passages that repeat across documents, by level-wise doubling of word windows.
 
-The first level compares windows of half the length.  It needs only some of them: of the
-half windows in a full one, that with the least hash, which is the same wherever the full
-window occurs.  Those that no second document has are dropped with everything around them.
-The others are extended: first to all full windows around them at once, which settles
-copied passages, and only where the surroundings differ between documents to each full
-window of twice the length.
+The first level compares short parts of the windows, each further level parts of twice that
+length, and the last the windows themselves.  A level needs only some parts: of those in a
+window, that with the least hash, which is the same wherever the window occurs.  Parts that
+no second document has are dropped with every window around them.  Where all words around a
+repeated part are the same in an earlier document, the passage is a copy and settled at once.
+The other windows are extended to the next level, until none is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from simlabel.llm.texts import RollingHash, id_and_text, join_few, mix, slices,
 from simlabel.session import materialize
 
 SECOND = np.uint64(0xD6E8FEB86659FD93)  # tells the second hash of a word from the first
-SPANS = "spans array<struct<first:int,last:int>>"
+SHORTEST = 13  # the first level compares parts of at most so many words
+SPANS = "array<struct<first:int,last:int>>"
 
 
 def both_hashes(hashes: np.ndarray) -> tuple[RollingHash, RollingHash]:
@@ -29,48 +31,48 @@ def both_hashes(hashes: np.ndarray) -> tuple[RollingHash, RollingHash]:
     return RollingHash(hashes), RollingHash(mix(hashes ^ SECOND))
 
 
-def half_windows(hashes: np.ndarray, window: int) -> dict[str, np.ndarray]:
-    """The half windows with the least hash in some full window, of a text with ``hashes`` of its words.
+def part_lengths(window: int) -> list[int]:
+    """The length of the parts at each level; halves are rounded up, so each is at most twice the one before."""
+    lengths = [window]
+    while lengths[0] > SHORTEST:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
 
-    first, last: the starts of the full windows for which it is the least; half: its hash;
-    around and again: two hashes of all words of those full windows.
+
+def least_parts(hashes: np.ndarray, window: int, size: int, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """The parts of ``size`` words with the least hash in the windows at ``starts``, of a text with ``hashes`` of its words.
+
+    first, last: the consecutive starts of windows for which a part is the least; part: its hash;
+    around and again: two hashes of all words of those windows.
     """
-    size = (window + 1) // 2
     rolling, other = both_hashes(hashes)
-    halves = rolling.windows(size)
-    starts = len(hashes) - window + 1
-    least = np.lib.stride_tricks.sliding_window_view(halves, window - size + 1).argmin(1) + np.arange(starts)
-    first = np.flatnonzero(np.diff(least, prepend=-1))
-    last = np.append(first[1:], starts) - 1
+    parts = rolling.windows(size)
+    least = starts + np.lib.stride_tricks.sliding_window_view(parts, window - size + 1).argmin(1)[starts]
+    new = np.flatnonzero((np.diff(least, prepend=-1) != 0) | (np.diff(starts, prepend=-1) != 1))
+    first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
     around, again = (h.runs(first, last + window) for h in (rolling, other))
-    return {"half": halves[least[first]], "around": around, "again": again, "first": first, "last": last}
+    return {"part": parts[least[new]], "around": around, "again": again, "first": first, "last": last}
 
 
-def find_halves(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    kinds = {"half": np.int64, "around": np.int64, "again": np.int64, "first": np.int32, "last": np.int32}
+def find_parts(batches: Iterable[pa.RecordBatch], window: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The least parts of each text's windows: of those that start within its spans, or of all if these are null."""
+    kinds = {"part": np.int64, "around": np.int64, "again": np.int64, "first": np.int32, "last": np.int32}
     for batch in slices(batches):
         found, ids = [], []
-        for i, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for i, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
             words = (text or b"").split()
-            if len(words) >= window:
-                found.append(half_windows(word_hashes(words), window))
+            starts = np.arange(len(words) - window + 1)
+            if spans is not None:
+                within = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
+                starts = within[within < len(starts)]  # texts that share an id can differ in length
+            if len(starts):
+                found.append(least_parts(word_hashes(words), window, size, starts))
                 ids.append(np.full(len(found[-1]["first"]), i, np.int64))
         if found:
             columns = {c: np.concatenate([f[c] for f in found]).astype(kind) for c, kind in kinds.items()}
             yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(ids), **columns})
 
 
-def full_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The hash of each full window that starts within a text's spans."""
-    for batch in batches:
-        for i, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            words = (text or b"").split()
-            starts = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
-            starts = starts[starts <= len(words) - window]
-            full, again = (h.runs(starts, starts + window).view(np.int64) for h in both_hashes(word_hashes(words)))
-            yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(starts), i, np.int64), "full": full, "again": again, "start": starts.astype(np.int32)})
-
-
 def merge_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that overlap or adjoin become one."""
     for batch in batches:
@@ -106,23 +108,28 @@ def cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBat
 
 def repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     """doc_id, spans: where the windows start that a document with a smaller id has, too."""
-    rows = rows.where("doc_id is not null")
-    halves = materialize(rows.mapInArrow(lambda b: find_halves(b, window), "doc_id long, half long, around long, again long, first int, last int"), "half-windows")
-    ends = {"least": F.min("doc_id"), "most": F.max("doc_id"), "one": F.min("around"), "other": F.max("around")}
-    repeated = halves.groupBy("half").agg(*(c.alias(n) for n, c in ends.items())).where("least < most")
-    # Written before it is joined, so that the join can split a half window that very many texts have.
-    repeated = materialize(repeated.select("half", (F.col("one") != F.col("other")).alias("varied")), "repeated-halves")
-    candidates = materialize(join_few(halves, repeated, "half").drop("half"), "repeated-half-windows")
-    holders = materialize(candidates.groupBy("around", "again").agg(F.min("doc_id").alias("holder")), "passage-holders")
-    settled = join_few(candidates, holders, ["around", "again"])
-    copied = settled.where("doc_id > holder").select("doc_id", "first", "last")
+    rows = rows.where("doc_id is not null").select("doc_id", "text")
+    texts, copied = rows.withColumn("spans", F.lit(None).cast(SPANS)), []
     spans = F.collect_list(F.struct("first", "last")).alias("spans")
-    open_ = materialize(settled.where("doc_id = holder and varied").groupBy("doc_id").agg(spans), "varied-passages")
-    texts = join_few(rows, open_, "doc_id").select("doc_id", "text", "spans")
-    full = materialize(texts.mapInArrow(lambda b: full_windows(b, window), "doc_id long, full long, again long, start int"), "full-windows")
-    first = full.groupBy("full", "again").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("most")).where("holder < most")
-    later = join_few(full, materialize(first, "repeated-windows"), ["full", "again"]).where("doc_id > holder").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
-    return copied.union(later).groupBy("doc_id").agg(spans).mapInArrow(merge_spans, f"doc_id long, {SPANS}")
+    ends = {"least": F.min("doc_id"), "most": F.max("doc_id"), "one": F.min("around"), "other": F.max("around")}
+    for size in part_lengths(window):
+        found = texts.mapInArrow(partial(find_parts, window=window, size=size), "doc_id long, part long, around long, again long, first int, last int")
+        parts = materialize(found, f"parts-{size}")
+        repeated = parts.groupBy("part").agg(*(c.alias(n) for n, c in ends.items())).where("least < most")
+        # Written before it is joined, so that the join can split a part that very many texts have.
+        repeated = materialize(repeated.select("part", (F.col("one") != F.col("other")).alias("varied")), "repeated-parts")
+        candidates = materialize(join_few(parts, repeated, "part").drop("part"), "candidate-windows")
+        holders = materialize(candidates.groupBy("around", "again").agg(F.min("doc_id").alias("holder")), "passage-holders")
+        settled = join_few(candidates, holders, ["around", "again"])
+        copied.append(settled.where("doc_id > holder").select("doc_id", "first", "last"))
+        if size == window:
+            break
+        # The first document with a passage stands for all its copies at the next level.
+        left = materialize(settled.where("doc_id = holder and varied").groupBy("doc_id").agg(spans), "varied-passages")
+        if left.isEmpty():
+            break
+        texts = join_few(rows, left, "doc_id").select("doc_id", "text", "spans")
+    return reduce(DataFrame.union, copied).groupBy("doc_id").agg(spans).mapInArrow(merge_spans, f"doc_id long, spans {SPANS}")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
