@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-# Id lists and ranges up to this many rows are sent to every executor; longer ones are shuffled.
+# Id lists and ranges up to this many rows and list items are sent to every executor; longer ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 
 # Turns A-Z to lower case and every other ASCII character that is no letter or digit to a blank.
@@ -57,12 +58,13 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
 
 
 def join_few(docs: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join texts to a written table, which is counted first.
+    """Join texts to a written table, whose rows and list items are counted first.
 
-    Up to ``BROADCAST_ROWS`` rows go to every executor and the texts stay where they are;
+    Up to ``BROADCAST_ROWS`` of them go to every executor and the texts stay where they are;
     a longer table is joined by shuffling both sides.
     """
-    small = few.count() <= BROADCAST_ROWS
+    items = [F.greatest(F.size(f.name), F.lit(0)) for f in few.schema if isinstance(f.dataType, ArrayType)]
+    small = (few.agg(F.sum(sum(items, F.lit(1)))).first()[0] or 0) <= BROADCAST_ROWS
     return docs.join(F.broadcast(few) if small else few, on, how)
 
 

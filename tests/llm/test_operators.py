@@ -8,7 +8,7 @@ from collections import defaultdict
 import corpus_pipeline
 import numpy as np
 import pytest
-from simlabel.llm import bpe, exact_dedup, language, near_dedup, packing, personal_data, sharding, substring_dedup, topk_search, toxicity
+from simlabel.llm import bpe, exact_dedup, language, near_dedup, packing, personal_data, sharding, substring_dedup, texts, topk_search, toxicity
 from simlabel.llm.components import connected_components
 from simlabel.llm.queries import tokenizer_definition
 from simlabel.llm.texts import held_by_worker, pick_of_each
@@ -81,22 +81,31 @@ def test_repeats_of_every_length(spark, window):
     """Texts put together from passages of 5 to 130 words in changing surroundings, so that candidates end at every level."""
     rng = random.Random(window)
     passages = [[f"p{i}w{j}" for j in range(n)] for i, n in enumerate([5, 14, 20, 26, 40, 49, 50, 51, 60, 90, 119, 121, 130])]
-    texts = {}
+    docs = {}
     for i in range(60):
         parts = [rng.choice(passages) if rng.random() < 0.6 else [f"own{i}x{k}x{j}" for j in range(rng.randrange(1, 40))] for k in range(rng.randrange(1, 7))]
-        texts[i] = [w for part in parts for w in part]
-    texts[60] = ["a", "b", "c"] * 100
-    texts[61] = ["b", "c", "a"] * 50
+        docs[i] = [w for part in parts for w in part]
+    docs[60] = ["a", "b", "c"] * 100
+    docs[61] = ["b", "c", "a"] * 50
     seen, want = set(), {}
-    for i, w in texts.items():
+    for i, w in docs.items():
         own = [tuple(w[j : j + window]) for j in range(len(w) - window + 1)]
         gone = {k for j, x in enumerate(own) if x in seen for k in range(j, j + window)}
         seen.update(own)
         want[i] = " ".join(x for k, x in enumerate(w) if k not in gone)
-    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeats(rows, window).collect()} == want
 
 
+def test_long_lists_are_not_sent_to_every_executor(spark, monkeypatch):
+    monkeypatch.setattr(texts, "BROADCAST_ROWS", 10)
+    rows = spark.range(3)
+    for length, sent in ((2, True), (3, False)):
+        joined = texts.join_few(rows, rows.selectExpr("id", f"array_repeat(1, {length}) items"), "id")
+        assert ("ResolvedHint" in (plan := joined._jdf.queryExecution().analyzed().toString())) == sent, plan
+        assert joined.count() == 3
+
+
 def test_near_duplicates(docs, empty):
     got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
     assert got == {i: {2: 1, 3: 1, 9: 8}.get(i, i) for i, _ in TEXTS}
