@@ -39,6 +39,17 @@ def part_lengths(window: int) -> list[int]:
     return lengths
 
 
+def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every ``width`` consecutive values stands, the first of equal ones; in memory of the values' size."""
+    at, covered = np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        covered += step
+    return at
+
+
 def least_parts(hashes: np.ndarray, window: int, size: int, starts: np.ndarray) -> dict[str, np.ndarray]:
     """The parts of ``size`` words with the least hash in the windows at ``starts``, of a text with ``hashes`` of its words.
 
@@ -47,7 +58,7 @@ def least_parts(hashes: np.ndarray, window: int, size: int, starts: np.ndarray)
     """
     rolling, other = both_hashes(hashes)
     parts = rolling.windows(size)
-    least = starts + np.lib.stride_tricks.sliding_window_view(parts, window - size + 1).argmin(1)[starts]
+    least = least_of_each(parts, window - size + 1)[starts]
     new = np.flatnonzero((np.diff(least, prepend=-1) != 0) | (np.diff(starts, prepend=-1) != 1))
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
     around, again = (h.runs(first, last + window) for h in (rolling, other))

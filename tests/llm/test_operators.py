@@ -97,6 +97,12 @@ def test_repeats_of_every_length(spark, window):
     assert {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeats(rows, window).collect()} == want
 
 
+def test_least_of_each():
+    values = np.random.default_rng(3).integers(0, 9, 70)
+    for width in (1, 2, 3, 26, 38, 70):
+        assert substring_dedup.least_of_each(values, width).tolist() == [i + int(values[i : i + width].argmin()) for i in range(71 - width)]
+
+
 def test_long_lists_are_not_sent_to_every_executor(spark, monkeypatch):
     monkeypatch.setattr(texts, "BROADCAST_ROWS", 10)
     rows = spark.range(3)
