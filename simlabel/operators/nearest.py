@@ -3,9 +3,8 @@
 The points are put in clusters around some of them.  A cluster's reach, the least cosine between
 its centre and a point, bounds the cosine of a query with all its points.  Each query first reads
 the clusters whose centres are nearest; the k-th best cosine found there is a bar, and only
-clusters whose bound reaches it are read as well.  Neighbours are tested for a shared word as they
-are met, so a common word never forms pairs.  Where a vector is zero, all cosines are 0 and the
-order alone decides: then the first k points of each word are enough.
+clusters whose bound reaches it are read as well.  Blocks of queries meet blocks of points in
+matrix products, so neither near points nor common words form pairs as rows.
 """
 
 from __future__ import annotations
@@ -14,15 +13,19 @@ import json
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simlabel.functions.vectors import array_dot
+from simlabel.operators.cells import Best, WordScores, compare_in_cells, lists
 from simlabel.session import materialize
 
 MOST_CLUSTERS = 1000
 FIRST_READ = 3  # clusters that a query reads before others are judged
 TIE_DECIMALS = 12
+QUERIES_AT_ONCE = 1024
 
 
 def _constant(values: list, kind: str) -> Column:
@@ -36,52 +39,95 @@ def _directed(unit: str = "unit") -> Column:
 
 @dataclass
 class Clusters:
-    """Points with their cluster, and each cluster's centre and reach."""
+    """Points with their cluster, and each cluster's centre and reach; points without a direction have their own."""
 
     points: DataFrame
     centres: list[dict]
 
-    def bounds(self, queries: DataFrame) -> DataFrame:
-        """``queries`` with ``clusters``: cosine with the centre, bound and number, the nearest first."""
+    def bounds(self) -> Column:
+        """A query's cosine with each centre, and the bound on its cosine with each cluster's points."""
 
         def bound(c: Column) -> Column:
-            near, reach = F.least(array_dot("unit", c["centre"]), F.lit(1.0)), c["reach"]
+            near, reach = F.when(c["flat"], 0.0).otherwise(F.least(array_dot("unit", c["centre"]), F.lit(1.0))), c["reach"]
             apart = near * reach + F.sqrt(F.greatest(F.lit(0.0), 1 - near * near) * F.greatest(F.lit(0.0), 1 - reach * reach))
-            return F.struct(near.alias("near"), F.when(near >= reach, 1.0).otherwise(apart).alias("bound"), c["cluster"].alias("cluster"))
+            return F.struct(near.alias("near"), F.when(c["flat"], 0.0).when(near >= reach, 1.0).otherwise(apart).alias("bound"))
 
-        centres = _constant(self.centres, "array<struct<cluster:int,reach:double,centre:array<double>>>")
-        return queries.withColumn("clusters", F.sort_array(F.transform(centres, bound), asc=False))
+        return F.transform(_constant(self.centres, "array<struct<flat:boolean,reach:double,centre:array<double>>>"), bound)
 
 
 def cluster_points(points: DataFrame) -> Clusters:
-    """Clusters of the points with a direction, about as many as the root of their number."""
-    points = points.where(_directed())
-    count = min(MOST_CLUSTERS, math.isqrt(points.count()))
-    picked = points.select("key", "unit").orderBy(F.xxhash64("key"), "key").limit(count).collect()
+    """Clusters of the points, about as many as the root of their number; ``place`` rises with ``order``."""
+    directed = points.where(_directed())
+    count = min(MOST_CLUSTERS, math.isqrt(directed.count()))
+    picked = directed.select("key", "unit").orderBy(F.xxhash64("key"), "key").limit(count).collect()
     centres = [list(r["unit"]) for r in picked]
     near = F.transform(_constant(centres, "array<array<double>>"), lambda c, i: F.struct(array_dot("unit", c).alias("near"), i.alias("cluster")))
-    placed = materialize(points.withColumn("at", F.array_max(near)).select("*", "at.*").drop("at"), "clustered-points")
-    reach = placed.groupBy("cluster").agg(F.min("near").alias("reach")).collect()
+    at = F.when(_directed(), F.array_max(near)).otherwise(F.struct(F.lit(0.0).alias("near"), F.lit(count).alias("cluster")))
+    words = F.transform("words", lambda w: F.xxhash64(w)).alias("words")
+    placed = points.select("key", "unit", words, "order", at.alias("at")).orderBy("order")
+    placed = materialize(placed.select("key", F.monotonically_increasing_id().alias("place"), "unit", "words", "at.*"), "clustered-points")
+    reach = {r["cluster"]: r["reach"] for r in placed.groupBy("cluster").agg(F.min("near").alias("reach")).collect()}
     # A little less, for what rounding may have added.
-    found = [{"cluster": r["cluster"], "reach": r["reach"] - 1e-12, "centre": centres[r["cluster"]]} for r in reach]
+    found = [{"flat": False, "reach": reach.get(i, 1.0) - 1e-12, "centre": c} for i, c in enumerate(centres)]
+    if count in reach:
+        found.append({"flat": True, "reach": 0.0, "centre": []})
     return Clusters(placed.drop("near"), found)
 
 
-def clusters_to_read(queries: DataFrame, clusters: Clusters, k: int) -> DataFrame:
-    """``query, unit, words, cluster``: the clusters that can hold one of a query's ``k`` nearest points."""
-    judged = materialize(clusters.bounds(queries.where(_directed())), "judged-clusters")
-    first = judged.select("query", "unit", "words", F.explode(F.slice("clusters", 1, FIRST_READ)["cluster"]).alias("cluster"))
-    best = Window.partitionBy("query").orderBy(F.col("cosine").desc())
-    bars = meet(first, clusters.points).withColumn("n", F.row_number().over(best)).where(F.col("n") == k).select("query", F.col("cosine").alias("bar"))
-    known = judged.join(bars, "query", "left").withColumn("bar", F.coalesce("bar", F.lit(-2.0)) - 1e-9)
-    return known.select("query", "unit", "words", F.explode(F.expr("filter(clusters, c -> c.bound >= bar)")["cluster"]).alias("cluster"))
+def judge_clusters(queries: DataFrame, clusters: Clusters, k: int) -> DataFrame:
+    """``query, unit, words, bar, read``: whether each cluster can hold one of a query's ``k`` nearest points."""
+    judged = queries.withColumn("bounds", clusters.bounds())
+    nearest_first = F.sort_array(F.transform("bounds", lambda b: b["near"]), asc=False)
+    last = F.coalesce(F.get(nearest_first, F.lit(FIRST_READ - 1)), F.lit(-2.0))
+    first = judged.withColumn("last", last).withColumn("read", F.expr("transform(bounds, b -> b.near >= last)"))
+    best = Window.partitionBy("query").orderBy(F.col("score").desc())
+    found = meet(first.select("query", "unit", "words", F.lit(-2.0).alias("bar"), "read"), clusters.points, k)
+    bars = found.withColumn("n", F.row_number().over(best)).where(F.col("n") == k).select("query", (F.col("score") - 1e-9).alias("bar"))
+    known = judged.join(bars, "query", "left").withColumn("bar", F.coalesce("bar", F.lit(-2.0)))
+    return known.select("query", "unit", "words", "bar", F.expr("transform(bounds, b -> b.bound >= bar)").alias("read"))
 
 
-def meet(asked: DataFrame, points: DataFrame) -> DataFrame:
-    """``query, key, order, cosine`` of the points in the asked clusters that share a word with the query."""
-    others = points.select("key", "order", F.col("unit").alias("other"), F.col("words").alias("own"), "cluster")
-    pairs = asked.join(others, "cluster").where(F.arrays_overlap("words", "own"))
-    return pairs.select("query", "key", "order", array_dot("unit", "other").alias("cosine"))
+def clusters_to_read(queries: DataFrame, clusters: Clusters, k: int) -> DataFrame:
+    """``query, cluster``: the clusters that can hold one of a query's ``k`` nearest points."""
+    hashed = queries.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    return judge_clusters(hashed, clusters, k).select("query", F.posexplode("read").alias("cluster", "reads")).where("reads").drop("reads")
+
+
+def meet_cell(queries: pa.Table, points: pa.Table, k: int) -> pa.RecordBatch:
+    """The ``k`` nearest points that share a word with each query, among the clusters that it reads, of one cell."""
+    points = points.sort_by([("cluster", "ascending"), ("place", "ascending")])
+    units, others = (lists(t, "unit")[1].reshape(len(t), -1) for t in (queries, points))
+    read, places, cluster = lists(queries, "read")[1].reshape(len(queries), -1), points["place"].to_numpy(), points["cluster"].to_numpy()
+    asked, held = ((row, word, np.ones(len(row))) for row, word in (lists(queries, "words"), lists(points, "words")))
+    words = WordScores(asked, len(queries), held, len(points))
+    best = Best(queries["bar"].to_numpy(), k, TIE_DECIMALS)
+    starts = np.flatnonzero(np.diff(cluster, prepend=-1))
+    for start, end in zip(starts, np.append(starts[1:], len(points))):
+        reading = np.flatnonzero(read[:, cluster[start]])
+        step = max(1, min(QUERIES_AT_ONCE, 2**22 // (end - start)))
+        for at in range(0, len(reading), step):
+            some = reading[at : at + step]
+            near = units[some] @ others[start:end].T
+            reaches = (near >= best.bars[some][:, None] - 1e-11).any(1)
+            some, near = some[reaches], near[reaches]
+            if not len(some):
+                continue
+            near[words.scores(some, start, end) <= 0] = -np.inf
+
+            def cosines(row, column):  # summed in one order, so that equal points tie
+                total = np.zeros(len(row))
+                for j in range(units.shape[1]):
+                    total += units[some[row], j] * others[start + column, j]
+                return total
+
+            best.add(some, places[start:end], near, cosines)
+    return best.found(queries["query"].combine_chunks())
+
+
+def meet(asked: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """``query, place, score``: for each query the ``k`` nearest points of each cell, at least, that share a word with it."""
+    schema = f"query {asked.schema['query'].dataType.simpleString()}, place long, score double"
+    return compare_in_cells(asked, points.drop("key"), lambda q, p: meet_cell(q, p, k), schema)
 
 
 def nearest(queries: DataFrame, points: DataFrame, k: int = 5) -> DataFrame:
@@ -91,14 +137,8 @@ def nearest(queries: DataFrame, points: DataFrame, k: int = 5) -> DataFrame:
     equal at 12 decimals go by ``order``.  To search among all points, give every row the same word.
     """
     clusters = cluster_points(points)
-    found = meet(clusters_to_read(queries, clusters, k), clusters.points)
-
-    first = Window.partitionBy("word").orderBy("order")
-    asked = queries.select("query", _directed().alias("directed"), F.explode(F.array_distinct("words")).alias("word"))
-    for directed, of_word in ((True, points.where(~_directed())), (False, points)):
-        own = of_word.select("key", "order", F.explode(F.array_distinct("words")).alias("word"))
-        leaders = own.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k).drop("n")
-        flat = asked.where(F.col("directed") == directed).join(leaders, "word").select("query", "key", "order").distinct()
-        found = found.union(flat.withColumn("cosine", F.lit(0.0)))
-    order = Window.partitionBy("query").orderBy(F.round("cosine", TIE_DECIMALS).desc(), "order")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "key", "cosine")
+    hashed = queries.select("query", "unit", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    judged = materialize(judge_clusters(hashed, clusters, k), "judged-clusters")
+    order = Window.partitionBy("query").orderBy(F.round("score", TIE_DECIMALS).desc(), "place")
+    found = meet(judged, clusters.points, k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.join(clusters.points.select("place", "key"), "place").select("query", "rank", "key", F.col("score").alias("cosine"))

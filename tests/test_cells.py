@@ -4,8 +4,9 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from simlabel.operators import text_search
+from simlabel.operators import nearest, text_search
 
 
 def test_long_queries_keep_only_the_best_of_each_cell(spark, monkeypatch):
@@ -33,3 +34,24 @@ def test_long_queries_keep_only_the_best_of_each_cell(spark, monkeypatch):
             scores.append((-round(match, 9), text, key))
         want |= {(i, key) for _, _, key in sorted(scores)[:3]}
     assert got == want
+
+
+def test_common_words_and_long_texts_leave_only_the_nearest(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    units = rng.standard_normal((500, 8))
+    units[400:] = units[:100]  # ties, which the order decides
+    units[::50] = 0
+    units /= np.maximum(np.linalg.norm(units, axis=1), 1e-300)[:, None]
+    words = [["common"] * (i % 3 > 0) + [f"w{int(x)}" for x in rng.integers(0, 600, 4)] for i in range(500)]
+    orders = [f"{'long text ' * 20}{i * 7 % 500:03}" for i in range(500)]
+    points = spark.createDataFrame([(i, units[i].tolist(), words[i], orders[i]) for i in range(500)], "key int, unit array<double>, words array<string>, order string")
+    queries = points.where("key % 5 = 0").select(F.col("key").alias("query"), "unit", "words")
+    cells, compared = [], nearest.compare_in_cells
+    monkeypatch.setattr(nearest, "compare_in_cells", lambda *a: cells.append(compared(*a)) or cells[-1])
+    got = {tuple(r)[:3] for r in nearest.nearest(queries, points, 4).collect()}
+    assert "order" not in cells[-1].columns and cells[-1].count() <= 100 * 3 * 4
+    want = set()
+    for q in range(0, 500, 5):
+        near = sorted((-round(float(np.dot(units[q], units[i])), 12) + 0.0, orders[i], i) for i in range(500) if set(words[q]) & set(words[i]))
+        want |= {(q, r, i) for r, (_, _, i) in enumerate(near[:4], 1)}
+    assert got == want
