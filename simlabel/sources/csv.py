@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Lossless text form for timestamps: microseconds and an explicit UTC offset.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A multi-line file is read by one task, so files are kept small.
+FILE_ROWS = 50_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -20,6 +23,7 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_TEXT,
+    "maxRecordsPerFile": str(FILE_ROWS),
 }
 
 READ_OPTIONS = {
@@ -36,8 +40,8 @@ READ_OPTIONS = {
 def write_csv_corpus(df: DataFrame, path: str) -> None:
     """Write ``df`` as a header CSV folder; NULL becomes an empty unquoted field.
 
-    The path must not exist yet.  Each partition becomes one file, and since multi-line
-    CSV files are read whole, many files keep the later read parallel.
+    The path must not exist yet.  Since multi-line CSV files are read whole, a partition of more
+    than ``FILE_ROWS`` rows becomes several files, which keeps the later read parallel.
     """
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 

@@ -1,5 +1,7 @@
 """CSV export and scan of labelled text with quotes, commas and newlines."""
 
+import os
+
 from simlabel.sources.csv import load_labelled_csv, read_csv_corpus, write_csv_corpus
 
 
@@ -26,3 +28,11 @@ def test_round_trip_keeps_hard_text(spark, tmp_path):
     lowered = {tuple(r) for r in load_labelled_csv(spark, out).collect()}
     assert ('he said "stop", then ran\nback\tinside', "THEFT") in lowered
     assert (None, None) in lowered
+
+
+def test_a_large_partition_becomes_several_files(spark, tmp_path):
+    out = str(tmp_path / "large")
+    write_csv_corpus(spark.range(120_000).coalesce(1).selectExpr("id", "'two\nlines' as text"), out)
+    assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 3
+    back = read_csv_corpus(spark, out)
+    assert back.count() == back.select("id").distinct().count() == 120_000
