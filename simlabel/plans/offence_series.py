@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlabel.functions.text import lower_text
-from simlabel.functions.vectors import array_dot
+from simlabel.operators.cells import lists
 from simlabel.operators.corpus import sentence_key
 from simlabel.operators.embedding import sentence_vectors
 from simlabel.plans.report_jobs import reports, word_vectors
@@ -14,43 +18,60 @@ from simlabel.session import materialize
 
 EARTH_RADIUS = 6_371_000.0
 DAY = 86_400_000_000  # in microseconds
+CELL_WIDTH = 5  # edges of a cell, in greatest distances and time spans
+REPORTS_AT_ONCE, EARLIER_AT_ONCE = 256, 8192
 
 
-def metres_between(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Distance on a sphere of two places, given as longitude and latitude in degrees."""
-    a, b = F.radians(y1), F.radians(y2)
-    across = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(x2 - x1) / 2), 2)
-    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(across, F.lit(1.0))))
-
+def on_globe(x: Column, y: Column) -> list[Column]:
+    """A place, given as longitude and latitude in degrees, in metres from the centre of the globe.
 
-def cube(x: Column, y: Column, metres: float) -> list[Column]:
-    """The cube of edge ``metres`` around a place on the globe: near places lie in the same or touching cubes.
-
-    Unlike a grid of degrees, cubes are equally large at every latitude and don't end at the date line.
+    Unlike in degrees, distances are alike at every latitude and don't end at the date line.
     """
     x, y = F.radians(x), F.radians(y)
-    return [F.floor(EARTH_RADIUS * c / metres) for c in (F.cos(y) * F.cos(x), F.cos(y) * F.sin(x), F.sin(y))]
+    return [EARTH_RADIUS * c for c in (F.cos(y) * F.cos(x), F.cos(y) * F.sin(x), F.sin(y))]
 
 
-def similar_spots(rows: DataFrame, units: DataFrame, metres: float, similarity: float) -> DataFrame:
-    """spot, period, near_spot, near_period: what lies close, is worded alike and may come before.
+def into_cells(rows: DataFrame, metres: float, span: int) -> DataFrame:
+    """Each report in every cell, of space and time, where it may precede another; ``asks`` in its own.
 
-    A spot is one text at one place.  However many reports share it, it is compared once for each
-    period, with spots of the same period and the one before.
+    ``rows`` has ``at``, the three numbers of a place, and ``moment``.  Cells are wide against
+    ``metres`` and ``span``, so that most reports are in few.
     """
-    spots = materialize(rows.select("spot", "period").distinct().join(units, F.col("spot.sid") == units["sid"]).drop("sid"), "spots")
-    own = cube(F.col("spot.x"), F.col("spot.y"), metres)
-    touching = [F.explode(F.array(c - 1, c, c + 1)).alias(f"c{i}") for i, c in enumerate(own)]
-    left = spots
-    for side in touching:  # one explode for each select
-        left = left.select("*", side)
-    right = spots.select(
-        F.col("spot").alias("near_spot"), F.col("unit").alias("near_unit"), F.col("period").alias("near_period"),
-        F.explode(F.array(F.col("period"), F.col("period") + 1)).alias("period"), *[c.alias(f"c{i}") for i, c in enumerate(own)],
-    )
-    close = metres_between(F.col("spot.x"), F.col("spot.y"), F.col("near_spot.x"), F.col("near_spot.y")) <= metres
-    alike = F.round(array_dot("unit", "near_unit"), 12) >= similarity
-    return left.join(right, ["period", "c0", "c1", "c2"]).where(close & alike).select("spot", "period", "near_spot", "near_period")
+    edge, period = CELL_WIDTH * metres, CELL_WIDTH * span
+    own = F.array(F.floor(F.col("moment") / period), *[F.floor(F.col("at")[i] / edge) for i in range(3)])
+    out = rows.withColumn("own", own).withColumn("c0", F.explode(F.sequence(F.col("own")[0], F.floor((F.col("moment") + span) / period))))
+    for i in range(3):  # one explode for each select; a metre more, for what rounding may have moved
+        low, high = (F.floor((F.col("at")[i] + reach) / edge) for reach in (-metres - 1, metres + 1))
+        out = out.withColumn(f"c{i + 1}", F.explode(F.sequence(low, high)))
+    cell = F.array("c0", "c1", "c2", "c3")
+    return out.withColumn("asks", cell == F.col("own")).drop("own")
+
+
+def count_earlier(reports: pa.Table, metres: float, span: int, similarity: float) -> pa.Table:
+    """report_id, earlier_reports, last_report_id of the reports that ask in one cell."""
+    reports = reports.sort_by([("moment", "ascending"), ("report_id", "ascending")])
+    moment, incident = reports["moment"].to_numpy(), reports["incident_id"].to_numpy()
+    units, at = (lists(reports, c)[1].reshape(len(reports), -1) for c in ("unit", "at"))
+    at = at - at[0]  # small numbers, so that squares stay exact enough
+    square = (at**2).sum(1)
+    first, end = np.searchsorted(moment, moment - span), np.searchsorted(moment, moment)
+    farthest = (2 * EARTH_RADIUS * math.sin(min(math.pi, metres / EARTH_RADIUS) / 2)) ** 2  # through the globe
+    asking = np.flatnonzero(reports["asks"].to_numpy())
+    count, last = np.zeros(len(reports), np.int64), np.zeros(len(reports), np.int64)
+    for start in range(0, len(asking), REPORTS_AT_ONCE):
+        some = asking[start : start + REPORTS_AT_ONCE]
+        for low in range(first[some[0]], end[some[-1]], EARLIER_AT_ONCE):
+            high = min(low + EARLIER_AT_ONCE, end[some[-1]])
+            apart = square[some][:, None] + square[low:high] - 2 * (at[some] @ at[low:high].T)
+            row, column = np.nonzero((apart <= farthest) & (units[some] @ units[low:high].T >= similarity - 5e-13))
+            a, b = some[row], column + low
+            precedes = (b >= first[a]) & (b < end[a]) & (incident[a] != incident[b])
+            a, b = a[precedes], b[precedes]
+            count += np.bincount(a, minlength=len(count))
+            np.maximum.at(last, a, b)
+    found = np.flatnonzero(count)
+    ids = reports["report_id"]
+    return pa.table({"report_id": ids.take(pa.array(found)), "earlier_reports": count[found], "last_report_id": ids.take(pa.array(last[found]))})
 
 
 def repeat_offences(offences: DataFrame, vectors: DataFrame, metres: float = 500.0, days: int = 14, similarity: float = 0.9) -> DataFrame:
@@ -61,45 +82,21 @@ def repeat_offences(offences: DataFrame, vectors: DataFrame, metres: float = 500
     ``days``, at most ``metres`` away, and the cosine of their texts is at least ``similarity``.
     Reports without a real place, a time or a known word have no part in this.
 
-    Reports are never paired.  Those near a spot are counted in order of time, and a report's number
-    is the count at its own time less that at the start of its time span.
+    Reports meet in cells of space and time, where pairs are numbers in a matrix, never rows.
     """
     span = days * DAY
-    placed = offences.where("x between -180 and 180 and y > -90 and y < 90 and occurred_at is not null").dropDuplicates(["report_id"])
-    moment = F.unix_micros("occurred_at")
-    spot = F.struct(sentence_key("sentence").alias("sid"), F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    placed = offences.where("x between -180 and 180 and y > -90 and y < 90 and occurred_at is not null and incident_id is not null").dropDuplicates(["report_id"])
+    x, y = F.col("x").cast("double"), F.col("y").cast("double")
     rows = placed.withColumn("sentence", lower_text("descript")).select(
-        "report_id", "incident_id", "sentence", spot.alias("spot"), moment.alias("moment"), F.floor(moment / span).alias("period")
+        "report_id", "incident_id", "sentence", sentence_key("sentence").alias("sid"), F.array(*on_globe(x, y)).alias("at"), F.unix_micros("occurred_at").alias("moment")
     )
     rows = materialize(rows, "placed-reports")
-    units = sentence_vectors(rows.select("sentence"), vectors).where("n_known > 0").select("sid", "unit")
-    pairs = similar_spots(rows, units, metres, similarity)
-
-    event = F.struct("moment", "report_id", "incident_id").alias("event")
-    none = F.lit(None)
-    earlier = rows.select(F.col("spot").alias("near_spot"), F.col("period").alias("near_period"), "moment", "incident_id", event)
-    events = pairs.join(earlier, ["near_spot", "near_period"]).select("spot", "period", "moment", "incident_id", "event", none.cast("long").alias("asking"), F.lit(0).alias("sign"))
-    # Each report asks twice: at its own time, and at the start of its span.
-    ask = F.explode(F.array(F.lit(1), F.lit(-1))).alias("sign")
-    asked = rows.select("spot", "period", "moment", "incident_id", F.lit(None).cast(events.schema["event"].dataType).alias("event"), F.col("report_id").alias("asking"), ask)
-    asked = asked.withColumn("moment", F.when(F.col("sign") < 0, F.col("moment") - span).otherwise(F.col("moment")))
-
-    # At equal times questions come first, because their event is null.
-    order = Window.partitionBy("spot", "period").orderBy("moment", "event")
-    so_far, before = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(Window.unboundedPreceding, -1)
-    of_incident = Window.partitionBy("spot", "period", "incident_id").orderBy("moment", "event").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = events.unionByName(asked).withColumn("previous", F.last("event", ignorenulls=True).over(before))
-    changed = F.when(F.col("event.incident_id") != F.col("previous.incident_id"), F.col("previous"))
-    latest = timeline.select(
-        "*",
-        F.last(changed, ignorenulls=True).over(so_far).alias("of_other"),  # the latest event of another incident than the latest event's
-        (F.count("event").over(so_far) - F.count("event").over(of_incident)).alias("n"),
-    ).where("asking is not null")
-    last = F.when(F.col("previous.incident_id") != F.col("incident_id"), F.col("previous")).otherwise(F.col("of_other"))
-    found = latest.groupBy(F.col("asking").alias("report_id")).agg(
-        F.sum(F.col("sign") * F.col("n")).alias("earlier_reports"), F.max(F.when(F.col("sign") > 0, last))["report_id"].alias("last_report_id")
+    units = materialize(sentence_vectors(rows.select("sentence"), vectors).where("n_known > 0").select("sid", "unit"), "units")
+    cells = into_cells(rows.drop("sentence").join(units, "sid").drop("sid"), metres, span)
+    kind = rows.schema["report_id"].dataType.simpleString()
+    return cells.groupBy("c0", "c1", "c2", "c3").applyInArrow(
+        lambda t: count_earlier(t, metres, span, similarity), f"report_id {kind}, earlier_reports long, last_report_id {kind}"
     )
-    return found.where("earlier_reports > 0")
 
 
 def find_repeat_offences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,10 @@ def test_no_reports_give_no_themes(spark, sf001):
     for rows in (nothing, nothing.limit(0)):
         found = themes.find_themes(rows, report_jobs.word_vectors(spark, sf001))
         assert found.table.count() == found.texts.count() == 0
+
+
+def test_reports_of_a_crowded_place_are_sent_to_few_cells(spark):
+    # Made-up reports, all within a city and a year.
+    rows = spark.range(5000).selectExpr("id", "array(4400000 + id * 7 % 9001, 800000 + id * 13 % 9001, 4500000 + id * 3 % 901 + 0D) as at", "id * 6000000000 as moment")
+    cells = offence_series.into_cells(rows.withColumn("at", rows["at"].cast("array<double>")), 500.0, 14 * offence_series.DAY)
+    assert cells.count() < 4 * 5000 and cells.where("asks").count() == 5000
