@@ -55,3 +55,14 @@ def test_common_words_and_long_texts_leave_only_the_nearest(spark, monkeypatch):
         near = sorted((-round(float(np.dot(units[q], units[i])), 12) + 0.0, orders[i], i) for i in range(500) if set(words[q]) & set(words[i]))
         want |= {(q, r, i) for r, (_, _, i) in enumerate(near[:4], 1)}
     assert got == want
+
+
+def test_search_among_all_points_keeps_only_the_nearest(spark, monkeypatch):
+    units = np.random.default_rng(3).standard_normal((300, 8))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    points = spark.createDataFrame([(i, units[i].tolist(), [""], 300 - i) for i in range(300)], "key int, unit array<double>, words array<string>, order long")
+    cells, compared = [], nearest.compare_in_cells
+    monkeypatch.setattr(nearest, "compare_in_cells", lambda *a: cells.append(compared(*a)) or cells[-1])
+    got = {tuple(r)[:3] for r in nearest.nearest(points.select(F.col("key").alias("query"), "unit", "words"), points, 2).collect()}
+    assert cells[-1].count() <= 300 * 3 * 2
+    assert got == {(q, r, int(i)) for q in range(300) for r, i in enumerate(np.argsort(-(units @ units[q]))[:2], 1)}
