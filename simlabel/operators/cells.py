@@ -20,14 +20,14 @@ PART_ROWS = 50_000  # a part's rows at most, about; bounds a task's memory
 MOST_COMMON = 256  # words kept as a matrix; others are kept as postings
 
 
-def compare_in_cells(queries: DataFrame, points: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+def compare_in_cells(queries: DataFrame, points: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.RecordBatch], schema: str, part_rows: int = PART_ROWS) -> DataFrame:
     """The rows that ``compare(queries, points)`` returns for each cell.
 
     Queries have a ``query`` column and points a ``place``, by which they are dealt; columns that both have are of one type.
     """
     spark = points.sparkSession
     largest = max(points.count(), queries.count())
-    parts = max(math.isqrt(2 * spark.sparkContext.defaultParallelism) + 1, math.ceil(largest / PART_ROWS))
+    parts = max(math.isqrt(2 * spark.sparkContext.defaultParallelism) + 1, math.ceil(largest / part_rows))
     every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def part(column: str):

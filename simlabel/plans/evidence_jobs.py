@@ -14,6 +14,8 @@ from simlabel.plans.experiments import run_holdout
 from simlabel.plans.report_jobs import labelled_reports, word_vectors
 from simlabel.session import materialize
 
+VECTOR_ROWS = 200_000  # vectors without long word lists that are compared in one task
+
 
 def _texts_with_units(rows: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
     """``sid, sentence, unit, words`` of the distinct texts, as a table."""
@@ -22,6 +24,17 @@ def _texts_with_units(rows: DataFrame, vectors: DataFrame, name: str) -> DataFra
     return materialize(texts.join(units, "sid").withColumn("words", F.array_distinct(sentence_words("sentence"))), f"{name}-units")
 
 
+def first_reports(reports: DataFrame, k: int) -> DataFrame:
+    """``report_id, category, sid`` of the ``k`` reports with the lowest ids of each text.
+
+    Each task passes on only the first reports that it holds of a text, so the shuffle grows with the
+    texts, not the reports.  A report that was exported twice counts once; its copies are equal.
+    """
+    place = F.dense_rank().over(Window.partitionBy("sid").orderBy("report_id"))
+    few = reports.withColumn("n", place).where(F.col("n") <= k)
+    return few.groupBy("report_id").agg(F.min(F.struct("category", "sid")).alias("r")).select("report_id", "r.*")
+
+
 def nearest_training_reports(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per distinct test sentence, the ``k`` most similar training reports with their categories.
 
@@ -30,25 +43,19 @@ def nearest_training_reports(spark: SparkSession, data_dir: str, k: int = 5) ->
     """
     rows, vectors = labelled_reports(spark, data_dir), word_vectors(spark, data_dir)
     train = rows.where((F.col("side") == TRAIN) & F.col("category").isNotNull())
-    texts = _texts_with_units(train, vectors, "training-texts")
-    tests = _texts_with_units(rows.where(F.col("side") == TEST), vectors, "test-texts")
-    # A report that was exported twice counts once; its copies are equal.
-    reports = train.select("report_id", "category", sentence_key("sentence").alias("sid"))
-    reports = materialize(reports.groupBy("report_id").agg(F.min(F.struct("category", "sid")).alias("r")).select("report_id", "r.*"), "report-texts")
-    firsts = reports.groupBy("sid").agg(F.min("report_id").alias("order"))
-    anything = F.array(F.lit(""))
-    found = nearest(
-        tests.select(F.col("sid").alias("query"), "unit", anything.alias("words")),
-        texts.join(firsts, "sid").select(F.col("sid").alias("key"), "unit", anything.alias("words"), "order"),
-        k,
-    )
+    tests = materialize(distinct_sentences(rows.where(F.col("side") == TEST)), "test-texts")
+    # Vectors are kept without their texts, which can be long.
+    asked = materialize(sentence_vectors(tests, vectors).select(F.col("sid").alias("query"), "unit"), "test-units")
+    units = materialize(sentence_vectors(train.select("sentence"), vectors).select(F.col("sid").alias("key"), "unit"), "training-units")
+    reports = materialize(first_reports(train.select("report_id", "category", sentence_key("sentence").alias("sid")), k), "first-reports")
+    order = reports.groupBy(F.col("sid").alias("key")).agg(F.min("report_id").alias("order"))
+    anything = F.array(F.lit("")).alias("words")
+    found = nearest(asked.select("query", "unit", anything), units.join(order, "key").select("key", "unit", anything, "order"), k, VECTOR_ROWS)
     return rank_reports(found, reports, tests, k)
 
 
-def rank_reports(found: DataFrame, reports: DataFrame, tests: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest reports from the nearest texts: ``sentence, rank, report_id, category, cosine``."""
-    of_text = Window.partitionBy("sid").orderBy("report_id")
-    firsts = reports.withColumn("n", F.row_number().over(of_text)).where(F.col("n") <= k).drop("n")
+def rank_reports(found: DataFrame, firsts: DataFrame, tests: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest reports from the nearest texts and their first reports: ``sentence, rank, report_id, category, cosine``."""
     order = Window.partitionBy("query").orderBy(F.round("cosine", 12).desc(), "report_id")
     near = found.drop("rank").join(firsts.withColumnRenamed("sid", "key"), "key").withColumn("rank", F.row_number().over(order))
     names = tests.select(F.col("sid").alias("query"), "sentence")

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from simlabel.operators import nearest, text_search
+from simlabel.plans.evidence_jobs import first_reports
 
 
 def test_long_queries_keep_only_the_best_of_each_cell(spark, monkeypatch):
@@ -66,3 +67,18 @@ def test_search_among_all_points_keeps_only_the_nearest(spark, monkeypatch):
     got = {tuple(r)[:3] for r in nearest.nearest(points.select(F.col("key").alias("query"), "unit", "words"), points, 2).collect()}
     assert cells[-1].count() <= 300 * 3 * 2
     assert got == {(q, r, int(i)) for q in range(300) for r, i in enumerate(np.argsort(-(units @ units[q]))[:2], 1)}
+
+
+def test_a_query_travels_with_nothing_that_grows_with_the_clusters(spark, monkeypatch):
+    units = np.random.default_rng(4).standard_normal((200, 4))
+    points = spark.createDataFrame([(i, u.tolist(), [""], i) for i, u in enumerate(units)], "key int, unit array<double>, words array<string>, order long")
+    sent, compared = [], nearest.compare_in_cells
+    monkeypatch.setattr(nearest, "compare_in_cells", lambda *a: sent.append(a[0].columns) or compared(*a))
+    nearest.nearest(points.select(F.col("key").alias("query"), "unit", "words"), points, 2)
+    assert sent == [["query", "unit", "words"]]
+
+
+def test_first_reports_of_a_text_count_copies_once(spark):
+    rows = [(i // 2, "A", f"t{i // 2 % 3}") for i in range(60)]  # every report twice
+    got = {(r["sid"], r["report_id"]) for r in first_reports(spark.createDataFrame(rows, "report_id long, category string, sid string"), 4).collect()}
+    assert got == {(f"t{t}", t + 3 * n) for t in range(3) for n in range(4)}
