@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simlabel.llm.components import connected_components
-from simlabel.llm.texts import id_and_text, join_few, mix, slices, word_hashes
+from simlabel.llm.texts import id_and_text, join_few, mix, release_held, slices, word_hashes
 from simlabel.session import materialize
 
 SHINGLE_WORDS = 5
@@ -77,6 +77,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 def sign(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Of each text: the size of its set, a digest of the set, and a number for each band."""
+    release_held()
     shape = band_shape(similarity)
     used = math.prod(shape)
     factors = BAND_FACTORS[:used].reshape(shape)
@@ -124,6 +125,7 @@ def links(ids: np.ndarray, texts: list[bytes], second: np.ndarray, similarity: f
 
 
 def link_cells(table: pa.Table, similarity: float) -> pa.Table:
+    release_held()
     table = table.sort_by([("cell", "ascending"), ("id", "ascending")])
     cells = table["cell"].to_numpy()
     found = links(table["id"].to_numpy(), table["text"].to_pylist(), cells > cells[0], similarity)
@@ -138,6 +140,7 @@ def meetings(rows: DataFrame, key: str) -> DataFrame:
 
 
 def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_held()
     for batch in slices(batches, 200):
         found = [shingles(text).view(np.int64) for text in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])

@@ -102,12 +102,18 @@ def held_by_worker(key: tuple, make: Callable):
     so the memory of a worker doesn't add up over the stages of a job.
     """
     if key not in _held:
-        _held.clear()
-        pa.default_memory_pool().release_unused()
+        release_held()
         _held[key] = make()
     return _held[key]
 
 
+def release_held() -> None:
+    """Forget the model that this worker process holds, in steps that need memory but no model."""
+    if _held:
+        _held.clear()
+        pa.default_memory_pool().release_unused()
+
+
 class Remembered(dict):
     """What ``compute`` gives for a word, computed once for each.
 

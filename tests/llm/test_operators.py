@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from simlabel.llm import bpe, exact_dedup, language, near_dedup, packing, personal_data, sharding, substring_dedup, texts, topk_search, toxicity
 from simlabel.llm.components import connected_components
@@ -369,3 +370,10 @@ def test_worker_holds_one_model_at_a_time():
     assert model("b") == ["b"]
     assert model("a") == ["a"]
     assert made == ["a", "b", "a"]
+
+
+def test_near_copies_free_the_model_of_an_earlier_step():
+    texts.held_by_worker(("model", 1), lambda: bytearray(1000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [b"a b c d e f"]})
+    assert len(list(near_dedup.sign([batch], 0.85))) == 1
+    assert not texts._held
