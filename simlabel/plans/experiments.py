@@ -12,7 +12,7 @@ from simlabel.operators.corpus import TEST, TRAIN, count_by_sentence
 from simlabel.operators.embedding import sentence_vectors, sentence_words
 from simlabel.operators.similarity import ClassCentroid, best_of, class_scores, classes_literal
 from simlabel.operators.evaluation import class_report, scored_counts
-from simlabel.operators.word_vectors import fit_word2vec, vectors_to_arrays
+from simlabel.operators.word_vectors import fit_word_vectors
 from simlabel.plans.classifier import ClassifierModel, fit_classifier, with_sentence_key
 from simlabel.session import materialize, new_work_dir
 
@@ -77,16 +77,17 @@ def fit_trained_word2vec(
     num_partitions: int | None = None,
     **w2v_options,
 ):
-    """Train Word2Vec on the words of ``train`` rows; save the model and its vectors table.
+    """Train Word2Vec on the words of ``train`` rows; save the model and the table of all words' vectors.
 
-    Returns the vectors table (read back) and the fitted model.
+    Returns the vectors table (read back) and the fitted model, or None for a model that lacks
+    some of the words, because the vocabulary is large.
     """
     words = train.select(sentence_words("sentence").alias("words"))
-    model = fit_word2vec(words, dim=dim, seed=seed, num_partitions=num_partitions, **w2v_options)
+    vectors, model, whole = fit_word_vectors(words, dim=dim, seed=seed, num_partitions=num_partitions, **w2v_options)
     model.write().save(f"{model_dir}/word2vec")
     path = f"{model_dir}/word_vectors"
-    vectors_to_arrays(model.getVectors(), "vector").write.mode("errorifexists").parquet(path)
-    return train.sparkSession.read.parquet(path), model
+    vectors.write.mode("errorifexists").parquet(path)
+    return train.sparkSession.read.parquet(path), model if whole else None
 
 
 def fit_trained_vectors(

@@ -1,12 +1,12 @@
 """The feature chain and one-call classification on hand-made rows."""
 
 import pytest
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.feature import Word2Vec, Word2VecModel
 
 from simlabel.operators.embedding import sentence_words
 from simlabel.plans.classifier import classify
 from simlabel.plans.features import featurize
-from simlabel.plans.experiments import fit_trained_vectors
+from simlabel.plans.experiments import fit_trained_vectors, fit_trained_word2vec
 
 
 def test_featurize_supplied_vectors(spark):
@@ -34,6 +34,19 @@ def test_trained_embedding_matches_mllib_transform(spark, tmp_path):
         assert r["embedding"] == pytest.approx(expected[r["sentence"]], abs=1e-6)
 
 
+def test_rare_words_of_a_large_vocabulary_get_vectors_from_their_context(spark, tmp_path):
+    # Made-up sentences for the test: each has a word of its own between three frequent ones.
+    rows = [(f"car rare{i} taken garage",) for i in range(20)] + [("zzz",)]
+    df = spark.createDataFrame(rows, "sentence string")
+    vectors, model = fit_trained_word2vec(df, str(tmp_path / "m"), dim=4, num_partitions=1, max_words=3)
+    trained = Word2VecModel.load(str(tmp_path / "m/word2vec")).getVectors()
+    assert model is None and {r["word"] for r in trained.collect()} == {"car", "taken", "garage"}
+    found = {r["word"]: r["vector"] for r in vectors.collect()}
+    assert found.keys() == {"car", "taken", "garage", "zzz"} | {f"rare{i}" for i in range(20)} and vectors.count() == 24
+    mean = [sum(found[w][j] for w in ("car", "taken", "garage")) / 4 for j in range(4)]
+    assert found["rare7"] == pytest.approx(mean, abs=1e-6) and found["zzz"] == [0.0] * 4
+
+
 def test_classify_trains_vectors_when_none_given(spark):
     # Made-up sentences for the test.
     train = spark.createDataFrame(
