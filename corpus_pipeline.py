@@ -6,6 +6,9 @@ one starts, so a lost executor costs at most the work of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,34 @@ from simlabel.session import materialize
 from simlabel.sources import read_table
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand at most 1000 texts at once to Python.
+
+    Spark's default of 10,000 takes tens of megabytes for a batch, several times over in an
+    executor and in each of its Python workers.  The setting stays, as a stage runs when its
+    result is written.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if not 0 < int(spark.conf.get(BATCH_ROWS)) <= 1000:
+            spark.conf.set(BATCH_ROWS, "1000")
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def whole_rows(docs: DataFrame) -> Column:
     """Each row as a struct, so that what is decided on a row stays with it, whatever its id."""
     return F.struct(*(docs[c] for c in docs.columns)).alias("doc")
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without text or letters.
 
@@ -32,11 +58,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.drop_undetermined(docs, models)
 
 
+@in_small_batches
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the row with the largest id."""
     return exact_dedup.drop_duplicates(docs)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-copies, texts that share 80 % of their shingles, keep the document with the smallest id.
 
@@ -52,11 +80,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return join_few(rows, rejected, "row", "left_anti").select("doc.*")
 
 
+@in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace e-mail and IP addresses, card and phone numbers by their kind."""
     return personal_data.redact(docs, personal_data.fit(docs))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of at most 4096.
 

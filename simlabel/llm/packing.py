@@ -38,7 +38,7 @@ class WordIds(Remembered):
     PLAIN = re.compile(f"([a-zß-öø-ÿ]+)|[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(SIGNS)}]*")
 
     def __init__(self, definition: str):
-        super().__init__(self.encode_word, limit=60_000_000)
+        super().__init__(self.encode_word, limit=30_000_000)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

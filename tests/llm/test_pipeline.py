@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 from simlabel.llm.queries import tokenizer_definition
 from tokenizers import Tokenizer
 
@@ -38,3 +39,17 @@ def test_sequences_decode_to_the_documents_that_stay(spark, tmp_path):
     kept = {i: t for i, (t, _) in texts.items() if i not in (3, 31, 32, 33)}
     kept[34] = "the house of [email] and then the river"
     assert documents == {i: [*library.encode(t, add_special_tokens=False).ids, 1] for i, t in kept.items()}
+
+
+def test_python_gets_few_texts_at_once(spark):
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)]})
+
+    before = spark.conf.get(corpus_pipeline.BATCH_ROWS)
+    try:
+        stage = corpus_pipeline.in_small_batches(lambda spark, docs, folder: docs.mapInArrow(count, "n long"))
+        sizes = [r["n"] for r in stage(spark, spark.range(0, 2500, 1, 1), "").collect()]
+        assert sum(sizes) == 2500 and max(sizes) <= 1000
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_ROWS, before)
