@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +56,10 @@ def suspect_labels(rows: DataFrame, vectors: DataFrame, folds: int = 5, below: f
         return labelled.where("false").selectExpr(
             "report_id", "sentence", "category", "0D as category_probability", "category as suggested_category", "0D as suggested_probability"
         )
-    judged = reduce(DataFrame.union, [judge_fold(counts, units, fold) for fold in present])
+    # Each fit is hundreds of short jobs in a row; side by side, the folds keep the cluster busy.
+    with ThreadPool(len(present)) as pool:
+        judge = inheritable_thread_target(rows.sparkSession)(lambda fold: judge_fold(counts, units, fold))
+        judged = reduce(DataFrame.union, pool.map(judge, present))
     suspect = judged.where((F.col("category_probability") < below) & (F.col("category") != F.col("suggested_category")))
     suspect = materialize(suspect, "suspect_texts")
     listed = with_sentence_key(labelled).select("report_id", "sentence", "fold", "sid", "category").join(suspect, ["fold", "sid", "category"])

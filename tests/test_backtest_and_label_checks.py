@@ -1,6 +1,7 @@
 """The rolling backtest against SQL, and whether wrong labels are found."""
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,3 +37,18 @@ def test_wrong_labels_are_found(spark, sf001):
 def test_one_fold_gives_no_suspects(spark, sf001):
     rows = spark.createDataFrame([(1, "petty theft", "THEFT", 0)], "report_id long, sentence string, category string, fold int")
     assert label_checks.suspect_labels(rows, report_jobs.word_vectors(spark, sf001)).count() == 0
+
+
+def test_folds_are_judged_side_by_side(spark, sf001, monkeypatch):
+    """Each fold waits for the other; one after the other they would never meet."""
+    both, judge_fold = Barrier(2, timeout=60), label_checks.judge_fold
+
+    def meet(*args):
+        both.wait()
+        return judge_fold(*args)
+
+    monkeypatch.setattr(label_checks, "judge_fold", meet)
+    texts = [("petty theft", "THEFT"), ("vehicle stolen", "THEFT"), ("window broken", "VANDALISM"), ("drugs sold", "DRUGS")]
+    rows = [(i, *texts[i % 4], i // 4 % 2) for i in range(16)]
+    rows = spark.createDataFrame(rows, "report_id long, sentence string, category string, fold int")
+    assert label_checks.suspect_labels(rows, report_jobs.word_vectors(spark, sf001)).count() == 0
